@@ -18,6 +18,7 @@ from panelcast.operators import summaries as summ
 from panelcast.operators.bars import current_bars
 from panelcast.operators.cleaning import dropped_series as _dropped, stock_missing_counts as _missing
 from panelcast.plans import market as mkt
+from panelcast.plans import reduction as red
 from panelcast.plans.panel import PanelInputs, clean_stock_panel as _clean_long, prepare_panel as _prepare
 from panelcast.sources.tables import (
     read_daily_bars,
@@ -332,3 +333,27 @@ def oracle_sql() -> dict[str, str]:
                 text = f"WITH {base_body}\n{rest}"
         out[f.stem] = text
     return out
+
+
+# ---------------------------------------------------------------- correlation
+
+
+def correlated_stock_pairs(spark: SparkSession, base_dir: str, threshold: float = 0.95) -> DataFrame:
+    return red.correlated_stock_pairs(_panel(spark, base_dir), threshold)
+
+
+def prune_correlated_tickers(spark: SparkSession, base_dir: str, threshold: float = 0.95) -> DataFrame:
+    return red.prune_correlated_tickers(_panel(spark, base_dir), threshold)
+
+
+def sector_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return red.sector_correlation(_panel(spark, base_dir))
+
+
+def intra_sector_correlation(spark: SparkSession, base_dir: str, sector: str = "Technology") -> DataFrame:
+    return red.intra_sector_correlation(_panel(spark, base_dir), sector)
+
+
+def prune_correlated_sector_features(spark: SparkSession, base_dir: str,
+                                     threshold: float = 0.9) -> DataFrame:
+    return red.prune_correlated_sector_features(_panel(spark, base_dir), threshold)
