@@ -25,6 +25,7 @@ from panelcast.operators.bars import (
 )
 from panelcast.operators.cleaning import clean_stock_wide, dropped_series, wide_to_long
 from panelcast.operators.joins import bounded_side
+from panelcast.session import materialize
 from panelcast.sources.tables import read_daily_bars, read_sector_lookup
 
 PANEL_ASSET_TYPES = ["Stocks", "Index"]
@@ -42,10 +43,18 @@ def sector_map(lookup: DataFrame) -> DataFrame:
 class PanelInputs:
     """Lazily built panel frames for one folder of tables."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, index_ticker: str = DEFAULT_INDEX):
+    def __init__(self, spark: SparkSession, base_dir: str, index_ticker: str = DEFAULT_INDEX,
+                 reuse: bool = False):
+        """``reuse``: materialise the calendar, the clean panel and the target
+        once, for jobs that read them many times (feature searches, model
+        runs); single-pass queries leave everything lazy."""
         self.spark = spark
         self.base_dir = base_dir
         self.index_ticker = index_ticker
+        self.reuse = reuse
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.reuse else df
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -58,7 +67,7 @@ class PanelInputs:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return trading_calendar(self.bars)
+        return self._keep(trading_calendar(self.bars))
 
     @cached_property
     def n_dates(self) -> int:
@@ -76,12 +85,12 @@ class PanelInputs:
     @cached_property
     def target(self) -> DataFrame:
         """``(date, t, target, label)`` for each trading date with an index bar."""
-        return next_day_target(self.index)
+        return self._keep(next_day_target(self.index))
 
     @cached_property
     def stocks(self) -> DataFrame:
         """Clean stock panel, wide: ``ticker, date, t`` and the five values."""
-        return clean_stock_wide(self.bars, self.calendar, self.n_dates)
+        return self._keep(clean_stock_wide(self.bars, self.calendar, self.n_dates))
 
     @cached_property
     def series(self) -> DataFrame:
@@ -98,7 +107,7 @@ class PanelInputs:
                .withColumn("ticker", F.lit(self.index_ticker))
                .withColumn("asset_type", F.lit("Index")))
         cols = ["asset_type", "ticker", "date", "t", *PRICE_COLS]
-        return stocks.select(*cols).unionByName(idx.select(*cols))
+        return self._keep(stocks.select(*cols).unionByName(idx.select(*cols)))
 
 
 def clean_stock_panel(inputs: PanelInputs) -> DataFrame:
