@@ -327,143 +327,13 @@ def oracle_sql() -> dict[str, str]:
     for f in sorted(here.glob("*.sql")):
         if f.stem == "panel_base":
             continue
-        text = f.read_text()
-        lines = text.splitlines()
-        if lines and lines[0].strip() == "-- uses: panel_base":
+        lines = f.read_text().splitlines()
+        head = lines[0].strip() if lines else ""
+        if head.startswith("-- uses: panel_base"):
+            keyword = "WITH RECURSIVE" if head.endswith("recursive") else "WITH"
             rest = "\n".join(lines[1:]).strip()
-            if rest.upper().startswith("WITH "):
-                rest = rest[5:]
-                text = f"WITH {base_body},\n{rest}"
-            else:
-                text = f"WITH {base_body}\n{rest}"
-        out[f.stem] = text
+            sep = "\n" if rest.upper().startswith("SELECT") else ",\n"
+            out[f.stem] = f"{keyword} {base_body}{sep}{rest}"
+        else:
+            out[f.stem] = "\n".join(lines)
     return out
-
-
-# ---------------------------------------------------------------- correlation
-
-
-def correlated_stock_pairs(spark: SparkSession, base_dir: str, threshold: float = 0.95) -> DataFrame:
-    return red.correlated_stock_pairs(_panel(spark, base_dir), threshold)
-
-
-def prune_correlated_tickers(spark: SparkSession, base_dir: str, threshold: float = 0.95) -> DataFrame:
-    return red.prune_correlated_tickers(_panel(spark, base_dir), threshold)
-
-
-def sector_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return red.sector_correlation(_panel(spark, base_dir))
-
-
-def intra_sector_correlation(spark: SparkSession, base_dir: str, sector: str = "Technology") -> DataFrame:
-    return red.intra_sector_correlation(_panel(spark, base_dir), sector)
-
-
-def prune_correlated_sector_features(spark: SparkSession, base_dir: str,
-                                     threshold: float = 0.9) -> DataFrame:
-    return red.prune_correlated_sector_features(_panel(spark, base_dir), threshold)
-
-
-# ---------------------------------------------------------------- design matrix and models
-
-
-def _setting(spark: SparkSession, base_dir: str, config_id: int):
-    grid = read_search_grid(spark, base_dir).where(F.col("config_id") == config_id)
-    found = design.settings_from_grid(grid)
-    if not found:
-        raise ValueError(f"no search setting {config_id}")
-    return found[0]
-
-
-def build_features(spark: SparkSession, base_dir: str, config_id: int = 29) -> DataFrame:
-    """Long design rows of one search setting (full feature job)."""
-    p = _panel(spark, base_dir, reuse=True)
-    return design.build_features(p, _setting(spark, base_dir, config_id))
-
-
-def build_feature_family(spark: SparkSession, base_dir: str, config_id: int = 14) -> DataFrame:
-    """Long design rows of one family: lags for a lag-round setting, lookback
-    features with VWAP otherwise."""
-    p = _panel(spark, base_dir, reuse=True)
-    s = _setting(spark, base_dir, config_id)
-    stage = read_search_grid(spark, base_dir).where(F.col("config_id") == config_id).first()["stage"]
-    family = "lags" if stage == "lag_period" else "lookback"
-    if family == "lookback" and s.lookback == 0:
-        family = "lags"
-    return design.build_features(p, s, family)
-
-
-def feature_matrix(spark: SparkSession, base_dir: str, config_id: int = 29) -> DataFrame:
-    """One row per usable date: the features of a setting in name order, and the label."""
-    from pyspark.ml.functions import vector_to_array
-
-    p = _panel(spark, base_dir, reuse=True)
-    matrix, _ = design.feature_matrix(p, design.build_features(p, _setting(spark, base_dir, config_id)))
-    return matrix.select("date", "t", vector_to_array("features").alias("features"), "label")
-
-
-def logistic_cv_path(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runs.logistic_cv_path(runs.Design(_panel(spark, base_dir, reuse=True), runs.LOGISTIC_SETTING))
-
-
-def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """RBF-kernel grid (C by gamma) on balanced accuracy, and the refit's
-    hold-out accuracy on the chosen row."""
-    d = runs.Design(_panel(spark, base_dir, reuse=True), runs.SVM_SETTING)
-    table, best = runs.grid_search(d, lambda C, gamma: RbfSvm(C=C, gamma=gamma), runs.SVM_GRID,
-                                   "balanced_accuracy")
-    fitted = RbfSvm(**best).fit(d.train())
-    test = ev.rows_between(d.matrix, d.n_train, d.n)
-    acc = fitted.transform(test).agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    return table.withColumn("refit_test_accuracy", F.when(F.col("best"), F.lit(acc)))
-
-
-def rolling_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = runs.Design(_panel(spark, base_dir, reuse=True), runs.LOGISTIC_SETTING)
-    return runs.rolling_backtest(d, LogisticL1(C=1.0))
-
-
-def run_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runs.run_logistic(_panel(spark, base_dir, reuse=True))
-
-
-def run_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runs.run_forest(_panel(spark, base_dir, reuse=True))
-
-
-def run_svm(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runs.run_svm(_panel(spark, base_dir, reuse=True))
-
-
-def tree_importances(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = runs.Design(_panel(spark, base_dir, reuse=True), runs.FOREST_SETTING)
-    return runs.tree_importances(d, LassoForest(C_select=0.01, max_depth=5, n_trees=500))
-
-
-def coef_importances(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = runs.Design(_panel(spark, base_dir, reuse=True), runs.LOGISTIC_SETTING)
-    return runs.coef_importances(d, LogisticL1(C=1.0))
-
-
-def lasso_select(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = runs.Design(_panel(spark, base_dir, reuse=True), runs.FOREST_SETTING)
-    return runs.lasso_select(d, C=0.01)
-
-
-def feature_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runs.feature_search(_panel(spark, base_dir, reuse=True), read_search_grid(spark, base_dir))
-
-
-def staged_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runs.staged_search(_panel(spark, base_dir, reuse=True), read_search_grid(spark, base_dir))
-
-
-def cluster_tickers(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
-    out, _ = clus.cluster_tickers(_panel(spark, base_dir, reuse=True), k)
-    return out
-
-
-def cluster_representatives(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
-    out, _ = clus.cluster_tickers(_panel(spark, base_dir, reuse=True), k)
-    return clus.cluster_representatives(out)

@@ -52,3 +52,12 @@ stock_ret AS (
            lag(value) OVER (PARTITION BY ticker ORDER BY t) IS NOT NULL AS has_prev
     FROM clean WHERE metric = 'Close'
 )
+,
+series AS (
+    SELECT 'Stocks' AS asset_type, ticker, metric, date, t, value FROM clean
+    UNION ALL
+    SELECT 'Index', '^CMPX', m.metric, c.date, c.t,
+           CASE m.metric WHEN 'Open' THEN i.open WHEN 'High' THEN i.high WHEN 'Low' THEN i.low
+                         WHEN 'Close' THEN i.close ELSE i.volume END
+    FROM cal c CROSS JOIN metrics m LEFT JOIN idx i USING (date)
+)
