@@ -466,3 +466,24 @@ def cluster_tickers(spark: SparkSession, base_dir: str, k: int = 20) -> DataFram
 def cluster_representatives(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     out, _ = clus.cluster_tickers(_panel(spark, base_dir, reuse=True), k)
     return clus.cluster_representatives(out)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_current_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream every delivery into a fresh current bars table and read it back."""
+    from panelcast.streaming import bars as sb
+
+    table, ckpt = sb.job_folders(spark, "stream_current_bars")
+    sb.run_current_bars(spark, base_dir, table, ckpt)
+    return spark.read.parquet(table).select("ticker", "date", "close", "published_at")
+
+
+def stream_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream every delivery, keep the distinct late ones, count them per month."""
+    from panelcast.streaming import bars as sb
+
+    table, ckpt = sb.job_folders(spark, "stream_late_rows")
+    sb.run_late_rows(spark, base_dir, table, ckpt)
+    return sb.late_row_counts(spark.read.parquet(table))
