@@ -4,7 +4,7 @@ WITH s AS (
 ),
 g AS (
     SELECT ticker, date, count(DISTINCT published_at) AS versions,
-           arg_min(close, published_at) AS first_close, arg_max(close, published_at) AS final_close,
+           arg_min_null(close, published_at) AS first_close, arg_max_null(close, published_at) AS final_close,
            epoch_us(max(published_at)) - epoch_us(min(published_at)) AS us
     FROM s GROUP BY ticker, date
 )
