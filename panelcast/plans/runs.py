@@ -168,8 +168,16 @@ def feature_search(inputs: PanelInputs, grid: DataFrame, recipe=None) -> DataFra
     """Evaluate every setting of the grid; the best utility is flagged."""
     recipe = recipe or LogisticL1(C=1.0)
     settings = settings_from_grid(grid)
-    records = [materialize(evaluate_setting(inputs, s, recipe, s.config_id)) for s in settings]
-    return _flag_best(ev._union(records))
+    return _flag_best(_evaluate_all(inputs, settings, recipe))
+
+
+SEARCH_THREADS = 4
+
+
+def _evaluate_all(inputs: PanelInputs, settings: list[FeatureSetting], recipe) -> DataFrame:
+    """Evaluate settings concurrently (each submits its own Spark jobs)."""
+    tasks = [lambda s=s: materialize(evaluate_setting(inputs, s, recipe, s.config_id)) for s in settings]
+    return ev._union(ev.run_parallel(tasks, SEARCH_THREADS))
 
 
 def _flag_best(records: DataFrame) -> DataFrame:
@@ -193,11 +201,9 @@ def staged_search(inputs: PanelInputs, grid: DataFrame, recipe=None) -> DataFram
             else:
                 round_settings = [replace(s, lags=list(winner.lags), lookback=winner.lookback)
                                   for s in round_settings]
-        recs = [materialize(evaluate_setting(inputs, s, recipe, s.config_id).withColumn("stage", F.lit(stage)))
-                for s in round_settings]
-        if not recs:
+        if not round_settings:
             continue
-        scored = _flag_best(ev._union(recs))
+        scored = _flag_best(_evaluate_all(inputs, round_settings, recipe).withColumn("stage", F.lit(stage)))
         out.append(scored)
         best = scored.where("best").select("config_id").first()
         if best is not None:
