@@ -67,7 +67,9 @@ class PanelInputs:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return self._keep(trading_calendar(self.bars))
+        # One row per session: small whatever the number of tickers, and read
+        # by every later step, so it is always materialised.
+        return materialize(trading_calendar(self.bars))
 
     @cached_property
     def n_dates(self) -> int:
