@@ -487,3 +487,16 @@ def stream_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     table, ckpt = sb.job_folders(spark, "stream_late_rows")
     sb.run_late_rows(spark, base_dir, table, ckpt)
     return sb.late_row_counts(spark.read.parquet(table))
+
+
+def stepwise_select(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best feature subset of each size from floating forward selection on
+    three expanding folds of the training rows, and the best size overall."""
+    from panelcast.plans import selection
+
+    d = runs.Design(_panel(spark, base_dir, reuse=True), runs.LOGISTIC_SETTING)
+    names = {r["pos"]: r["name"] for r in d.index.select("pos", "name").collect()}
+    found = selection.stepwise_select(d.train(), d.n_train, d.n_cols, folds=3)
+    top = max(found, key=lambda r: (r[2], -r[0]))[0] if found else None
+    rows = [(k, [names[c] for c in cols], float(s), k == top) for k, cols, s in found]
+    return spark.createDataFrame(rows, "size int, features array<string>, score double, best boolean")
