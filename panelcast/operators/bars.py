@@ -32,19 +32,19 @@ def nan_as_null(raw: DataFrame) -> DataFrame:
 def current_bars(raw: DataFrame, asset_types: list[str] | None = None) -> DataFrame:
     """One row per ``(ticker, date)``: the latest delivery, NaN read as NULL.
 
-    Exact repeats collapse because they share ``published_at`` and values.
+    Each value is a ``max_by(value, published_at)`` over fixed-width buffers,
+    so Spark plans a hash aggregate with a partial (map-side) step. Exact
+    repeats collapse because they share ``published_at`` and values. A ticker
+    belongs to one asset type, so grouping by it as well changes nothing.
     """
     df = raw
     if asset_types is not None:
         df = df.where(F.col("asset_type").isin(asset_types))
     df = nan_as_null(df)
-    latest = F.max_by(
-        F.struct("asset_type", *PRICE_COLS, "published_at"), F.col("published_at")
-    ).alias("b")
-    return (df.groupBy("ticker", "date").agg(latest)
-            .select("ticker", "b.asset_type", "date",
-                    *[F.col(f"b.{c}").alias(c) for c in PRICE_COLS],
-                    F.col("b.published_at").alias("published_at")))
+    latest = [F.max_by(c, "published_at").alias(c) for c in PRICE_COLS]
+    return (df.groupBy("ticker", "asset_type", "date")
+            .agg(*latest, F.max("published_at").alias("published_at"))
+            .select("ticker", "asset_type", "date", *PRICE_COLS, "published_at"))
 
 
 def any_value(prefix: str = "") -> F.Column:
