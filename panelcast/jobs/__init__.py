@@ -313,7 +313,7 @@ def feature_names(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- SQL statements
 
 
-def oracle_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """DuckDB statements, over the tables registered as views by name, that
     state what a query returns. Files in this folder named ``<query>.sql``;
     a file starting with ``-- uses: panel_base`` gets the shared definitions
