@@ -51,15 +51,21 @@ def any_value(prefix: str = "") -> F.Column:
     return F.coalesce(*[F.col(prefix + c) for c in PRICE_COLS]).isNotNull()
 
 
-def trading_calendar(bars: DataFrame) -> DataFrame:
-    """Dates on which at least one stock bar has a non-NULL value, numbered
-    ``t = 0, 1, ...`` in order, with the weekday (Monday 0).
-
-    The calendar has one row per session, so it stays small however many
-    tickers the feed carries; numbering it in a single partition is cheap.
+def trading_calendar(raw: DataFrame) -> DataFrame:
+    """Dates on which at least one stock's current bar has a non-NULL value,
+    numbered ``t = 0, 1, ...`` in order, with the weekday (Monday 0).
+
+    Reads the raw deliveries. Versions of a bar that share the greatest
+    ``published_at`` are copies, so "the current bar has a value" is the
+    flag of the latest version: a ``max_by`` over one boolean per row, which
+    shuffles far less than the full current bars. The calendar has one row
+    per session, so it stays small however many tickers the feed carries;
+    numbering it in a single partition is cheap.
     """
-    dates = (bars.where((F.col("asset_type") == "Stocks") & any_value())
-             .select("date").distinct())
+    flags = nan_as_null(raw.where(F.col("asset_type") == "Stocks")).select(
+        "ticker", "date", "published_at", any_value().alias("_has"))
+    latest = flags.groupBy("ticker", "date").agg(F.max_by("_has", "published_at").alias("_has"))
+    dates = latest.where(F.col("_has")).select("date").distinct()
     return (dates
             .withColumn("t", (F.row_number().over(Window.orderBy("date")) - 1).cast("long"))
             .withColumn("day_of_week", weekday_monday0("date")))

@@ -69,7 +69,7 @@ class PanelInputs:
     def calendar(self) -> DataFrame:
         # One row per session: small whatever the number of tickers, and read
         # by every later step, so it is always materialised.
-        return materialize(trading_calendar(self.bars))
+        return materialize(trading_calendar(self.raw))
 
     @cached_property
     def n_dates(self) -> int:

@@ -73,7 +73,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     if checkpoint_dir_of(spark):
-        return df.checkpoint(eager=True)
+        # Writing the checkpoint files evaluates the plan again after the
+        # eager action; a short-lived cache makes that second pass a read.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
