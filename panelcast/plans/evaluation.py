@@ -27,17 +27,31 @@ from panelcast.operators import validation as val
 from panelcast.session import materialize
 
 PRED_COLS = ["run_id", "stage", "fold", "role", "date", "t", "label", "prediction"]
-FIT_THREADS = 8
+# Fewest and most fits in flight at once. A fit on the design matrix keeps
+# only a few cores busy per iteration, so a larger cluster takes more
+# concurrent fits; the upper bound keeps the driver's job threads modest.
+MIN_FIT_THREADS = 8
+MAX_FIT_THREADS = 64
 
 
 def rows_between(matrix: DataFrame, lo: int, hi: int) -> DataFrame:
     return matrix.where((F.col("t") >= lo) & (F.col("t") < hi))
 
 
-def run_parallel(tasks, threads: int = FIT_THREADS) -> list:
+def fit_threads() -> int:
+    """Concurrent fits for the active session: one per core, within bounds."""
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    cores = spark.sparkContext.defaultParallelism if spark is not None else MIN_FIT_THREADS
+    return max(MIN_FIT_THREADS, min(MAX_FIT_THREADS, cores))
+
+
+def run_parallel(tasks, threads: int | None = None) -> list:
     """Run callables concurrently (each submits its own Spark jobs)."""
     if not tasks:
         return []
+    threads = threads or fit_threads()
     with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
         return list(pool.map(lambda f: f(), tasks))
 

@@ -8,13 +8,13 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from panelcast.operators import correlation as corr
 from panelcast.operators import validation as val
 from panelcast.plans import evaluation as ev
-from panelcast.plans.models import LogisticL1, RbfSvm, lasso_mask
+from panelcast.plans.models import LogisticL1, PopulationScaler, RbfSvm, lasso_mask
 from panelcast.sources import sinks
 
 
@@ -83,6 +83,25 @@ def test_logistic_recovers_planted_signal_and_zeroes_noise(spark):
     assert lasso_mask(np.zeros(3)) == [0, 1, 2]
 
 
+def test_scaler_gives_population_z_scores_from_training_rows(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(loc=3.0, scale=2.0, size=(50, 4))
+    x[:, 2] = 7.0
+    train = _matrix(spark, x, np.zeros(50))
+    scaler = PopulationScaler(train)
+    got = np.vstack(scaler.transform(train).select(vector_to_array("scaled").alias("z")).toPandas()["z"])
+    mean, std = x.mean(axis=0), x.std(axis=0)
+
+    def z(rows):
+        return np.where(std > 0, (rows - mean) / np.where(std > 0, std, 1.0), 0.0)
+
+    np.testing.assert_allclose(got, z(x), rtol=1e-9, atol=1e-9)
+    # Rows outside the training set are scaled with the training statistics.
+    other = _matrix(spark, x[:5] + 1.0, np.zeros(5))
+    got_other = np.vstack(scaler.transform(other).select(vector_to_array("scaled").alias("z")).toPandas()["z"])
+    np.testing.assert_allclose(got_other, z(x[:5] + 1.0), rtol=1e-9, atol=1e-9)
+
+
 def test_rbf_features_separate_a_circle(spark):
     rng = np.random.default_rng(3)
     x = rng.uniform(-1, 1, size=(500, 2))
