@@ -149,7 +149,7 @@ def sector_feature_panel(spark: SparkSession, base_dir: str, length: int = 18) -
 
     long = feat.series_features(stocks, cells, length)
     means = sec.sector_mean(long, p.sectors)
-    label = p.target.select("date", "label")
+    label = p.date_side(p.target.select("date", "label"))
     return (means.join(label, "date", "left")
             .select("date", "sector", "metric", "value", "label"))
 

@@ -75,7 +75,8 @@ def episode_returns(index: DataFrame, episodes: DataFrame) -> DataFrame:
         F.min_by("close", "date").alias("first_close"),
         F.max_by("close", "date").alias("last_close"),
         F.min("_dd").alias("max_drawdown"))
-    return (episodes.select("episode_id", "name").join(stats, "episode_id", "left")
+    # One row per episode of the checked-size episode table.
+    return (episodes.select("episode_id", "name").join(F.broadcast(stats), "episode_id", "left")
             .select("episode_id", "name", F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
                     "first_close", "last_close",
                     (F.try_divide(F.col("last_close"), F.col("first_close")) - F.lit(1.0)).alias("ret"),

@@ -24,7 +24,7 @@ from panelcast.operators.bars import (
     trading_calendar,
 )
 from panelcast.operators.cleaning import clean_stock_wide, dropped_series, wide_to_long
-from panelcast.operators.joins import bounded_side
+from panelcast.operators.joins import BROADCAST_MAX_ROWS, bounded_side
 from panelcast.session import materialize
 from panelcast.sources.tables import read_daily_bars, read_sector_lookup
 
@@ -75,6 +75,12 @@ class PanelInputs:
     def n_dates(self) -> int:
         return self.calendar.count()
 
+    def date_side(self, df: DataFrame) -> DataFrame:
+        """Mark a frame with at most one row per trading date and asset type
+        (the index, the target, per-date flags) for broadcast; its size is
+        bounded by the calendar's, which is known."""
+        return F.broadcast(df) if len(PANEL_ASSET_TYPES) * self.n_dates <= BROADCAST_MAX_ROWS else df
+
     @cached_property
     def sectors(self) -> DataFrame:
         return sector_map(read_sector_lookup(self.spark, self.base_dir))
@@ -105,7 +111,7 @@ class PanelInputs:
         """
         stocks = self.stocks.withColumn("asset_type", F.lit("Stocks"))
         cal = self.calendar.select("date", "t")
-        idx = (cal.join(self.index.select("date", *PRICE_COLS), "date", "left")
+        idx = (cal.join(self.date_side(self.index.select("date", *PRICE_COLS)), "date", "left")
                .withColumn("ticker", F.lit(self.index_ticker))
                .withColumn("asset_type", F.lit("Index")))
         cols = ["asset_type", "ticker", "date", "t", *PRICE_COLS]
