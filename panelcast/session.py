@@ -73,12 +73,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     if checkpoint_dir_of(spark):
-        # Writing the checkpoint files evaluates the plan again after the
-        # eager action; a short-lived cache makes that second pass a read.
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return out
+        # Measured: caching the frame first, so that writing the checkpoint
+        # files reads the cache, is slower than letting the write reuse the
+        # shuffle output of the eager action.
+        return df.checkpoint(eager=True)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
