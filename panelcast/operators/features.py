@@ -152,11 +152,15 @@ def with_returns(df: DataFrame) -> DataFrame:
     the four prices of stock rows. The return is NULL on a zero divisor, but
     it still exists as a row."""
     is_stock = F.col("asset_type") == "Stocks" if "asset_type" in df.columns else F.lit(True)
+    # All previous values in one window pass; the flags and returns are then
+    # plain projections, so no further window operator is stacked per price.
+    df = df.select("*", *[F.lag(c).over(_w()).alias(f"_prev_{c}") for c in PRICE_METRICS])
+    out = []
     for c in PRICE_METRICS:
-        prev = F.lag(c).over(_w())
-        df = df.withColumn(f"_hp_{c}", is_stock & F.col(c).isNotNull() & prev.isNotNull())
-        df = df.withColumn(f"_pc_{c}", F.when(F.col(f"_hp_{c}"), safe_pct_change(F.col(c), prev)))
-    return df
+        prev = F.col(f"_prev_{c}")
+        has = is_stock & F.col(c).isNotNull() & prev.isNotNull()
+        out += [has.alias(f"_hp_{c}"), F.when(has, safe_pct_change(F.col(c), prev)).alias(f"_pc_{c}")]
+    return df.select("*", *out).drop(*[f"_prev_{c}" for c in PRICE_METRICS])
 
 
 def pct_change_long(stocks: DataFrame) -> DataFrame:
