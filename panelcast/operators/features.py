@@ -101,8 +101,13 @@ def with_ema(df: DataFrame, cols: dict[str, str], length: int) -> DataFrame:
     r = 1.0 - a
     b = ema_block_size(length)
     w_all = Window.partitionBy("ticker")
-    df = (df.withColumn("_first_t", F.min("t").over(w_all))
-          .withColumn("_blk", F.floor(F.col("t") / F.lit(b)))
+    # Per-series facts in one pass: the first position, and whether a column
+    # has no NULL at all.
+    df = df.select(
+        "*", F.min("t").over(w_all).alias("_first_t"),
+        *[(F.count(src).over(w_all) == F.count(F.lit(1)).over(w_all)).alias(f"_full_{dst}")
+          for src, dst in cols.items()])
+    df = (df.withColumn("_blk", F.floor(F.col("t") / F.lit(b)))
           .withColumn("_j", (F.col("t") % F.lit(b)).cast("double")))
     w_blk = Window.partitionBy("ticker", "_blk").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     w_prev = _w().rowsBetween(Window.unboundedPreceding, -1)
@@ -114,10 +119,10 @@ def with_ema(df: DataFrame, cols: dict[str, str], length: int) -> DataFrame:
     for src, dst in cols.items():
         prev_end = F.last(F.when(F.col("_j") == b - 1, F.col(f"_loc_{dst}")), ignorenulls=True) \
             .over(w_prev)
-        complete = F.count(src).over(w_all) == F.count(F.lit(1)).over(w_all)
         ema = F.col(f"_loc_{dst}") + F.pow(F.lit(r), F.col("_j") + 1) * F.coalesce(prev_end, F.lit(0.0))
-        df = df.withColumn(dst, F.when(complete, ema))
-    return df.drop("_first_t", "_blk", "_j", *[f"_loc_{d}" for d in cols.values()])
+        df = df.withColumn(dst, F.when(F.col(f"_full_{dst}"), ema))
+    return df.drop("_first_t", "_blk", "_j", *[f"_loc_{d}" for d in cols.values()],
+                   *[f"_full_{d}" for d in cols.values()])
 
 
 def to_long(df: DataFrame, metrics: dict[str, Column], keep_null: bool = False,
