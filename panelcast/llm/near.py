@@ -15,11 +15,15 @@ from panelcast.llm.components import components
 from panelcast.llm.tables import stored
 from panelcast.llm.text import Powers, mix, shingle_hashes, texts, word_hashes
 
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Texts with a similarity of 0.8 share none of 35 bands of 5 samples with a
 #: probability of 1 in a million; more similar ones less often.
 BANDS, BAND_ROWS = 35, 5
-SKETCH_BITS = 512
-_SAMPLES = BANDS * BAND_ROWS
+#: Samples and bits of the odd sketch that all texts have, and of a finer one.
+COARSE = (BANDS * BAND_ROWS, 512)
+FINE = (2000, 4096)
+#: Over 4 standard deviations of the similarity that each sketch estimates.
+COARSE_MARGIN, FINE_MARGIN = 0.2, 0.055
 
 _SKETCH = "id long, n_shingles long, set_a long, set_b long, bands array<long>, odd array<long>"
 
@@ -33,32 +37,39 @@ def shingle_sets(column: pa.Array, width: int, powers: Powers) -> Iterator[tuple
         yield np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])])
 
 
-def _multipliers() -> np.ndarray:
-    return mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+def _samples(sets: np.ndarray, first: np.ndarray, n: int) -> np.ndarray:
+    """``n`` MinHash samples of each set; no set is empty."""
+    samples = np.empty((len(first), n), np.uint64)
+    for k, multiplier in enumerate(mix(np.arange(1, n + 1, dtype=np.uint64) * _STEP) | np.uint64(1)):
+        samples[:, k] = np.minimum.reduceat(sets * multiplier, first)
+    return samples
 
 
-def _sketches(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys and odd sketches of sets that are not empty."""
-    samples = np.empty((len(first), _SAMPLES), np.uint64)
-    for k, multiplier in enumerate(_multipliers()):
-        samples[:, k] = np.minimum.reduceat(sets * multiplier, first)
-    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(first), BANDS))
+def _band_keys(samples: np.ndarray) -> np.ndarray:
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(samples), BANDS))
     for k in range(BAND_ROWS):
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + samples[:, k::BAND_ROWS])
-    # Each sample flips one bit; equal samples of two texts flip the same one.
-    bits = mix(samples + np.arange(_SAMPLES, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
-    at = (bits + np.arange(len(first), dtype=np.uint64)[:, None] * np.uint64(SKETCH_BITS)).ravel().astype(np.int64)
-    odd = np.packbits(np.bincount(at, minlength=len(first) * SKETCH_BITS).astype(np.uint8) & 1)
-    return keys.view(np.int64), odd.view(np.int64).reshape(len(first), -1)
+        keys = mix(keys * _STEP + samples[:, k::BAND_ROWS])
+    return keys.view(np.int64)
+
+
+def _odd_sketches(samples: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap for each row of samples. Each sample flips one bit, so that
+    samples which two texts have in common leave no difference."""
+    rows, n = samples.shape
+    bit = mix(samples + np.arange(n, dtype=np.uint64)) % np.uint64(bits) + np.arange(rows, dtype=np.uint64)[:, None] * np.uint64(bits)
+    odd = np.bincount(bit.ravel().astype(np.int64), minlength=rows * bits).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).reshape(rows, -1)
+
+
+def _lists(values: np.ndarray, full: np.ndarray) -> pa.Array:
+    """Lists of the rows of ``values`` for the texts that have one, else empty ones."""
+    offsets = pa.array(np.concatenate([[0], np.cumsum(full)]) * values.shape[1], pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(values.ravel()))
 
 
 def sketch(docs: DataFrame, width: int, id_column: str, text_column: str) -> DataFrame:
     """Per text: size and two hashes of its shingle set, band keys and odd sketch
-    (both null for a text without words)."""
-    def lists(values: np.ndarray, full: np.ndarray) -> pa.Array:
-        offsets = pa.array(np.concatenate([[0], np.cumsum(full)]) * values.shape[1], pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.array(values.ravel()))
-
+    (both empty for a text without words)."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
@@ -67,28 +78,41 @@ def sketch(docs: DataFrame, width: int, id_column: str, text_column: str) -> Dat
                 sizes = np.diff(first)
                 full = sizes > 0
                 hashes = np.zeros((2, len(sizes)), np.uint64)
-                keys, odd = np.zeros((0, BANDS), np.int64), np.zeros((0, SKETCH_BITS // 64), np.int64)
+                samples = np.zeros((0, COARSE[0]), np.uint64)
                 if full.any():
-                    keys, odd = _sketches(sets, first[:-1][full])
+                    samples = _samples(sets, first[:-1][full], COARSE[0])
                     hashes[:, full] = [np.add.reduceat(x, first[:-1][full]) for x in (mix(sets), mix(sets ^ np.uint64(0x5851F42D4C957F2D)))]
                 yield pa.record_batch([batch.column(0).slice(row, len(sizes)), pa.array(sizes, pa.int64()), *map(pa.array, hashes.view(np.int64)),
-                                       lists(keys, full), lists(odd, full)], ["id", "n_shingles", "set_a", "set_b", "bands", "odd"])
+                                       _lists(_band_keys(samples), full), _lists(_odd_sketches(samples, COARSE[1]), full)], ["id", "n_shingles", "set_a", "set_b", "bands", "odd"])
                 row += len(sizes)
 
     return docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(task, _SKETCH)
 
 
-def bits_apart(similarity: float) -> int:
+def _fine_sketch(texts_of: DataFrame, width: int) -> DataFrame:
+    """``id`` and the finer odd sketch, ``fine``, of texts with words."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
+        for batch in batches:
+            row = 0
+            for sets, first in shingle_sets(batch.column(1), width, powers):
+                full = np.ones(len(first) - 1, bool)
+                odd = _odd_sketches(_samples(sets, first[:-1], FINE[0]), FINE[1])
+                yield pa.record_batch([batch.column(0).slice(row, len(full)), _lists(odd, full)], ["id", "fine"])
+                row += len(full)
+
+    return texts_of.select("id", "text").mapInArrow(task, "id long, fine array<long>")
+
+
+def bits_apart(similarity: float, samples: int, bits: int) -> int:
     """Bits in which the odd sketches of two such texts differ on average."""
-    return math.ceil(SKETCH_BITS * (1 - math.exp(-4 * _SAMPLES * (1 - similarity) / SKETCH_BITS)) / 2)
+    return math.ceil(bits * (1 - math.exp(-4 * samples * (1 - similarity) / bits)) / 2)
 
 
-def _alike(a: str, b: str, threshold: float) -> Column:
-    """True unless the sketches put the similarity far below the threshold. The
-    margin of 0.2 is over 4 standard deviations of the estimate."""
-    apart = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(1, SKETCH_BITS // 64)),
-                F.bit_count(F.col(a)[0].bitwiseXOR(F.col(b)[0])))
-    return apart <= bits_apart(threshold - 0.2)
+def _alike(name: str, sketch_of: tuple[int, int], least: float) -> Column:
+    """Whether the sketches ``name``_a and ``name``_b speak for such a similarity."""
+    apart = F.zip_with(f"{name}_a", f"{name}_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(apart, F.lit(0), lambda x, y: x + y) <= bits_apart(least, *sketch_of)
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -137,7 +161,7 @@ def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, id_colu
     pairs = (spokes.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
              .join(odd.select(F.col("id").alias("a"), F.col("odd").alias("odd_a")), "a")
              .join(odd.select(F.col("id").alias("b"), F.col("odd").alias("odd_b")), "b")
-             .where(_alike("odd_a", "odd_b", threshold)).select("a", "b"))
+             .where(_alike("odd", COARSE, threshold - COARSE_MARGIN)).select("a", "b"))
     links = stored(_confirmed(pairs, candidates, width, threshold), "confirmed")
     groups = stored(components(links), "components")
 
@@ -145,12 +169,15 @@ def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, id_colu
     placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = stored(placed.join(mixed, "key").join(odd, "id"), "open")
-    # A bucket's lowest component is compared with the others, and these with each other.
-    one = open_members.where("component > low").select("key", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("odd").alias("odd_a"))
-    other = open_members.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("odd").alias("odd_b"))
-    rest = (one.join(other, (one["key"] == other["key"]) & (F.col("of_a") > F.col("of_b")) & _alike("odd_a", "odd_b", threshold))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
+    open_members = placed.join(mixed, "key")
+    fine = _fine_sketch(candidates.join(open_members.select("id").distinct(), "id", "left_semi"), width)
+    open_members = stored(open_members.join(firsts.select("id", "bands", "odd"), "id").join(fine, "id"), "open")
+    # Each pair is looked at in the first bucket that it shares.
+    side = lambda name: open_members.select(*[F.col(c).alias(f"{c}_{name}") for c in ("key", "component", "id", "bands", "odd", "fine")])
+    rest = (side("a").join(side("b"), (F.col("key_a") == F.col("key_b")) & (F.col("component_a") > F.col("component_b"))
+                   & _alike("odd", COARSE, threshold - COARSE_MARGIN)
+                   & (F.array_intersect("bands_a", "bands_b")[0] == F.col("key_a")) & _alike("fine", FINE, threshold - FINE_MARGIN))
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).join(pairs, ["a", "b"], "left_anti"))
     more = _confirmed(rest, candidates, width, threshold)
     groups = components(links.union(more))
 
