@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact, mixing, near, packing, quality
+from panelcast.llm import exact, licenses, mixing, near, ordering, packing, private, quality, repeats, sharding
+from panelcast.sources.sinks import scratch_table
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -44,3 +45,32 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's component of texts that share 80 % of their word pairs."""
     return near.near_groups(_table(spark, base_dir, "documents"), width=2)
+
+
+def shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's shard of 24 with near equal bytes, and its slot there."""
+    placed = sharding.shard_documents(_table(spark, base_dir, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "tokens")
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License notices in the documents."""
+    return licenses.license_notices(_table(spark, base_dir, "documents"))
+
+
+def training_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as shuffled binary shards and list the records read back."""
+    path = scratch_table(spark, "training-order")
+    ordering.write_in_training_order(_table(spark, base_dir, "documents"), path, tokenizer_file())
+    return ordering.read_in_training_order(spark, path).select("slot", "doc_id", "start", F.crc32("ids").alias("ids_crc32"))
+
+
+def without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each document keeps when passages that occur before are removed."""
+    return repeats.remove_repeats(_table(spark, base_dir, "documents"), keep_bytes=False)
+
+
+def without_private_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents with surrogates in place of personal data."""
+    return private.replace_private(_table(spark, base_dir, "documents"), key="corpus")

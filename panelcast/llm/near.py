@@ -21,9 +21,9 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 BANDS, BAND_ROWS = 35, 5
 #: Samples and bits of the odd sketch that all texts have, and of a finer one.
 COARSE = (BANDS * BAND_ROWS, 512)
-FINE = (2000, 4096)
+FINE = (4000, 8192)
 #: Over 4 standard deviations of the similarity that each sketch estimates.
-COARSE_MARGIN, FINE_MARGIN = 0.2, 0.055
+COARSE_MARGIN, FINE_MARGIN = 0.2, 0.038
 
 _SKETCH = "id long, n_shingles long, set_a long, set_b long, bands array<long>, odd array<long>"
 
@@ -96,10 +96,11 @@ def _fine_sketch(texts_of: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             row = 0
             for sets, first in shingle_sets(batch.column(1), width, powers):
-                full = np.ones(len(first) - 1, bool)
-                odd = _odd_sketches(_samples(sets, first[:-1], FINE[0]), FINE[1])
-                yield pa.record_batch([batch.column(0).slice(row, len(full)), _lists(odd, full)], ["id", "fine"])
-                row += len(full)
+                for at in range(0, len(first) - 1, 200):  # 200 texts have 6 MB of samples
+                    some = first[at : at + 201]
+                    odd = _odd_sketches(_samples(sets[some[0] : some[-1]], some[:-1] - some[0], FINE[0]), FINE[1])
+                    yield pa.record_batch([batch.column(0).slice(row + at, len(odd)), _lists(odd, np.ones(len(odd), bool))], ["id", "fine"])
+                row += len(first) - 1
 
     return texts_of.select("id", "text").mapInArrow(task, "id long, fine array<long>")
 

@@ -104,6 +104,16 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np
     return out, rows_first
 
 
+def window_minima(values: np.ndarray, length: int) -> np.ndarray:
+    """Smallest value of each window, by windows of doubling length."""
+    done = 1
+    while done < length:
+        step = min(done, length - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
+
+
 def word_counts(column: pa.Array) -> pa.Array:
     """Words of each text."""
     counts = [np.diff(np.searchsorted(word_starts(data, offsets), offsets)) for _, _, data, offsets in texts(column)]
