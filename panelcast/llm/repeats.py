@@ -15,9 +15,10 @@ from panelcast.llm.tables import stored
 from panelcast.llm.text import _BYTES, Powers, mix, texts, window_minima
 
 #: Bytes of a passage, and of the trigger strings that begin phrases.
-PASSAGE, TRIGGER = 100, 20
-#: Bytes beside a trigger of which any passage with it has those on one side.
-_SIDE = (PASSAGE - TRIGGER) // 2
+PASSAGE, TRIGGER = 100, 12
+#: Passages of a phrase lie up to 88 bytes before its trigger. They are compared
+#: in four parts of such distances; those of a part have 78 bytes in common.
+_PARTS = [(0, 22), (23, 45), (46, 68), (69, PASSAGE - TRIGGER)]
 _LAST = (1 << 63) - 1  # stands for a null id
 _PLACES, _REPEATED, _OPEN = 0, 1, 2
 
@@ -39,15 +40,15 @@ class Hashes:
 
 def phrases(data: np.ndarray, offsets: np.ndarray, powers: Powers) -> tuple[np.ndarray, ...]:
     """Split some texts into phrases: row, first passage, number of passages,
-    trigger hash, content hash and hashes of 12 bits for the left and right side.
+    bytes from there to the trigger, hashes of the trigger and of the content, and
+    for each part of the passages a hash of 12 bits of what they have in common.
 
     Each passage belongs to the trigger string in it with the lowest hash. A run
     of passages with one trigger is a phrase, so phrases overlap by a passage and
-    depend on nothing but their content. A side hash is 0 where a text has too
-    few bytes for it.
+    depend on nothing but their content. The hash of a part without passages is 0.
     """
     if len(data) < PASSAGE:
-        return tuple(np.zeros(0, np.int64) for _ in range(7))
+        return tuple(np.zeros(0, np.int64) for _ in range(10))
     hashes = Hashes(data, powers)
     at = np.arange(len(data) - TRIGGER + 1)
     grams = hashes.of(at, at + TRIGGER)
@@ -57,7 +58,7 @@ def phrases(data: np.ndarray, offsets: np.ndarray, powers: Powers) -> tuple[np.n
     whole = np.arange(len(trigger)) + PASSAGE <= offsets[row + 1]
     passages = np.flatnonzero(whole)
     if not len(passages):
-        return tuple(np.zeros(0, np.int64) for _ in range(7))
+        return tuple(np.zeros(0, np.int64) for _ in range(10))
     new = np.ones(len(passages), bool)
     new[1:] = (np.diff(trigger[passages]) != 0) | (np.diff(row[passages]) != 0)
     first = np.flatnonzero(new)
@@ -65,12 +66,13 @@ def phrases(data: np.ndarray, offsets: np.ndarray, powers: Powers) -> tuple[np.n
     trigger, row = trigger[start], row[start]
     content = mix(hashes.of(start, start + n + PASSAGE - 1) + n.astype(np.uint64))
 
-    def side(low, high):
-        inside = (low >= offsets[row]) & (high <= offsets[row + 1])
-        return np.where(inside, hashes.of(np.maximum(low, 0), np.minimum(high, len(data))) % np.uint64(4095) + np.uint64(1), 0).astype(np.int64)
-
-    return (row, start - offsets[row], n, grams[trigger], content,
-            side(trigger - _SIDE, trigger + TRIGGER), side(trigger, trigger + TRIGGER + _SIDE))
+    ahead, common = trigger - start, []
+    for near, far in _PARTS:
+        there = (ahead >= near) & (ahead - n + 1 <= far)
+        low, high = trigger - near, trigger - far + PASSAGE
+        hashed = hashes.of(np.where(there, low, 0), np.where(there, high, 0)) % np.uint64(4095) + np.uint64(1)
+        common.append(np.where(there, hashed, 0).astype(np.int64))
+    return row, start - offsets[row], n, ahead, grams[trigger], content, *common
 
 
 def _earlier(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,27 +88,34 @@ def _earlier(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return earlier, shared
 
 
-def _pack(start: np.ndarray, n: np.ndarray, left: np.ndarray, right: np.ndarray, kind: int) -> np.ndarray:
-    return start << 33 | n.astype(np.int64) << 26 | left << 14 | right << 2 | kind
+def _pack(start: np.ndarray, n: np.ndarray, ahead: np.ndarray, content: np.ndarray, common: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers: 33 bits of the content's hash, ``ahead`` and two parts; start,
+    ``n``, two parts and two bits for the kind."""
+    return ((content >> np.uint64(31) << np.uint64(31)).view(np.int64) | ahead << 24 | common[0] << 12 | common[1],
+            start << 33 | n.astype(np.int64) << 26 | common[2] << 14 | common[3] << 2)
+
+
+def _common(phrase: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    return [phrase >> 12 & 4095, phrase & 4095, at >> 14 & 4095, at >> 2 & 4095]
 
 
-def _judge(key: np.ndarray, phrase: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Order of the phrases by document and place, and in that order: is it a
-    repetition; may others share a part of it; does it stand for both of its sides."""
+def _judge(key: np.ndarray, phrase: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple[tuple, tuple, tuple]:
+    """Of phrases, those that repeat an earlier one; those that share a part with
+    another one, with these parts alone; and those with a part that is new."""
     order = np.lexsort((at >> 33, ids))
     key, phrase, ids, at = key[order], phrase[order], ids[order], at[order]
-    repeated, _ = _earlier(key, phrase)
-    twin, _ = _earlier(key, phrase, ids, at >> 33)  # a repeated row of the table
-    firsts = np.flatnonzero(~repeated)
-    open_, news = np.zeros(len(key), bool), np.zeros(len(key), bool)
-    for shift in (14, 2):
-        side = at[firsts] >> shift & 4095
-        earlier, shared = _earlier(key[firsts], side)
-        open_[firsts] |= shared & (side > 0)
-        news[firsts] |= ~earlier & (side > 0)
-    # A text of one passage has no full side; it stands for itself.
-    news[firsts] |= ~open_[firsts]
-    return order, repeated & ~twin, open_, news
+    repeated, _ = _earlier(key, phrase >> 24)
+    twin, _ = _earlier(key, phrase >> 24, ids, at >> 33)  # a repeated row of the table
+    rows = tuple(c[~repeated] for c in (key, phrase, ids, at))
+    shared, new = [], np.zeros(len(rows[0]), bool)
+    for part in _common(rows[1], rows[3]):
+        earlier, others = _earlier(rows[0], part)
+        shared.append(np.where(others, part, 0))
+        new |= ~earlier & (part > 0)
+    some = np.any(np.array(shared) > 0, axis=0)
+    parts = (rows[0], rows[1] >> 24 << 24 | shared[0] << 12 | shared[1], rows[2], rows[3] >> 26 << 26 | shared[2] << 14 | shared[3] << 2)
+    repeated &= ~twin
+    return tuple(c[repeated] for c in (key, phrase, ids, at)), tuple(c[some] for c in parts), tuple(c[new] for c in rows)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,30 +125,37 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).fill_null(_LAST).to_numpy()
         for first_row, _, data, offsets in texts(batch.column(1)):
-            row, start, n, key, phrase, left, right = phrases(data, offsets, powers)
+            row, start, n, ahead, key, content, *common = phrases(data, offsets, powers)
             if not len(row):
                 continue
-            key, phrase, own, at = key.view(np.int64), phrase.view(np.int64), ids[first_row + row], _pack(start, n, left, right, _PLACES)
-            order, repeated, open_, news = _judge(key, phrase, own, at)
-            key, phrase, own, at = key[order], phrase[order], own[order], at[order]
-            spread = mix(phrase.view(np.uint64) + own.view(np.uint64) + start[order].view(np.uint64)).view(np.int64)
-            out = [(key[news], phrase[news], own[news], at[news])]
-            out += [(spread[m], phrase[m], own[m], at[m] | kind) for m, kind in ((repeated, _REPEATED), (open_, _OPEN))]
+            phrase, at = _pack(start, n, ahead, content, common)
+            repeated, open_, new = _judge(key.view(np.int64), phrase, ids[first_row + row], at)
+            out = [new]
+            for kind, (_, phrase, own, at) in ((_REPEATED, repeated), (_OPEN, open_)):
+                spread = mix(phrase.view(np.uint64) + own.view(np.uint64) + at.view(np.uint64)).view(np.int64)
+                out.append((spread, phrase, own, at | kind))
             yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], ["key", "phrase", "id", "at"])
 
 
+def _runs(repeated: list[tuple], open_: list[tuple]) -> pa.RecordBatch:
+    """Runs of passages: of whole phrases that are repeated, of parts that are open."""
+    out = [(ids, at >> 33, at >> 26 & 127, np.full(len(at), _REPEATED)) for _, _, ids, at in repeated]
+    for _, phrase, ids, at in open_:
+        ahead, n = phrase >> 24 & 127, at >> 26 & 127
+        for (near, far), part in zip(_PARTS, _common(phrase, at)):
+            first, last = np.minimum(ahead, far), np.maximum(ahead - n + 1, near)
+            m = part > 0
+            out.append((ids[m], ((at >> 33) + ahead - first)[m], (first - last + 1)[m], np.full(m.sum(), _OPEN)))
+    ids, start, n, kind = (np.concatenate(c) for c in zip(*out))
+    return pa.record_batch([pa.array(ids), pa.array(start), pa.array(n.astype(np.int32)), pa.array(kind.astype(np.int32))], ["id", "start", "n", "kind"])
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of passages that are repetitions, or open; phrases come sorted by trigger."""
-    def judged(rows):
-        key, phrase, ids, at = rows
-        own = (at & 3) == _PLACES
-        done = [(ids[~own], at[~own], (at[~own] & 3))]
-        order, repeated, open_, _ = _judge(*(c[own] for c in rows))
-        ids, at = ids[own][order], at[own][order]
-        done += [(ids[m], at[m], np.full(m.sum(), kind)) for m, kind in ((repeated, _REPEATED), (open_, _OPEN))]
-        ids, at, kind = (np.concatenate(c) for c in zip(*done))
-        return pa.record_batch([pa.array(ids), pa.array(at >> 33), pa.array((at >> 26 & 127).astype(np.int32)), pa.array(kind.astype(np.int32))],
-                               ["id", "start", "n", "kind"])
+    def judged(rows: list[np.ndarray]) -> pa.RecordBatch:
+        of = lambda kind: tuple(c[(rows[3] & 3) == kind] for c in rows)
+        repeated, open_, _ = _judge(*of(_PLACES))
+        return _runs([of(_REPEATED), repeated], [of(_OPEN), open_])
 
     left = [np.zeros(0, np.int64)] * 4
     for batch in batches:
