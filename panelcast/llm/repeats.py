@@ -8,17 +8,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.tables import stored
 from panelcast.llm.text import _BYTES, Powers, mix, texts, window_minima
 
 #: Bytes of a passage, and of the trigger strings that begin phrases.
-PASSAGE, TRIGGER = 100, 12
-#: Passages of a phrase lie up to 88 bytes before its trigger. They are compared
-#: in four parts of such distances; those of a part have 78 bytes in common.
-_PARTS = [(0, 22), (23, 45), (46, 68), (69, PASSAGE - TRIGGER)]
+PASSAGE, TRIGGER = 100, 32
+#: Passages of a phrase begin up to 68 bytes before its trigger. They are compared
+#: in four parts of such distances; those of a part have 83 bytes in common.
+_PARTS = [(0, 17), (18, 34), (35, 51), (52, PASSAGE - TRIGGER)]
 _LAST = (1 << 63) - 1  # stands for a null id
 _PLACES, _REPEATED, _OPEN = 0, 1, 2
 
@@ -169,21 +169,25 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _open_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash, document and place of each passage of open phrases."""
+    """Hash, document and place of each passage of open phrases. Those that a
+    batch has before are known to be repeated, and go under hashes of their own."""
     powers = Powers()
     for batch in batches:
+        out = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
         for i, text, runs in zip(batch.column("id"), batch.column("text"), batch.column("runs")):
-            runs = runs.values.flatten() if len(runs) else []
-            if not len(runs):
-                continue
-            start, n, kind = (r.to_numpy().astype(np.int64) for r in runs)
+            start, n, kind = (r.to_numpy().astype(np.int64) for r in runs.values.flatten())
             start, n = start[kind == _OPEN], n[kind == _OPEN]
             at = np.unique(np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum()))
             data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
             at = at[at + PASSAGE <= len(data)]
             if len(at):
-                hashes = Hashes(data, powers).of(at, at + PASSAGE).view(np.int64)
-                yield pa.record_batch([pa.array(hashes), pa.array(np.full(len(at), i.as_py())), pa.array(at)], ["passage", "id", "start"])
+                out.append((Hashes(data, powers).of(at, at + PASSAGE), np.full(len(at), i.as_py()), at))
+        passage, ids, at = (np.concatenate(c) for c in zip(*out))
+        order = np.lexsort((at, ids))
+        passage, ids, at = passage[order], ids[order], at[order]
+        known, _ = _earlier(passage)
+        passage = np.where(known, mix(passage + mix(ids.view(np.uint64)) + at.view(np.uint64)), passage)
+        yield pa.record_batch([pa.array(passage.view(np.int64)), pa.array(ids), pa.array(at), pa.array(known)], ["passage", "id", "start", "known"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,9 +224,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     by_document = runs.groupBy("id").agg(F.collect_list(F.struct("start", "n", "kind")).alias("runs"))
     touched = stored(rows.join(by_document, "id").dropDuplicates(["id"]), "touched")
 
-    passages = stored(touched.mapInArrow(_open_passages, "passage long, id long, start long"), "passages")
-    firsts = passages.groupBy("passage").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    places = (passages.join(firsts, "passage").where(F.struct("id", "start") != F.col("first"))
+    passages = touched.mapInArrow(_open_passages, "passage long, id long, start long, known boolean")
+    turn = F.row_number().over(Window.partitionBy("passage").orderBy("id", "start"))
+    places = (passages.withColumn("turn", turn).where("known OR turn > 1")
               .groupBy("id").agg(F.collect_list("start").alias("places")))
     cut = touched.join(places, "id", "left").select("id", "text", "runs", "places").mapInArrow(
         _cut, "id long, n_removed long, n_spans long, kept_sha256 string, kept binary")
