@@ -486,7 +486,7 @@ def stream_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
     table, ckpt = sb.job_folders(spark, "stream_late_rows")
     sb.run_late_rows(spark, base_dir, table, ckpt)
-    return sb.late_row_counts(spark.read.parquet(table))
+    return sb.late_row_counts(spark.read.schema(sb.LATE_SCHEMA).parquet(table))
 
 
 def stepwise_select(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ o AS (
     WINDOW w AS (PARTITION BY ticker ORDER BY t)
 )
 SELECT date, ticker, 'Open Forward Lag' AS metric, nxt AS value FROM o
-WHERE nt IS NOT NULL AND open IS NOT NULL
+WHERE nt IS NOT NULL AND (open IS NOT NULL OR asset_type = 'Index')
 UNION ALL
 SELECT date, ticker, 'Open PC Forward Lag', nxt / nullif(open, 0) - 1 FROM o
 WHERE nt IS NOT NULL AND open IS NOT NULL AND nxt IS NOT NULL AND asset_type = 'Stocks'

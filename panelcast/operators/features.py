@@ -199,9 +199,10 @@ def forward_open_cells() -> dict[str, Column]:
     stocks; both exist on every date that has a next date.
     """
     nxt = F.lead("open").over(_w())
-    has_next = F.col("open").isNotNull() & F.lead("t").over(_w()).isNotNull()
-    fwd_pc = F.try_divide(nxt, F.col("open")) - F.lit(1.0)
     is_stock = F.col("asset_type") == "Stocks"
+    # A stock without an open has no kept series; the index may lack single ones.
+    has_next = (F.col("open").isNotNull() | ~is_stock) & F.lead("t").over(_w()).isNotNull()
+    fwd_pc = F.try_divide(nxt, F.col("open")) - F.lit(1.0)
     index_has_open = F.count("open").over(Window.partitionBy("ticker")) > 0
     return {
         "Open Forward Lag": present(has_next & (is_stock | index_has_open), nxt),

@@ -102,7 +102,7 @@ def approx_return_quantiles(bars: DataFrame, accuracy: int = 10000) -> DataFrame
                     *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def approx_active_tickers(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_active_tickers(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct stocks with a non-NULL close per date (HyperLogLog++)."""
     rows = raw.where((F.col("asset_type") == "Stocks") & nan_to_null("close").isNotNull())
     return rows.groupBy("date").agg(F.approx_count_distinct("ticker", rsd).cast("long").alias("tickers"))

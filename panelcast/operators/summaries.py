@@ -69,7 +69,7 @@ def episode_returns(index: DataFrame, episodes: DataFrame) -> DataFrame:
     inside = closes.join(ep.select("episode_id", "start_date", "end_date"), cond)
     w = (Window.partitionBy("episode_id").orderBy("date")
          .rowsBetween(Window.unboundedPreceding, 0))
-    dd = inside.withColumn("_dd", F.col("close") / F.max("close").over(w) - F.lit(1.0))
+    dd = inside.withColumn("_dd", F.try_divide(F.col("close"), F.max("close").over(w)) - F.lit(1.0))
     stats = dd.groupBy("episode_id").agg(
         F.count("*").alias("sessions"),
         F.min_by("close", "date").alias("first_close"),

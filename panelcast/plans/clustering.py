@@ -32,10 +32,11 @@ def cluster_tickers(inputs: PanelInputs, k: int = 20, starts: int = 10, seed: in
     """``(assignments, model)``: the best of ``starts`` k-means fits."""
     vectors = materialize(return_vectors(inputs))
     n = vectors.count()
-    k_eff = max(1, min(k, n))
+    if n < k:
+        raise ValueError(f"{k} clusters asked for, but only {n} stocks have complete returns")
 
     def fit(s):
-        return KMeans(k=k_eff, seed=seed + s, featuresCol="features", predictionCol="cluster").fit(vectors)
+        return KMeans(k=k, seed=seed + s, featuresCol="features", predictionCol="cluster").fit(vectors)
 
     models = run_parallel([lambda s=s: fit(s) for s in range(starts)])
     best = min(models, key=lambda m: m.summary.trainingCost)

@@ -186,7 +186,7 @@ def feature_matrix(inputs: PanelInputs, design: DataFrame) -> tuple[DataFrame, D
     # columns); few partitions keep each iteration of a small fit cheap.
     n_rows = design.select("date").distinct().count()
     n_cols = idx.count()
-    parts = max(1, min(64, (n_rows * n_cols * 8) // MATRIX_PARTITION_BYTES + 1))
+    parts = (n_rows * n_cols * 8) // MATRIX_PARTITION_BYTES + 1
     return materialize(matrix.repartition(parts, "t")), idx
 
 

@@ -126,15 +126,20 @@ def clean_stock_panel(inputs: PanelInputs) -> DataFrame:
 def prepare_panel(inputs: PanelInputs) -> DataFrame:
     """The whole cleaning job as one long panel.
 
-    Rows: kept stock series; their ``<M> PC`` returns for the four prices;
+    Rows: kept stock series; their ``<M> PC`` returns for the four prices, NULL
+    on the first date;
     index series where non-NULL; ``Day of Week`` under asset type
     ``Calendar``; and the index's next-day ``Target``.
     """
-    from panelcast.operators.features import pct_change_long
+    from panelcast.operators.features import PRICE_METRICS, pct_change_long
 
     stocks = wide_to_long(inputs.stocks, ["date", "ticker"], METRIC_OF) \
         .withColumn("asset_type", F.lit("Stocks"))
     returns = pct_change_long(inputs.stocks).withColumn("asset_type", F.lit("Stocks"))
+    first_date = inputs.calendar.agg(F.min("date").alias("date"))
+    first = wide_to_long(inputs.stocks.join(F.broadcast(first_date), "date"), ["date", "ticker"],
+                         {c: f"{m} PC" for c, m in PRICE_METRICS.items()}) \
+        .withColumns({"value": F.lit(None).cast("double"), "asset_type": F.lit("Stocks")})
     idx = wide_to_long(inputs.index, ["date", "ticker"], METRIC_OF) \
         .withColumn("asset_type", F.lit("Index"))
     cal = inputs.calendar.select(
@@ -144,7 +149,7 @@ def prepare_panel(inputs: PanelInputs) -> DataFrame:
         "date", F.lit("Index").alias("asset_type"), F.lit(inputs.index_ticker).alias("ticker"),
         F.lit("Target").alias("metric"), F.col("target").alias("value"))
     cols = ["date", "asset_type", "ticker", "metric", "value"]
-    return (stocks.select(*cols).unionByName(returns.select(*cols))
+    return (stocks.select(*cols).unionByName(returns.select(*cols)).unionByName(first.select(*cols))
             .unionByName(idx.select(*cols)).unionByName(cal).unionByName(tgt))
 
 

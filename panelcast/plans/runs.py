@@ -86,7 +86,7 @@ def run_logistic(inputs: PanelInputs, run_id: int = 1) -> DataFrame:
     return _run(inputs, design, LogisticL1(C=float(c)), run_id, cv_folds=10)
 
 
-def run_forest(inputs: PanelInputs, run_id: int = 1, search_trees: int = 250,
+def run_forest(inputs: PanelInputs, run_id: int = 1, search_trees: int = 500,
                final_trees: int = 500) -> DataFrame:
     design = Design(inputs, FOREST_SETTING)
     _, best = grid_search(design, lambda C_select, max_depth: LassoForest(C_select, max_depth, search_trees),

@@ -64,6 +64,10 @@ def late_rows(rows: DataFrame, hours: float = LATE_AFTER_HOURS) -> DataFrame:
             .withColumn("month", F.trunc("date", "month")).dropDuplicates())
 
 
+LATE_SCHEMA = ("ticker string, asset_type string, date date, open double, high double, low double, close double, "
+               "volume double, published_at timestamp, delay_hours double, month date")
+
+
 def run_late_rows(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str) -> None:
     def merge(batch: DataFrame, batch_id: int) -> None:
         late = late_rows(batch)

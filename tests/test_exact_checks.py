@@ -69,7 +69,7 @@ def test_approx_active_tickers_close_to_exact(spark, scale):
     exact = exact.set_index("date")["tickers"]
     assert set(got.index) == set(exact.index)
     for d, e in exact.items():
-        assert abs(int(got[d]) - int(e)) <= max(1, math.ceil(3 * 0.02 * e)), (d, got[d], e)
+        assert abs(int(got[d]) - int(e)) <= max(1, math.ceil(0.05 * e)), (d, got[d], e)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -83,6 +83,11 @@ def test_prepared_panel_is_the_union_of_its_parts(spark, scale):
     assert ok, why
 
     returns = panel.where((F.col("asset_type") == "Stocks") & F.col("metric").endswith(" PC"))
+    first = jobs.trading_calendar(spark, base).agg(F.min("date")).first()[0]
+    at_first = returns.where(F.col("date") == first)
+    prices = stocks.where((F.col("date") == first) & (F.col("metric") != "Volume"))
+    assert at_first.where("value IS NULL").count() == at_first.count() == prices.count()
+    returns = returns.where(F.col("date") > first)
     ok, why = same(returns.select(*cols).toPandas(), jobs.stock_returns(spark, base).toPandas())
     assert ok, why
 
