@@ -19,11 +19,12 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Texts with a similarity of 0.8 share none of 35 bands of 5 samples with a
 #: probability of 1 in a million; more similar ones less often.
 BANDS, BAND_ROWS = 35, 5
-#: Samples and bits of the odd sketch that all texts have, and of a finer one.
-COARSE = (BANDS * BAND_ROWS, 512)
-FINE = (4000, 8192)
-#: Over 4 standard deviations of the similarity that each sketch estimates.
-COARSE_MARGIN, FINE_MARGIN = 0.2, 0.038
+#: Samples and bits of the odd sketch.
+SAMPLES, BITS = BANDS * BAND_ROWS, 512
+#: Over 4 standard deviations of the similarity that a sketch estimates.
+MARGIN = 0.2
+#: Shingles of a block of texts that a task compares with another block: 1 MB of hashes.
+BLOCK_SHINGLES = 1 << 17
 
 _SKETCH = "id long, n_shingles long, set_a long, set_b long, bands array<long>, odd array<long>"
 
@@ -78,42 +79,26 @@ def sketch(docs: DataFrame, width: int, id_column: str, text_column: str) -> Dat
                 sizes = np.diff(first)
                 full = sizes > 0
                 hashes = np.zeros((2, len(sizes)), np.uint64)
-                samples = np.zeros((0, COARSE[0]), np.uint64)
+                samples = np.zeros((0, SAMPLES), np.uint64)
                 if full.any():
-                    samples = _samples(sets, first[:-1][full], COARSE[0])
+                    samples = _samples(sets, first[:-1][full], SAMPLES)
                     hashes[:, full] = [np.add.reduceat(x, first[:-1][full]) for x in (mix(sets), mix(sets ^ np.uint64(0x5851F42D4C957F2D)))]
                 yield pa.record_batch([batch.column(0).slice(row, len(sizes)), pa.array(sizes, pa.int64()), *map(pa.array, hashes.view(np.int64)),
-                                       _lists(_band_keys(samples), full), _lists(_odd_sketches(samples, COARSE[1]), full)], ["id", "n_shingles", "set_a", "set_b", "bands", "odd"])
+                                       _lists(_band_keys(samples), full), _lists(_odd_sketches(samples, BITS), full)], ["id", "n_shingles", "set_a", "set_b", "bands", "odd"])
                 row += len(sizes)
 
     return docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(task, _SKETCH)
 
 
-def _fine_sketch(texts_of: DataFrame, width: int) -> DataFrame:
-    """``id`` and the finer odd sketch, ``fine``, of texts with words."""
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = Powers()
-        for batch in batches:
-            row = 0
-            for sets, first in shingle_sets(batch.column(1), width, powers):
-                for at in range(0, len(first) - 1, 200):  # 200 texts have 6 MB of samples
-                    some = first[at : at + 201]
-                    odd = _odd_sketches(_samples(sets[some[0] : some[-1]], some[:-1] - some[0], FINE[0]), FINE[1])
-                    yield pa.record_batch([batch.column(0).slice(row + at, len(odd)), _lists(odd, np.ones(len(odd), bool))], ["id", "fine"])
-                row += len(first) - 1
-
-    return texts_of.select("id", "text").mapInArrow(task, "id long, fine array<long>")
-
-
-def bits_apart(similarity: float, samples: int, bits: int) -> int:
+def bits_apart(similarity: float) -> int:
     """Bits in which the odd sketches of two such texts differ on average."""
-    return math.ceil(bits * (1 - math.exp(-4 * samples * (1 - similarity) / bits)) / 2)
+    return math.ceil(BITS * (1 - math.exp(-4 * SAMPLES * (1 - similarity) / BITS)) / 2)
 
 
-def _alike(name: str, sketch_of: tuple[int, int], least: float) -> Column:
-    """Whether the sketches ``name``_a and ``name``_b speak for such a similarity."""
-    apart = F.zip_with(f"{name}_a", f"{name}_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    return F.aggregate(apart, F.lit(0), lambda x, y: x + y) <= bits_apart(least, *sketch_of)
+def _alike(least: float) -> Column:
+    """Whether the sketches ``odd_a`` and ``odd_b`` speak for such a similarity."""
+    apart = F.zip_with("odd_a", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(apart, F.lit(0), lambda x, y: x + y) <= bits_apart(least)
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -131,6 +116,63 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, width: int, threshold: f
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(task, "a long, b long")
 
 
+def _links_in_blocks(blocks: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Links (``a``, ``b``) that join components, within each block of texts.
+
+    Each text with ``asks`` is compared with all others of its block: first the
+    odd sketches, then the full shingle sets. Of the links found, a block returns
+    only those that join components which it has not joined before.
+    """
+    powers, most = Powers(), bits_apart(threshold - MARGIN)
+
+    def task(block: pa.Table) -> pa.Table:
+        block = block.sort_by("asks")
+        ids, component, asks = (block[c].to_numpy().copy() for c in ("id", "component", "asks"))
+        odd = block["odd"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+        parts = list(shingle_sets(block["text"].combine_chunks(), width, powers))
+        sizes = np.concatenate([np.diff(first) for _, first in parts])
+        ends = np.cumsum(sizes)
+        known, shingles = np.unique(np.concatenate([sets for sets, _ in parts]), return_inverse=True)
+        others = int((~asks).sum())
+        starts, theirs = (ends - sizes)[:others], shingles[: ends[others - 1] if others else 0]
+        mine, links = np.zeros(len(known), bool), []
+        for x in range(others, len(ids)):
+            alike = np.bitwise_count(odd[x] ^ odd[:others]).sum(axis=1) <= most
+            if not (alike & (component[:others] != component[x])).any():
+                continue
+            own = shingles[ends[x] - sizes[x] : ends[x]]
+            mine[own] = True
+            both = np.add.reduceat(mine[theirs], starts, dtype=np.int64)
+            mine[own] = False
+            linked = np.flatnonzero(alike & (both >= threshold * (sizes[x] + sizes[:others] - both) - 1e-9))
+            for y in linked:
+                if component[y] != component[x]:
+                    links.append((ids[x], ids[y]))
+                    component[component == component[y]] = component[x]
+        return pa.table([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return blocks.groupBy("hub", "ask_block", "block").applyInArrow(task, "a long, b long")
+
+
+def _blocks(around: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Deal the texts around each hub to blocks, so that every text outside of
+    the hub's component (they ask) meets all texts around the hub.
+
+    ``around`` has ``hub``, ``id``, ``component``, ``asks`` and ``n_shingles``.
+    """
+    blocks_of = lambda n: F.greatest(F.lit(1), F.ceil(n / BLOCK_SHINGLES)).cast("int")
+    counts = around.groupBy("hub").agg(
+        blocks_of(F.sum(F.when(F.col("asks"), F.col("n_shingles")))).alias("ask_blocks"), blocks_of(F.sum("n_shingles")).alias("blocks"),
+        F.count("*").alias("n"), F.max("asks").alias("open")).where("open and n > 1").drop("n", "open")
+    dealt = around.join(counts, "hub")
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["hub", "id", "component"]
+    asking = dealt.where("asks").select(*columns, F.lit(True).alias("asks"), own("ask_blocks").alias("ask_block"), each("blocks").alias("block"))
+    others = dealt.select(*columns, F.lit(False).alias("asks"), each("ask_blocks").alias("ask_block"), own("blocks").alias("block"))
+    return asking.union(others).join(candidates, "id")
+
+
 def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """Per row: id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -141,9 +183,9 @@ def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, id_colu
     null ones and rows without an id are linked with nothing, and kept.
 
     Texts with equal sets take part once. In each bucket of a band, all are
-    compared with its hub, the text that meets most others. Members that are
-    then still in different components are compared with each other, if their
-    sketches are alike. So a large group costs a few pairs for each member.
+    compared with its hub, the text that meets most others. Texts that are then
+    outside of their hub's component are compared with all texts around the hub,
+    block by block. So a large group costs a few pairs for each member.
     """
     sketches = stored(sketch(docs, width, id_column, text_column), "sketches")
     sets = sketches.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b").agg(F.min("id").alias("first_id"))
@@ -154,32 +196,24 @@ def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, id_colu
     members = stored(keys.join(shared, "key"), "buckets")
     met = members.groupBy("id").agg(F.sum("n").alias("met"))
     hubs = members.join(met, "id").groupBy("key").agg(F.max(F.struct("met", (-F.col("id")).alias("id"))).alias("hub"))
-    odd = stored(firsts.join(met, "id", "left_semi").select("id", "odd"), "odd")
+    odd = stored(firsts.join(met, "id", "left_semi").select("id", "odd", "n_shingles"), "odd")
     candidates = stored(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-                        .join(odd, "id", "left_semi").dropDuplicates(["id"]), "candidates")
+                        .join(odd, "id").dropDuplicates(["id"]).select("id", "text", "odd"), "candidates")
 
-    spokes = members.join(hubs.select("key", (-F.col("hub.id")).alias("hub")), "key").where("id != hub")
+    spokes = stored(members.join(hubs.select("key", (-F.col("hub.id")).alias("hub")), "key").where("id != hub").select("hub", "id").distinct(), "spokes")
     pairs = (spokes.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
              .join(odd.select(F.col("id").alias("a"), F.col("odd").alias("odd_a")), "a")
              .join(odd.select(F.col("id").alias("b"), F.col("odd").alias("odd_b")), "b")
-             .where(_alike("odd", COARSE, threshold - COARSE_MARGIN)).select("a", "b"))
+             .where(_alike(threshold - MARGIN)).select("a", "b"))
     links = stored(_confirmed(pairs, candidates, width, threshold), "confirmed")
     groups = stored(components(links), "components")
 
-    # What the hubs left open: members of one bucket in different components.
-    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = placed.join(mixed, "key")
-    fine = _fine_sketch(candidates.join(open_members.select("id").distinct(), "id", "left_semi"), width)
-    open_members = stored(open_members.join(firsts.select("id", "bands", "odd"), "id").join(fine, "id"), "open")
-    # Each pair is looked at in the first bucket that it shares.
-    side = lambda name: open_members.select(*[F.col(c).alias(f"{c}_{name}") for c in ("key", "component", "id", "bands", "odd", "fine")])
-    rest = (side("a").join(side("b"), (F.col("key_a") == F.col("key_b")) & (F.col("component_a") > F.col("component_b"))
-                   & _alike("odd", COARSE, threshold - COARSE_MARGIN)
-                   & (F.array_intersect("bands_a", "bands_b")[0] == F.col("key_a")) & _alike("fine", FINE, threshold - FINE_MARGIN))
-            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).join(pairs, ["a", "b"], "left_anti"))
-    more = _confirmed(rest, candidates, width, threshold)
+    # What the hubs left open: texts that share a bucket, but not a component.
+    own = F.coalesce("component", "id")
+    around = (spokes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("hub", "id", own.alias("component"))
+              .join(groups.select(F.col("node").alias("hub"), F.col("component").alias("of_hub")), "hub", "left")
+              .withColumn("asks", F.col("component") != F.coalesce("of_hub", "hub")).join(odd.select("id", "n_shingles"), "id"))
+    more = _links_in_blocks(_blocks(stored(around, "around"), candidates), width, threshold)
     groups = components(links.union(more))
 
     of_set = (sets.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")

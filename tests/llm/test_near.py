@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from panelcast.llm import near
@@ -45,6 +47,23 @@ def test_synthetic_corpus_matches_brute_force(spark):
     assert found == brute_force(docs.collect(), 2)
 
 
+def test_links_away_from_hubs_are_found(spark, monkeypatch):
+    """Texts that drift step by step: each is like its neighbours, few are like a hub."""
+    turn = random.Random(5)
+    rows = []
+    for walk in range(4):
+        words = [f"w{turn.randrange(10**6)}" for _ in range(120)]
+        for step in range(60):
+            for _ in range(turn.choice((4, 5, 6, 7))):
+                words[turn.randrange(len(words))] = f"w{turn.randrange(10**6)}"
+            rows.append((1000 * (step % 7) + 100 * walk + step, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = brute_force(docs.collect(), 2)
+    for size in (near.BLOCK_SHINGLES, 500):  # in one block a hub, and in many
+        monkeypatch.setattr(near, "BLOCK_SHINGLES", size)
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in near.near_groups(docs, 2).collect()} == expected
+
+
 def test_one_of_each_group_stays(odd_documents):
     kept = near.drop_near_copies(odd_documents)
     assert kept.columns == odd_documents.columns
