@@ -25,7 +25,10 @@ from panelcast.plans import runs
 from panelcast.plans import reduction as red
 from panelcast.plans.models import LassoForest, LogisticL1, RbfSvm
 from panelcast.plans.panel import PanelInputs, clean_stock_panel as _clean_long, prepare_panel as _prepare
+from panelcast.session import materialize
+from panelcast.sources.sinks import BAR_COLS, append_run_records, merge_current_bars, next_run_id, scratch_table
 from panelcast.sources.tables import (
+    RUN_LOG_SCHEMA,
     read_daily_bars,
     read_market_episodes,
     read_predictions,
@@ -43,9 +46,12 @@ def _panel(spark: SparkSession, base_dir: str, reuse: bool = False) -> PanelInpu
 # ---------------------------------------------------------------- ingestion
 
 
-def ingest_daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current bars of every asset type: the latest delivery per ticker and date."""
-    return current_bars(read_daily_bars(spark, base_dir))
+def ingest_daily_bars(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Merge all deliveries into the current bars table at ``table`` (a new one if
+    None) and read it: the latest delivery per ticker and date, of every asset type."""
+    table = table or scratch_table(spark, "current-bars")
+    merge_current_bars(spark, table, read_daily_bars(spark, base_dir))
+    return spark.read.parquet(table).select(*BAR_COLS)
 
 
 def trading_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -298,8 +304,12 @@ def score_curve(spark: SparkSession, base_dir: str, stage: str = "lookback_perio
     return val.score_curve(read_run_log(spark, base_dir), read_search_grid(spark, base_dir), stage)
 
 
-def run_log_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    return val.run_log_current(read_run_log(spark, base_dir))
+def run_log_current(spark: SparkSession, base_dir: str, log_path: str | None = None) -> DataFrame:
+    """Append the run records that the log at ``log_path`` (a new one if None)
+    lacks, and read it: one row per run."""
+    path = log_path or scratch_table(spark, "run-log")
+    append_run_records(spark, path, val.run_log_current(read_run_log(spark, base_dir)))
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(path)
 
 
 def pending_configs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -386,10 +396,7 @@ def build_feature_family(spark: SparkSession, base_dir: str, config_id: int = 14
     p = _panel(spark, base_dir, reuse=True)
     s = _setting(spark, base_dir, config_id)
     stage = read_search_grid(spark, base_dir).where(F.col("config_id") == config_id).first()["stage"]
-    family = "lags" if stage == "lag_period" else "lookback"
-    if family == "lookback" and s.lookback == 0:
-        family = "lags"
-    return design.build_features(p, s, family)
+    return design.build_features(p, s, "lags" if stage == "lag_period" else "lookback")
 
 
 def feature_matrix(spark: SparkSession, base_dir: str, config_id: int = 29) -> DataFrame:
@@ -423,16 +430,25 @@ def rolling_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.rolling_backtest(d, LogisticL1(C=1.0))
 
 
-def run_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runs.run_logistic(_panel(spark, base_dir, reuse=True))
+def _logged(spark: SparkSession, run, base_dir: str, log_path: str | None) -> DataFrame:
+    """Run a model under the next free id of the run log at ``log_path`` (a new
+    log if None), append its record there and return it with its scores."""
+    path = log_path or scratch_table(spark, "run-log")
+    record = materialize(run(_panel(spark, base_dir, reuse=True), next_run_id(spark, path)))
+    append_run_records(spark, path, record)
+    return record
 
 
-def run_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runs.run_forest(_panel(spark, base_dir, reuse=True))
+def run_logistic(spark: SparkSession, base_dir: str, log_path: str | None = None) -> DataFrame:
+    return _logged(spark, runs.run_logistic, base_dir, log_path)
 
 
-def run_svm(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runs.run_svm(_panel(spark, base_dir, reuse=True))
+def run_forest(spark: SparkSession, base_dir: str, log_path: str | None = None) -> DataFrame:
+    return _logged(spark, runs.run_forest, base_dir, log_path)
+
+
+def run_svm(spark: SparkSession, base_dir: str, log_path: str | None = None) -> DataFrame:
+    return _logged(spark, runs.run_svm, base_dir, log_path)
 
 
 def tree_importances(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -471,20 +487,22 @@ def cluster_representatives(spark: SparkSession, base_dir: str, k: int = 20) ->
 # ---------------------------------------------------------------- streaming
 
 
-def stream_current_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream every delivery into a fresh current bars table and read it back."""
+def stream_current_bars(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the deliveries that ``out_dir`` has not seen into its current bars
+    table (a new one if None) and read it back."""
     from panelcast.streaming import bars as sb
 
-    table, ckpt = sb.job_folders(spark, "stream_current_bars")
+    table, ckpt = sb.job_folders(spark, "stream_current_bars", out_dir)
     sb.run_current_bars(spark, base_dir, table, ckpt)
     return spark.read.parquet(table).select("ticker", "date", "close", "published_at")
 
 
-def stream_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream every delivery, keep the distinct late ones, count them per month."""
+def stream_late_rows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the deliveries that ``out_dir`` has not seen (all of them if None),
+    keep the distinct late ones, count them per month."""
     from panelcast.streaming import bars as sb
 
-    table, ckpt = sb.job_folders(spark, "stream_late_rows")
+    table, ckpt = sb.job_folders(spark, "stream_late_rows", out_dir)
     sb.run_late_rows(spark, base_dir, table, ckpt)
     return sb.late_row_counts(spark.read.schema(sb.LATE_SCHEMA).parquet(table))
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators import validation as val
+from panelcast.plans.models import LassoForest
 from panelcast.session import materialize
 
 PRED_COLS = ["run_id", "stage", "fold", "role", "date", "t", "label", "prediction"]
@@ -113,11 +114,18 @@ def cv_scores(matrix: DataFrame, make, grid: list[dict], n_train: int, folds: in
     """Mean and population std of the validation score over expanding folds
     for every parameter combination: ``combo, params, mean_score, std_score``."""
     bounds = val.fold_bounds(n_train, folds)
+    recipes = [make(**g) for g in grid]
     steps = [(ci, j, b) for ci in range(len(grid)) for j, b in enumerate(bounds)]
 
+    # Forests of different depths share the feature selection of a fold.
+    first = {(r.C_select, tr): r for r in recipes if isinstance(r, LassoForest) for tr, _, _ in bounds}
+    selections = dict(zip(first, run_parallel([lambda r=r, tr=tr: r.select(rows_between(matrix, 0, tr))
+                                               for (_, tr), r in first.items()])))
+
     def job(step):
         ci, j, (tr, vf, vl) = step
-        fitted = make(**grid[ci]).fit(rows_between(matrix, 0, tr))
+        recipe, train = recipes[ci], rows_between(matrix, 0, tr)
+        fitted = recipe.fit(train, selections[recipe.C_select, tr]) if isinstance(recipe, LassoForest) else recipe.fit(train)
         p = _predict(fitted, rows_between(matrix, vf, vl + 1), ci, "cv", j, "validation")
         return materialize(p)
 

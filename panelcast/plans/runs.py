@@ -166,7 +166,7 @@ def evaluate_setting(inputs: PanelInputs, setting: FeatureSetting, recipe, run_i
 
 def feature_search(inputs: PanelInputs, grid: DataFrame, recipe=None) -> DataFrame:
     """Evaluate every setting of the grid; the best utility is flagged."""
-    recipe = recipe or LogisticL1(C=1.0)
+    recipe = recipe or LogisticL1(C=1.0, balanced=True)
     settings = settings_from_grid(grid)
     return _flag_best(_evaluate_all(inputs, settings, recipe))
 
@@ -174,10 +174,19 @@ def feature_search(inputs: PanelInputs, grid: DataFrame, recipe=None) -> DataFra
 SEARCH_THREADS = 4
 
 
-def _evaluate_all(inputs: PanelInputs, settings: list[FeatureSetting], recipe) -> DataFrame:
-    """Evaluate settings concurrently (each submits its own Spark jobs)."""
-    tasks = [lambda s=s: materialize(evaluate_setting(inputs, s, recipe, s.config_id)) for s in settings]
-    return ev._union(ev.run_parallel(tasks, SEARCH_THREADS))
+def _evaluate_all(inputs: PanelInputs, settings: list[FeatureSetting], recipe, family: str | None = None) -> DataFrame:
+    """Evaluate settings concurrently (each submits its own Spark jobs).
+    Settings that differ in their id alone share one evaluation."""
+    alike: dict[str, list[FeatureSetting]] = {}
+    for s in settings:
+        alike.setdefault(repr(replace(s, config_id=None)), []).append(s)
+    groups = list(alike.values())
+    tasks = [lambda s=g[0]: materialize(evaluate_setting(inputs, s, recipe, s.config_id, family)) for g in groups]
+    records = []
+    for group, record in zip(groups, ev.run_parallel(tasks, SEARCH_THREADS)):
+        ids = [c for c in ("run_id", "config_id") if c in record.columns]
+        records += [record.withColumns({c: F.lit(s.config_id).cast("long") for c in ids}) for s in group]
+    return ev._union(records)
 
 
 def _flag_best(records: DataFrame) -> DataFrame:
@@ -187,8 +196,9 @@ def _flag_best(records: DataFrame) -> DataFrame:
 
 
 def staged_search(inputs: PanelInputs, grid: DataFrame, recipe=None) -> DataFrame:
-    """Lags, then lookback, then threshold; each round fixes the last winner."""
-    recipe = recipe or LogisticL1(C=1.0)
+    """Lags, then lookback, then threshold; each round fixes the last winner.
+    The first round builds lag features alone."""
+    recipe = recipe or LogisticL1(C=1.0, balanced=True)
     settings = settings_from_grid(grid)
     stages = [r["stage"] for r in grid.orderBy("config_id").select("stage").collect()]
     winner: FeatureSetting | None = None
@@ -203,7 +213,7 @@ def staged_search(inputs: PanelInputs, grid: DataFrame, recipe=None) -> DataFram
                                   for s in round_settings]
         if not round_settings:
             continue
-        scored = _flag_best(_evaluate_all(inputs, round_settings, recipe).withColumn("stage", F.lit(stage)))
+        scored = _flag_best(_evaluate_all(inputs, round_settings, recipe, "lags" if stage == "lag_period" else None).withColumn("stage", F.lit(stage)))
         out.append(scored)
         best = scored.where("best").select("config_id").first()
         if best is not None:

@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +35,10 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 
 def _cut(df: DataFrame) -> DataFrame:
     """Cut the plan from the files it read, so the same files can be
-    overwritten: a reliable checkpoint in the shared folder when the session
-    names one, else the rows are rebuilt from a cached copy."""
-    if checkpoint_dir_of(df.sparkSession):
-        return df.checkpoint(eager=True)
-    out = df.cache()
-    out.count()
-    return out
+    overwritten: the rows are written to the checkpoint folder first, so a
+    lost executor never sends Spark back to files that have changed."""
+    _shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def merge_current_bars(spark: SparkSession, table_path: str, deliveries: DataFrame) -> None:
@@ -53,11 +51,12 @@ def merge_current_bars(spark: SparkSession, table_path: str, deliveries: DataFra
     existing = _read_or_none(spark, table_path)
     if existing is not None:
         months = latest.select("month").distinct()
-        touched = existing.join(F.broadcast(months), "month", "left_semi") \
-            if months.count() <= 100_000 else existing.join(months, "month", "left_semi")
+        touched = existing.join(months, "month", "left_semi")
         both = touched.select("month", *BAR_COLS).unionByName(latest.select("month", *BAR_COLS))
         latest = current_bars(both).withColumn("month", F.trunc("date", "month"))
-    merged = _cut(latest.select(*BAR_COLS, "month"))
+    merged = latest.select(*BAR_COLS, "month")
+    if existing is not None:
+        merged = _cut(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(table_path))
 
@@ -76,10 +75,16 @@ def append_run_records(spark: SparkSession, log_path: str, records: DataFrame) -
     _cut(new).write.mode("append").parquet(log_path)
 
 
-def scratch_table(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's own table under the shared checkpoint folder."""
-    import uuid
+def next_run_id(spark: SparkSession, log_path: str) -> int:
+    """One more than the highest run id in the log; 1 for a log without runs."""
+    from panelcast.sources.tables import RUN_LOG_SCHEMA
+
+    log = _read_or_none(spark, log_path, RUN_LOG_SCHEMA)
+    return 1 if log is None else (log.agg(F.max("run_id")).first()[0] or 0) + 1
 
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a single-machine session may lack one."""
     base = checkpoint_dir_of(spark)
     if not base:
         if not spark.sparkContext.master.startswith("local"):
@@ -90,4 +95,9 @@ def scratch_table(spark: SparkSession, name: str) -> str:
         # private folder on this machine, which is where all executors run.
         base = tempfile.mkdtemp(prefix="panelcast-")
         spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base, "panelcast-tables", f"{name}-{uuid.uuid4().hex}")
+    return base
+
+
+def scratch_table(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's own table under the shared checkpoint folder."""
+    return os.path.join(_shared_folder(spark), "panelcast-tables", f"{name}-{uuid.uuid4().hex}")

@@ -89,8 +89,10 @@ def late_row_counts(late: DataFrame) -> DataFrame:
         F.count("*").cast("long").alias("late_rows"), F.max("delay_hours").alias("max_delay_hours"))
 
 
-def job_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+def job_folders(spark: SparkSession, name: str, out_dir: str | None = None) -> tuple[str, str]:
+    """Where a job keeps its table and its progress. With ``out_dir`` a later
+    run goes on where the last one stopped; without, each run starts afresh."""
     from panelcast.sources.sinks import scratch_table
 
-    root = scratch_table(spark, name)
+    root = out_dir or scratch_table(spark, name)
     return os.path.join(root, "table"), os.path.join(root, "checkpoint")

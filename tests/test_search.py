@@ -7,10 +7,12 @@ from panelcast.plans import runs
 
 
 def test_staged_search_fixes_each_winner(spark, monkeypatch):
-    seen = []
+    seen, families = [], {}
 
     def fake(inputs, setting, recipe, run_id, family=None):
         seen.append(setting)
+        families[setting.config_id] = family
+        assert recipe.balanced
         # Made-up utility: best lag is [3], best lookback 14, best threshold 0.9.
         score = -abs(max(setting.lags) - 3) - abs(setting.lookback - 14) / 10 - abs(setting.corr_threshold - 0.9)
         return spark.createDataFrame([(int(setting.config_id), float(score))], "config_id long, utility double")
@@ -24,6 +26,7 @@ def test_staged_search_fixes_each_winner(spark, monkeypatch):
         "corr_threshold double, corr_level int")
     out = runs.staged_search(None, grid).where("best").orderBy("config_id").select("config_id", "stage")
     assert [tuple(r) for r in out.collect()] == [(2, "lag_period"), (4, "lookback_period"), (6, "corr_threshold")]
+    assert families == {1: "lags", 2: "lags", 3: None, 4: None, 5: None, 6: None}
     by_id = {s.config_id: s for s in seen}
     assert by_id[3].lags == [3] and by_id[4].lags == [3]
     assert by_id[5].lags == [3] and by_id[5].lookback == 14 and by_id[6].lookback == 14
@@ -41,3 +44,18 @@ def test_feature_search_flags_one_best(spark, monkeypatch):
         "corr_threshold double, corr_level int")
     out = runs.feature_search(None, grid)
     assert out.where(F.col("best")).select("config_id").first()[0] == 2
+
+
+def test_settings_alike_are_evaluated_once(spark, monkeypatch):
+    seen = []
+
+    def fake(inputs, setting, recipe, run_id, family=None):
+        seen.append(setting.config_id)
+        return spark.createDataFrame([(run_id, setting.config_id, 0.5)], "run_id long, config_id long, utility double")
+
+    monkeypatch.setattr(runs, "evaluate_setting", fake)
+    grid = spark.createDataFrame([(i, "lookback_period", [2], 7, True, 0.95, 2) for i in (1, 2)],
+                                 "config_id long, stage string, lag_period array<int>, lookback_period int, "
+                                 "sector boolean, corr_threshold double, corr_level int")
+    out = runs.feature_search(None, grid).orderBy("config_id").collect()
+    assert [(r.run_id, r.config_id, r.best) for r in out] == [(1, 1, True), (2, 2, False)] and len(seen) == 1
