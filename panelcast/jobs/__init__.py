@@ -24,7 +24,7 @@ from panelcast.plans import market as mkt
 from panelcast.plans import runs
 from panelcast.plans import reduction as red
 from panelcast.plans.models import LassoForest, LogisticL1, RbfSvm
-from panelcast.plans.panel import PanelInputs, clean_stock_panel as _clean_long, prepare_panel as _prepare
+from panelcast.plans.panel import PanelInputs, clean_stock_panel as _clean_long, write_prepared_panel
 from panelcast.session import materialize
 from panelcast.sources.sinks import BAR_COLS, append_run_records, merge_current_bars, next_run_id, scratch_table
 from panelcast.sources.tables import (
@@ -82,8 +82,13 @@ def next_day_target(spark: SparkSession, base_dir: str) -> DataFrame:
     return _panel(spark, base_dir).target.select("date", "target", "label")
 
 
-def prepare_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _prepare(_panel(spark, base_dir))
+def prepare_panel(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean panel and the list of dropped series to ``out_dir`` (a new
+    folder if None) and read the panel."""
+    out_dir = out_dir or scratch_table(spark, "prepared")
+    write_prepared_panel(_panel(spark, base_dir), out_dir)
+    columns = "date date, asset_type string, ticker string, metric string, value double"
+    return spark.read.schema(columns).parquet(f"{out_dir}/panel").select("date", "asset_type", "ticker", "metric", "value")
 
 
 # ---------------------------------------------------------------- features

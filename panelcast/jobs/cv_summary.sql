@@ -1,8 +1,8 @@
 WITH p AS (SELECT DISTINCT run_id, stage, fold, role, t, date, label, prediction FROM predictions)
 , f AS (
     SELECT run_id, fold,
-           avg((label = prediction)::DOUBLE) FILTER (WHERE role = 'train') AS acc_tr,
-           avg((label = prediction)::DOUBLE) FILTER (WHERE role = 'validation') AS acc_va,
+           coalesce(avg((label = prediction)::DOUBLE) FILTER (WHERE role = 'train'), 0) AS acc_tr,
+           coalesce(avg((label = prediction)::DOUBLE) FILTER (WHERE role = 'validation'), 0) AS acc_va,
            coalesce(count(*) FILTER (WHERE role = 'validation' AND label = 1 AND prediction = 1)::DOUBLE
                     / nullif(count(*) FILTER (WHERE role = 'validation' AND prediction = 1), 0), 0) AS prec,
            coalesce(count(*) FILTER (WHERE role = 'validation' AND label = 1 AND prediction = 1)::DOUBLE

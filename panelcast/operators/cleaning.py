@@ -135,10 +135,3 @@ def wide_to_long(wide: DataFrame, id_cols: list[str], value_cols: dict[str, str]
     return (wide.select(*id_cols, F.explode(F.array(*pairs)).alias("kv"))
             .select(*id_cols, "kv.metric", "kv.value")
             .where(F.col("value").isNotNull()))
-
-
-def clean_stock_long(bars: DataFrame, calendar: DataFrame, n_dates: int) -> DataFrame:
-    """The cleaned stock panel as ``(date, ticker, metric, value)`` rows for the
-    kept series."""
-    wide = clean_stock_wide(bars, calendar, n_dates)
-    return wide_to_long(wide, ["date", "ticker"], METRIC_OF).select("date", "ticker", "metric", "value")

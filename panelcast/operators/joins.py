@@ -20,10 +20,3 @@ def bounded_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a large frame to a lookup frame, broadcasting the lookup only when
-    its size is checked to be under ``max_rows``."""
-    return big.join(bounded_side(small, max_rows), on, how)

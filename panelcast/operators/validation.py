@@ -165,8 +165,8 @@ def cv_summary(pred: DataFrame) -> DataFrame:
         F.count_if(va & (lab == 1) & (pr == 1)).alias("tp"))
     folds = folds.select(
         "run_id", "fold",
-        F.when(F.col("n_tr") > 0, F.col("hit_tr") / F.col("n_tr")).alias("acc_tr"),
-        F.when(F.col("n_va") > 0, F.col("hit_va") / F.col("n_va")).alias("acc_va"),
+        _ratio0(F.col("hit_tr"), F.col("n_tr")).alias("acc_tr"),
+        _ratio0(F.col("hit_va"), F.col("n_va")).alias("acc_va"),
         _ratio0(F.col("tp"), F.col("p1")).alias("prec"),
         _ratio0(F.col("tp"), F.col("l1")).alias("rec"))
     g = folds.groupBy("run_id").agg(

@@ -21,11 +21,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelcast.operators import validation as val
 from panelcast.plans.models import LassoForest
 from panelcast.session import materialize
+from panelcast.sources.tables import RUN_LOG_SCHEMA
 
 PRED_COLS = ["run_id", "stage", "fold", "role", "date", "t", "label", "prediction"]
 # Fewest and most fits in flight at once. A fit on the design matrix keeps
@@ -158,24 +158,6 @@ def expand_grid(**values) -> list[dict]:
     return [dict(zip(keys, combo)) for combo in itertools.product(*[values[k] for k in keys])]
 
 
-RUN_LOG_FIELDS = [
-    ("run_id", T.LongType()), ("config_id", T.LongType()), ("model_name", T.StringType()),
-    ("label", T.StringType()), ("time_ran", T.TimestampNTZType()),
-    ("train_avg_accuracy", T.DoubleType()), ("train_std_accuracy", T.DoubleType()),
-    ("validation_avg_accuracy", T.DoubleType()), ("validation_std_accuracy", T.DoubleType()),
-    ("validation_avg_precision", T.DoubleType()), ("validation_avg_recall", T.DoubleType()),
-    ("test_true_down", T.LongType()), ("test_true_up", T.LongType()),
-    ("test_negative_down", T.LongType()), ("test_negative_up", T.LongType()),
-    ("train_rows", T.LongType()), ("train_cols", T.LongType()), ("test_rows", T.LongType()),
-    ("test_cols", T.LongType()), ("w", T.DoubleType()), ("parameters", T.StringType()),
-    ("mwfv_train_avg_accuracy", T.DoubleType()), ("mwfv_train_std_accuracy", T.DoubleType()),
-    ("mwfv_test_avg_accuracy", T.DoubleType()), ("mwfv_test_std_accuracy", T.DoubleType()),
-    ("lag_period", T.StringType()), ("lookback_period", T.LongType()), ("sector", T.BooleanType()),
-    ("corr_threshold", T.DoubleType()), ("corr_level", T.LongType()),
-]
-RUN_LOG_COLS = [f for f, _ in RUN_LOG_FIELDS]
-
-
 def run_record(preds: DataFrame, recipe, setting, run_id: int, n_cols: int, w: float = 4.0) -> DataFrame:
     """One run-log row from the predictions of a run, with its utility score."""
     spark = preds.sparkSession
@@ -210,6 +192,6 @@ def run_record(preds: DataFrame, recipe, setting, run_id: int, n_cols: int, w: f
         "mwfv_test_avg_accuracy", "mwfv_test_std_accuracy",
         "lag_period", "lookback_period", "sector", "corr_threshold", "corr_level")
     scored = val.run_scores(rec)
-    return scored.select(*RUN_LOG_COLS, F.col("_accuracy").alias("accuracy"),
+    return scored.select(*RUN_LOG_SCHEMA.fieldNames(), F.col("_accuracy").alias("accuracy"),
                          F.col("_up_recall").alias("up_recall"), F.col("_down_recall").alias("down_recall"),
                          F.col("_utility").alias("utility"))

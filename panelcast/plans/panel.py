@@ -153,8 +153,9 @@ def prepare_panel(inputs: PanelInputs) -> DataFrame:
             .unionByName(idx.select(*cols)).unionByName(cal).unionByName(tgt))
 
 
-def write_prepared_panel(inputs: PanelInputs, out_dir: str, mode: str = "overwrite") -> None:
-    """Write the clean panel (partitioned by asset type) and the dropped-series list."""
+def write_prepared_panel(inputs: PanelInputs, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write the clean panel (partitioned by asset type) and the dropped-series
+    list to ``panel`` and ``dropped_series`` in ``out_dir``."""
     prepare_panel(inputs).write.mode(mode).partitionBy("asset_type").parquet(f"{out_dir}/panel")
     dropped_series(inputs.bars, inputs.calendar, inputs.n_dates).write.mode(mode) \
         .parquet(f"{out_dir}/dropped_series")
