@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from panelcast.llm.text import mix
 from panelcast.llm.tokens import encoder
 
-#: Sequences of one task of the input are numbered below this.
-TASK_SEQUENCES = 1 << 32
 SHARD_BYTES = 256 << 20
 #: After the ids, a record has three 64-bit numbers: slot, id of the document in
 #: which it starts, and the ids of that document before it.
@@ -37,30 +35,50 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def _sequences_before(rows: DataFrame, tokenizer_file: str, length: int) -> np.ndarray:
+    """The number of sequences before those of each task, and of all of them."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer_file).encode_to_numpy
+        ids = sum(len(encode(text.as_py() or "", allowed_special="all")) + 1 for batch in batches for text in batch.column(1))
+        yield pa.record_batch([pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([-(-ids // length)], pa.int64())], ["task", "n"])
+
+    counts = dict(rows.mapInArrow(count, "task int, n long").collect())
+    return np.cumsum([0] + [counts.get(task, 0) for task in range(max(counts, default=-1) + 1)])
+
+
 def write_in_training_order(docs: DataFrame, path: str, tokenizer_file: str, length: int = 2048, key: int = 11,
                             shards: int | None = None, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Write the token ids of whole texts, each followed by a 0, as sequences of
     ``length`` in shuffled order.
 
     Texts are strung together in each task of the input; the last sequence of a
-    task is filled with 0. The permuted number of a sequence is its slot. A shard
-    ``shard=<n>`` holds a range of slots in order, as records of ``length``
-    unsigned 16-bit ids and a TRAILER. Records have one length, so a reader can
-    resume at any of them. The order depends on ``key`` and on how the input
-    splits into tasks. A null id is written as -1.
+    task is filled with 0. A first pass counts the sequences, so that a keyed
+    permutation of their numbers gives each a slot from 0 on without gaps. Each
+    shard ``shard=<n>`` but the last holds equally many slots in order, as records
+    of ``length`` unsigned 16-bit ids and a TRAILER: a slot's shard and place
+    follow from its number, and a reader can resume at any of them.
+
+    The order depends on ``key`` and on how the input splits into tasks. Both
+    passes must see the same rows in each task, as they do when ``docs`` is read
+    from files; otherwise the job fails. A null id is written as -1, and an empty
+    table has no shards.
     """
-    tasks = docs.rdd.getNumPartitions()
-    size = max(tasks, 1) * TASK_SEQUENCES
+    rows = docs.select(F.col(id_column).cast("long"), F.col(text_column))
+    before = _sequences_before(rows, tokenizer_file, length)
+    size = int(before[-1])
     if shards is None:
-        text_bytes = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-        shards = max(8, -(-text_bytes // SHARD_BYTES))
+        shards = max(8, -(-size * (2 * length + TRAILER.itemsize) // SHARD_BYTES))
+    shard_slots = max(1, -(-size // shards))
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, number = encoder(tokenizer_file).encode_to_numpy, TaskContext.get().partitionId() * TASK_SEQUENCES
+        encode, task = encoder(tokenizer_file).encode_to_numpy, TaskContext.get().partitionId()
+        number, end = before[[task, task + 1]].tolist() if task + 1 < len(before) else (size, size)
         ids, starts = np.zeros(0, "<u2"), []  # starts: (place in ids, document, its ids before that)
 
         def records(ids, starts, number):
             n = len(ids) // length
+            if number + n > end:
+                raise ValueError("a task has other rows than when they were counted: write the table to files first")
             slots = permute(np.arange(number, number + n), size, key)
             places = np.array([s[0] for s in starts])
             first = np.searchsorted(places, np.arange(n) * length, "right") - 1
@@ -69,7 +87,7 @@ def write_in_training_order(docs: DataFrame, path: str, tokenizer_file: str, len
             trailer["id"] = [starts[f][1] for f in first]
             trailer["start"] = [k * length - starts[f][0] + starts[f][2] for k, f in enumerate(first)]
             rows = [ids[k * length : (k + 1) * length].tobytes() + trailer[k].tobytes()[:-1] for k in range(n)]
-            return pa.record_batch([pa.array((slots.astype(object) * shards // size).astype(np.int32)), pa.array(slots), pa.array(rows, pa.binary())],
+            return pa.record_batch([pa.array((slots // shard_slots).astype(np.int32)), pa.array(slots), pa.array(rows, pa.binary())],
                                    ["shard", "slot", "record"])
 
         for batch in batches:
@@ -86,12 +104,16 @@ def write_in_training_order(docs: DataFrame, path: str, tokenizer_file: str, len
                     kept = [(p - n * length, i, b) for p, i, b in starts]
                     current = max((k for k, s in enumerate(kept) if s[0] <= 0), default=0)
                     starts = kept[current:]
+        number += -(-len(ids) // length)
+        if number != end:
+            raise ValueError("a task has other rows than when they were counted: write the table to files first")
         if len(ids):
-            yield records(np.concatenate([ids, np.zeros(-len(ids) % length, "<u2")]), starts, number)
+            rest = np.concatenate([ids, np.zeros(-len(ids) % length, "<u2")])
+            yield records(rest, starts, number - len(rest) // length)
 
     # A record's last byte, the highest of a small number, is 0: the writer adds
     # it as the end of a line.
-    (docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(sequences, "shard int, slot long, record binary")
+    (rows.mapInArrow(sequences, "shard int, slot long, record binary")
      .repartition(shards, "shard").sortWithinPartitions("shard", "slot").select("shard", F.col("record").cast("string"))
      .write.partitionBy("shard").option("lineSep", "\0").text(path))
 

@@ -18,7 +18,7 @@ def test_shards_hold_every_id_in_slot_order(odd_documents, tmp_path, spark):
     ordering.write_in_training_order(docs, f"{tmp_path}/out", tokenizer_file(), length=32, shards=4)
     rows = ordering.read_in_training_order(spark, f"{tmp_path}/out", 32).collect()
     slots = [r.slot for r in rows]
-    assert len(set(slots)) == len(slots)
+    assert sorted(slots) == list(range(len(slots)))
     encode = encoder(tokenizer_file()).encode_to_numpy
     tasks = docs.rdd.glom().collect()
     streams = [np.concatenate([np.append(encode(r.text or "", allowed_special="all"), 0) for r in t]) for t in tasks]
@@ -30,10 +30,10 @@ def test_shards_hold_every_id_in_slot_order(odd_documents, tmp_path, spark):
             ids = np.append(encode(once[r.doc_id] or "", allowed_special="all"), 0)[r.start : r.start + 32].astype("<u2")
             assert bytes(r.ids).startswith(ids.tobytes())
     for folder in sorted((tmp_path / "out").glob("shard=*")):
-        for file in folder.glob("part-*"):
-            records = np.frombuffer(file.read_bytes(), np.uint8).reshape(-1, 64 + 24)
-            order = np.frombuffer(records[:, 64:72].tobytes(), "<i8")
-            assert (np.diff(order) > 0).all()
+        (file,) = folder.glob("part-*")
+        records = np.frombuffer(file.read_bytes(), np.uint8).reshape(-1, 64 + 24)
+        first = int(folder.name.removeprefix("shard=")) * -(-len(slots) // 4)
+        assert np.frombuffer(records[:, 64:72].tobytes(), "<i8").tolist() == list(range(first, min(first + -(-len(slots) // 4), len(slots))))
 
 
 def test_empty_table(odd_documents, tmp_path):
