@@ -3,9 +3,9 @@
 Every split is a range of design-matrix positions ``t``: the hold-out split
 (last fifth), expanding cross-validation folds inside the training part, and
 walk-forward backtest windows. Each split refits the whole recipe on its own
-training rows. Fits are independent Spark jobs and are submitted concurrently
-from a small thread pool, so the cluster stays busy while each small model
-iterates.
+training rows. All fits of a small matrix run in one Spark job, a task each.
+Fits of a large one, or of a recipe that needs MLlib, are Spark jobs of their own,
+submitted concurrently from a small thread pool.
 
 All predictions land in one table with the schema of the ``predictions``
 table (``run_id, stage, fold, role, date, t, label, prediction``); the
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators import validation as val
+from panelcast.plans.many_fits import fit_splits, fits_in_tasks
 from panelcast.plans.models import LassoForest
 from panelcast.session import materialize
 from panelcast.sources.tables import RUN_LOG_SCHEMA
@@ -82,12 +83,16 @@ def split_plan(n: int, test_size: float, cv_folds: int, window: int, horizon: in
 
 
 def evaluate(matrix: DataFrame, recipe, run_id: int, n: int, test_size: float = 0.2,
-             cv_folds: int = 5, window: int = 200, horizon: int = 40) -> tuple[DataFrame, object]:
+             cv_folds: int = 5, window: int = 200, horizon: int = 40) -> DataFrame:
     """Refit ``recipe`` for the hold-out split, each fold and each window.
+    Returns the materialised predictions."""
+    return predictions(matrix, recipe, run_id, n, split_plan(n, test_size, cv_folds, window, horizon))
 
-    Returns the materialised predictions and the hold-out model.
-    """
-    plan = split_plan(n, test_size, cv_folds, window, horizon)
+
+def predictions(matrix: DataFrame, recipe, run_id: int, n: int, plan: list[tuple]) -> DataFrame:
+    """Predictions of ``recipe``, refitted for each step of a :func:`split_plan`."""
+    if hasattr(recipe, "classify") and fits_in_tasks(matrix, n):
+        return materialize(fit_splits(matrix, [(recipe, run_id, *step) for step in plan]))
 
     def job(step):
         stage, fold, lo, hi, roles = step
@@ -95,11 +100,9 @@ def evaluate(matrix: DataFrame, recipe, run_id: int, n: int, test_size: float =
         parts = [_predict(fitted, rows_between(matrix, a, b), run_id, stage, fold, role)
                  for role, a, b in roles]
         # Materialise here so the model is applied inside this thread's jobs.
-        return materialize(_union(parts)), fitted
+        return materialize(_union(parts))
 
-    results = run_parallel([lambda s=s: job(s) for s in plan])
-    preds = materialize(_union([r[0] for r in results]))
-    return preds, results[0][1]
+    return materialize(_union(run_parallel([lambda s=s: job(s) for s in plan])))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -109,16 +112,10 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def cv_scores(matrix: DataFrame, make, grid: list[dict], n_train: int, folds: int = 5,
-              scoring: str = "accuracy") -> DataFrame:
-    """Mean and population std of the validation score over expanding folds
-    for every parameter combination: ``combo, params, mean_score, std_score``."""
-    bounds = val.fold_bounds(n_train, folds)
-    recipes = [make(**g) for g in grid]
-    steps = [(ci, j, b) for ci in range(len(grid)) for j, b in enumerate(bounds)]
-
+def _fit_each(matrix: DataFrame, recipes: list, steps: list[tuple]) -> DataFrame:
+    """Validation predictions of ``(recipe's number, fold, bounds)``, each fitted by its own jobs."""
     # Forests of different depths share the feature selection of a fold.
-    first = {(r.C_select, tr): r for r in recipes if isinstance(r, LassoForest) for tr, _, _ in bounds}
+    first = {(r.C_select, tr): r for r in recipes if isinstance(r, LassoForest) for _, _, (tr, _, _) in steps}
     selections = dict(zip(first, run_parallel([lambda r=r, tr=tr: r.select(rows_between(matrix, 0, tr))
                                                for (_, tr), r in first.items()])))
 
@@ -129,7 +126,21 @@ def cv_scores(matrix: DataFrame, make, grid: list[dict], n_train: int, folds: in
         p = _predict(fitted, rows_between(matrix, vf, vl + 1), ci, "cv", j, "validation")
         return materialize(p)
 
-    preds = _union(run_parallel([lambda s=s: job(s) for s in steps]))
+    return _union(run_parallel([lambda s=s: job(s) for s in steps]))
+
+
+def cv_scores(matrix: DataFrame, make, grid: list[dict], n_train: int, folds: int = 5,
+              scoring: str = "accuracy") -> DataFrame:
+    """Mean and population std of the validation score over expanding folds
+    for every parameter combination: ``combo, params, mean_score, std_score``."""
+    bounds = val.fold_bounds(n_train, folds)
+    recipes = [make(**g) for g in grid]
+    steps = [(ci, j, b) for ci in range(len(grid)) for j, b in enumerate(bounds)]
+
+    if all(hasattr(r, "classify") for r in recipes) and fits_in_tasks(matrix, n_train):
+        preds = materialize(fit_splits(matrix, [(recipes[ci], ci, "cv", j, 0, tr, [("validation", vf, vl + 1)]) for ci, j, (tr, vf, vl) in steps]))
+    else:
+        preds = _fit_each(matrix, recipes, steps)
     if scoring == "balanced_accuracy":
         per_fold = val.balanced_accuracy(preds).withColumnRenamed("value", "score")
     else:

@@ -1,0 +1,158 @@
+"""Many small fits in one Spark job: each task gets the rows of one split of a
+design matrix, fits a recipe to its training rows and labels the others.
+
+A matrix has one row per session, so a split fits into a task's memory unless it
+has very many columns; :func:`fits_in_tasks` tells. One job then replaces the
+thousands that iterative fits of tiny tables would start.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: Bytes of a matrix up to which a task fits a model to all of it; the task
+#: holds about four copies.
+MATRIX_BYTES = 128 << 20
+#: Split candidates per feature and tree node.
+BINS = 32
+
+PREDICTIONS = "run_id long, stage string, fold int, role string, date date, t long, label int, prediction int"
+
+
+def fits_in_tasks(matrix: DataFrame, rows: int) -> bool:
+    first = matrix.select("features").first()
+    return first is not None and rows * len(first[0]) * 8 <= MATRIX_BYTES
+
+
+def scaled(train: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both in population z-scores of ``train``; a constant column becomes 0."""
+    mean, std = train.mean(axis=0), train.std(axis=0)
+    factor = np.divide(1.0, std, out=np.zeros_like(std), where=std > 1e-12 * np.abs(mean))
+    return (train - mean) * factor, (rows - mean) * factor
+
+
+def balancing_weights(y: np.ndarray) -> np.ndarray:
+    """Weights of rows with which the classes present count alike."""
+    _, which, counts = np.unique(y, return_inverse=True, return_counts=True)
+    return (len(y) / (len(counts) * counts))[which]
+
+
+def lasso_logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray, C: float, most: int = 3000, tolerance: float = 1e-5) -> np.ndarray:
+    """Coefficients, and the intercept last, that minimise ``C`` times the weighted
+    log loss plus the coefficients' absolute sum, by accelerated proximal steps."""
+    x = np.column_stack([x, np.ones(len(x))])
+    wide = x.shape[0] < x.shape[1]
+    weighted = x * np.sqrt(weights)[:, None]
+    gram = weighted @ weighted.T if wide else weighted.T @ weighted
+    step = 4.0 / np.linalg.eigvalsh(gram)[-1]
+    shrink = np.append(np.full(x.shape[1] - 1, step / C), 0.0)
+    now, ahead, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1]), 1.0
+    for _ in range(most):
+        chance = 0.5 + 0.5 * np.tanh(0.5 * (x @ ahead))
+        moved = ahead - step * (x.T @ (weights * (chance - y)))
+        new = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0.0)
+        change = new - now
+        if np.abs(change).max() <= tolerance * max(1.0, np.abs(new).max()) and np.abs(new - ahead).max() <= tolerance:
+            return new
+        if (ahead - new) @ change > 0:  # overshot: start to speed up anew
+            speed = 1.0
+        faster = (1 + math.sqrt(1 + 4 * speed * speed)) / 2
+        now, ahead, speed = new, new + (speed - 1) / faster * change, faster
+    return now
+
+
+class Forest:
+    """Gini trees on bootstrap samples, with a random choice of features at each
+    node. All trees grow together, level by level."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, weights: np.ndarray, depth: int, trees: int, seed: int) -> None:
+        turn = np.random.default_rng(seed)
+        self.edges = np.quantile(x, np.arange(1, BINS) / BINS, axis=0)
+        self.trees, self.levels = trees, []
+        codes, choices = self._codes(x), math.ceil(math.sqrt(x.shape[1]))
+        draws = turn.multinomial(len(x), np.full(len(x), 1 / len(x)), size=trees)
+        node, row = np.nonzero(draws)
+        weight = draws[node, row] * weights[row]
+        nodes = trees
+        for level in range(depth + 1):
+            up = weight * y[row]
+            total, ups = np.bincount(node, weight, nodes), np.bincount(node, up, nodes)
+            feature, cut, child = np.full(nodes, -1), np.zeros(nodes, int), np.zeros(nodes, int)
+            self.levels.append((feature, cut, child, ups / total))
+            if level == depth:
+                break
+            best = np.full(nodes, 1e-9)
+            for choice in turn.random((nodes, x.shape[1])).argsort(axis=1)[:, :choices].T:
+                cell = node * BINS + codes[row, choice[node]]
+                low, low_ups = (np.bincount(cell, v, nodes * BINS).reshape(nodes, BINS).cumsum(axis=1)[:, :-1] for v in (weight, up))
+                high = total[:, None] - low
+                both = (low > 1e-9) & (high > 1e-9)
+                gain = np.where(both, low_ups**2 / np.where(both, low, 1) + (ups[:, None] - low_ups) ** 2 / np.where(both, high, 1) - (ups**2 / total)[:, None], 0)
+                at = gain.argmax(axis=1)
+                gain = gain[np.arange(nodes), at]
+                better = gain > best
+                best[better], feature[better], cut[better] = gain[better], choice[better], at[better]
+            split = feature >= 0
+            child[split] = 2 * np.arange(split.sum())
+            inner = split[node]
+            node, row, weight = node[inner], row[inner], weight[inner]
+            node = child[node] + (codes[row, feature[node]] > cut[node])
+            nodes = 2 * int(split.sum())
+            if not nodes:
+                break
+
+    def _codes(self, x: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.searchsorted(edges, column, "left") for edges, column in zip(self.edges.T, x.T)])
+
+    def chance(self, x: np.ndarray) -> np.ndarray:
+        """The trees' mean share of the upper class for each row."""
+        codes, votes = self._codes(x), np.zeros(len(x))
+        node, row = (i.ravel() for i in np.indices((self.trees, len(x))))
+        for feature, cut, child, share in self.levels:
+            leaf = feature[node] < 0
+            votes += np.bincount(row[leaf], share[node[leaf]], len(x))
+            node, row = node[~leaf], row[~leaf]
+            node = child[node] + (codes[row, feature[node]] > cut[node])
+        return votes / self.trees
+
+
+def fit_splits(matrix: DataFrame, fits: list[tuple]) -> DataFrame:
+    """Predictions of many fits, each ``(recipe, run_id, stage, fold, first, end,
+    [(role, first, end), ...])`` with the training rows before the rows to label.
+
+    A row goes to the tasks of the splits that hold it.
+    """
+    spans = [(min(f[4], *(a for _, a, _ in f[6])), max(f[5], *(b for _, _, b in f[6]))) for f in fits]
+    t = F.col("t")
+    holds = F.array_compact(F.array(*[F.when((t >= a) & (t < b), F.lit(k)) for k, (a, b) in enumerate(spans)]))
+    rows = matrix.select(F.explode(holds).alias("fit"), "date", "t", F.col("label").cast("int").alias("label"), vector_to_array("features").alias("features"))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if not sum(p.num_rows for p in parts):
+            return
+        table = pa.Table.from_batches(parts).sort_by("t").combine_chunks()
+        recipe, run_id, stage, fold, first, end, roles = fits[table["fit"][0].as_py()]
+        t, y = table["t"].to_numpy(), table["label"].to_numpy()
+        x = table["features"].combine_chunks().flatten().to_numpy().reshape(len(t), -1)
+        train = (t >= first) & (t < end)
+        found = recipe.classify(x[train], y[train], x)
+        for role, a, b in roles:
+            in_role = (t >= a) & (t < b)
+            n = int(in_role.sum())
+            yield pa.record_batch([pa.array([run_id] * n, pa.int64()), pa.array([stage] * n, pa.string()), pa.array([fold] * n, pa.int32()), pa.array([role] * n, pa.string()),
+                                   table["date"].combine_chunks().filter(pa.array(in_role)), pa.array(t[in_role]), pa.array(y[in_role], pa.int32()), pa.array(found[in_role], pa.int32())],
+                                  ["run_id", "stage", "fold", "role", "date", "t", "label", "prediction"])
+
+    return rows.repartitionById(len(fits), "fit").mapInArrow(task, PREDICTIONS)

@@ -75,7 +75,7 @@ def grid_search(design: Design, make, grid: list[dict], scoring: str = "accuracy
 
 
 def _run(inputs, design: Design, recipe, run_id: int, cv_folds: int) -> DataFrame:
-    preds, _ = ev.evaluate(design.matrix, recipe, run_id, design.n, TEST_SIZE, cv_folds, WINDOW, HORIZON)
+    preds = ev.evaluate(design.matrix, recipe, run_id, design.n, TEST_SIZE, cv_folds, WINDOW, HORIZON)
     return ev.run_record(preds, recipe, design.setting, run_id, design.n_cols, UTILITY_W)
 
 
@@ -103,14 +103,8 @@ def run_svm(inputs: PanelInputs, run_id: int = 1) -> DataFrame:
 
 def rolling_backtest(design: Design, recipe, run_id: int = 1) -> DataFrame:
     """Per walk-forward window: refit on the window, accuracy on its horizon."""
-    starts = val.window_starts(design.n, WINDOW, HORIZON)
-
-    def job(i):
-        fitted = recipe.fit(ev.rows_between(design.matrix, i - WINDOW, i))
-        p = ev._predict(fitted, ev.rows_between(design.matrix, i, i + HORIZON), run_id, "backtest", i, "test")
-        return materialize(p)
-
-    preds = ev._union(ev.run_parallel([lambda i=i: job(i) for i in starts]))
+    plan = [step for step in ev.split_plan(design.n, TEST_SIZE, 5, WINDOW, HORIZON) if step[0] == "backtest"]
+    preds = ev.predictions(design.matrix, recipe, run_id, design.n, plan)
     acc = val.direction_accuracy(preds)
     up = preds.groupBy("fold").agg(F.avg(F.col("label").cast("double")).alias("up_rate"))
     seg = F.when(F.col("fold") <= design.n_train, F.lit("train")).otherwise(F.lit("test"))
@@ -160,7 +154,7 @@ def lasso_select(design: Design, C: float = 0.01) -> DataFrame:
 def evaluate_setting(inputs: PanelInputs, setting: FeatureSetting, recipe, run_id: int,
                      family: str | None = None) -> DataFrame:
     design = Design(inputs, setting, family)
-    preds, _ = ev.evaluate(design.matrix, recipe, run_id, design.n, TEST_SIZE, 5, WINDOW, HORIZON)
+    preds = ev.evaluate(design.matrix, recipe, run_id, design.n, TEST_SIZE, 5, WINDOW, HORIZON)
     return ev.run_record(preds, recipe, setting, run_id, design.n_cols, UTILITY_W)
 
 

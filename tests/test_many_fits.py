@@ -1,0 +1,55 @@
+"""Fits within tasks against MLlib's, and against planted signals."""
+
+import numpy as np
+import pytest
+from pyspark.ml.linalg import Vectors
+
+from panelcast.plans import evaluation as ev
+from panelcast.plans.many_fits import Forest, balancing_weights
+from panelcast.plans.models import LassoForest, LogisticL1
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    """A made-up matrix: the third column decides, with some noise; one is constant."""
+    turn = np.random.default_rng(5)
+    x = turn.normal(size=(320, 12)) * np.arange(1, 13)
+    x[:, 7] = 4.0
+    y = (x[:, 2] + turn.normal(size=320) > 1.5).astype(float)
+    rows = [(None, i, Vectors.dense(v), float(c)) for i, (v, c) in enumerate(zip(x, y))]
+    from pyspark.ml.linalg import VectorUDT
+    from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
+
+    schema = StructType([StructField("date", DateType()), StructField("t", LongType()), StructField("features", VectorUDT()), StructField("label", DoubleType())])
+    return spark.createDataFrame(rows, schema).cache()
+
+
+@pytest.mark.parametrize("recipe", [LogisticL1(C=0.1, balanced=True), LogisticL1(C=1.0)])
+def test_logistic_labels_equal_those_of_mllib(planted, monkeypatch, recipe):
+    own = {tuple(r)[:7]: r.prediction for r in ev.evaluate(planted, recipe, 1, 320).collect()}
+    monkeypatch.setattr(ev, "fits_in_tasks", lambda matrix, rows: False)
+    other = {tuple(r)[:7]: r.prediction for r in ev.evaluate(planted, recipe, 1, 320).collect()}
+    assert own.keys() == other.keys() and len(own) > 320
+    assert np.mean([own[k] == other[k] for k in own]) > 0.99
+
+
+def test_forest_finds_the_deciding_column(planted):
+    rows = ev.evaluate(planted, LassoForest(C_select=0.1, max_depth=3, n_trees=100), 1, 320).where("role = 'test' and stage = 'holdout'").collect()
+    assert len(rows) == 64 and np.mean([r.label == r.prediction for r in rows]) > 0.75
+
+
+def test_a_deep_forest_learns_an_interaction_by_heart():
+    turn = np.random.default_rng(1)
+    x = turn.normal(size=(400, 4))
+    y = (x[:, 0] * x[:, 1] > 0).astype(int)
+    forest = Forest(x, y, balancing_weights(y), 10, 200, 3)
+    assert np.mean((forest.chance(x) > 0.5) == y) > 0.97
+    new = turn.normal(size=(400, 4))
+    assert np.mean((forest.chance(new) > 0.5) == (new[:, 0] * new[:, 1] > 0)) > 0.85
+
+
+def test_one_class_and_one_row():
+    x = np.zeros((1, 3))
+    for recipe in (LogisticL1(), LassoForest(n_trees=5)):
+        assert recipe.classify(x, np.array([1]), np.ones((4, 3))).tolist() == [1] * 4
+        assert recipe.classify(x, np.array([0]), np.ones((4, 3))).tolist() == [0] * 4

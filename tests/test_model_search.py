@@ -20,6 +20,7 @@ def planted(spark, n=90):
 
 def test_forests_of_all_depths_share_a_selection(spark, monkeypatch):
     calls = []
+    monkeypatch.setattr(ev, "fits_in_tasks", lambda matrix, rows: False)
     select = LassoForest.select
     monkeypatch.setattr(LassoForest, "select", lambda self, train: calls.append(self.C_select) or select(self, train))
     grid = ev.expand_grid(C_select=[0.1, 1], max_depth=[1, 3])
