@@ -114,7 +114,7 @@ def write_in_training_order(docs: DataFrame, path: str, tokenizer_file: str, len
     # A record's last byte, the highest of a small number, is 0: the writer adds
     # it as the end of a line.
     (rows.mapInArrow(sequences, "shard int, slot long, record binary")
-     .repartition(shards, "shard").sortWithinPartitions("shard", "slot").select("shard", F.col("record").cast("string"))
+     .repartitionById(shards, "shard").sortWithinPartitions("shard", "slot").select("shard", F.col("record").cast("string"))
      .write.partitionBy("shard").option("lineSep", "\0").text(path))
 
 
