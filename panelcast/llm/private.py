@@ -120,7 +120,7 @@ def replace_private(docs: DataFrame, key: str, id_column: str = "doc_id", text_c
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     has = F.coalesce(F.col("text").rlike(_ANY), F.lit(False))
-    private = rows.where(has).withColumn("digest", F.sha2(F.col("text").cast("binary"), 256))
+    private = stored(rows.where(has).withColumn("digest", F.sha2(F.col("text").cast("binary"), 256)), "private")
     found = stored(private.select("digest", F.regexp_extract_all("text", F.lit(_ANY), 0).alias("values"))
                    .groupBy("digest").agg(F.first("values").alias("values")).select("digest", F.posexplode("values").alias("at", "value")), "entities")
     known = surrogates(found.select("value").distinct(), key)
