@@ -2,7 +2,8 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
 
 from panelcast.plans import evaluation as ev
 from panelcast.plans.many_fits import Forest, balancing_weights
@@ -17,9 +18,6 @@ def planted(spark):
     x[:, 7] = 4.0
     y = (x[:, 2] + turn.normal(size=320) > 1.5).astype(float)
     rows = [(None, i, Vectors.dense(v), float(c)) for i, (v, c) in enumerate(zip(x, y))]
-    from pyspark.ml.linalg import VectorUDT
-    from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
-
     schema = StructType([StructField("date", DateType()), StructField("t", LongType()), StructField("features", VectorUDT()), StructField("label", DoubleType())])
     return spark.createDataFrame(rows, schema).cache()
 
