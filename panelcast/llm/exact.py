@@ -127,7 +127,7 @@ def _normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, b
 def distinct_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    trie_bytes: int = TRIE_BYTES) -> DataFrame:
     """One row per distinct text: ``digest`` (SHA-256 of the text without white
-    space), ``keep_id`` and ``group_size``.
+    space), ``keep_id``, ``chars`` of the row that stays and ``group_size``.
 
     Of equal texts the row with the most characters stays, then the one with
     the smallest id. A null text is empty; a null id comes last. Tries in the
@@ -146,7 +146,7 @@ def distinct_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str
               .repartition("length", "digest").mapInArrow(owner, _COPIES))
     best = F.min(F.struct((-F.col("chars")).alias("chars"), F.col("id").isNull().alias("unknown"), "id"))
     return (copies.groupBy("digest").agg(best.alias("best"), F.sum("copies").alias("group_size"))
-            .select("digest", F.col("best.id").alias("keep_id"), "group_size"))
+            .select("digest", F.col("best.id").alias("keep_id"), (-F.col("best.chars")).alias("chars"), "group_size"))
 
 
 def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -171,8 +171,15 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay: one for each distinct text, with all columns.
 
-    Rows without an id are kept only if no copy has one.
+    Rows without an id are kept only if no copy has one. Different texts stay
+    also if they share an id or have none.
     """
-    keep = distinct_texts(docs, id_column, text_column).select(F.col("keep_id").alias("_keep_id"))
-    return (docs.join(keep, F.col(id_column).eqNullSafe(F.col("_keep_id")), "left_semi")
-            .dropDuplicates([id_column]))
+    def digests(column: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256((text.as_py() or "").encode().translate(None, GAPS)).digest() for text in column], pa.binary())
+
+    keep = distinct_texts(docs, id_column, text_column).select(F.col("digest").alias("_keep_digest"), F.col("keep_id").alias("_keep_id"),
+                                                               F.col("chars").alias("_keep_chars"))
+    marked = docs.withColumn("_digest", F.arrow_udf(digests, "binary")(F.col(text_column)))
+    same = ((F.col("_digest") == F.col("_keep_digest")) & F.col(id_column).eqNullSafe(F.col("_keep_id"))
+            & (F.coalesce(F.char_length(text_column), F.lit(0)) == F.col("_keep_chars")))
+    return marked.join(keep, same, "left_semi").dropDuplicates(["_digest"]).drop("_digest")

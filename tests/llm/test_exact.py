@@ -41,6 +41,12 @@ def test_one_row_per_text_stays_with_its_columns(odd_documents):
     assert exact.exact_groups(odd_documents.limit(0)).count() == exact.drop_exact_copies(odd_documents.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_or_none_all_stay(spark):
+    rows = [(None, "one"), (None, "two"), (None, "t w o"), (None, "three"), (None, None), (7, "four"), (7, "five"), (7, "f ive"), (8, "three"), (9, "four")]
+    kept = exact.drop_exact_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, "one"), (None, "t w o"), (None, None), (7, "four"), (7, "f ive"), (8, "three")], key=str)
+
+
 def test_trie_holds_each_string_once():
     turn = random.Random(1)
     strings = ["".join(turn.choice("ab") for _ in range(turn.randrange(12))).encode() for _ in range(2000)]
