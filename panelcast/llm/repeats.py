@@ -19,7 +19,6 @@ PASSAGE, TRIGGER = 100, 32
 #: Passages of a phrase begin up to 68 bytes before its trigger. They are compared
 #: in four parts of such distances; those of a part have 83 bytes in common.
 _PARTS = [(0, 17), (18, 34), (35, 51), (52, PASSAGE - TRIGGER)]
-_LAST = (1 << 63) - 1  # stands for a null id
 _PLACES, _REPEATED, _OPEN = 0, 1, 2
 
 _PHRASES = "key long, phrase long, id long, at long"
@@ -123,7 +122,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     own, so of a passage in very many texts each task sends on a few phrases."""
     powers = Powers()
     for batch in batches:
-        ids = batch.column(0).fill_null(_LAST).to_numpy()
+        ids = batch.column(0).to_numpy()
         for first_row, _, data, offsets in texts(batch.column(1)):
             row, start, n, ahead, key, content, *common = phrases(data, offsets, powers)
             if not len(row):
@@ -210,16 +209,31 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
+def _documents(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Rows as ``id``, ``text`` and ``given``, the id they came with. ``id`` is a
+    number for each distinct pair of given id and text, in the order of documents."""
+    rows = docs.select(F.col(id_column).cast("long").alias("given"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    if rows.groupBy("given").count().where("given IS NULL OR count > 1").isEmpty():
+        return rows.select(F.col("given").alias("id"), "text", "given")
+    rows = rows.withColumn("digest", F.sha2(F.col("text").cast("binary"), 256))
+    numbers = stored(rows.select(F.col("given").alias("of"), F.col("digest").alias("of_digest")).distinct()
+                     .orderBy(F.col("of").asc_nulls_last(), "of_digest").withColumn("id", F.monotonically_increasing_id()), "numbers")
+    same = F.col("given").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("of_digest"))
+    return stored(rows.join(numbers, same).select("id", "text", "given"), "documents")
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", keep_bytes: bool = True) -> DataFrame:
     """Per row: id, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and
     ``kept``, the text's UTF-8 bytes without repeated passages.
 
     A byte goes if a passage of 100 bytes over it also begins earlier: in a text
     with a smaller id, or further up in the same one. Passages do not cross texts.
-    A null text is empty. Ids name documents: rows that repeat one count once,
-    and rows without an id are one document that comes last.
+    A null text is empty. Rows that repeat both id and text count once. Different
+    texts with one id are documents of their own, in the order of their SHA-256;
+    so are texts without an id, which come last.
     """
-    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST)).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    documents = _documents(docs, id_column, text_column)
+    rows = documents.select("id", "text")
     runs = stored(rows.mapInArrow(_parse, _PHRASES).repartition("key").sortWithinPartitions("key").mapInArrow(_compare, _RUNS), "runs")
     by_document = runs.groupBy("id").agg(F.collect_list(F.struct("start", "n", "kind")).alias("runs"))
     touched = stored(rows.join(by_document, "id").dropDuplicates(["id"]), "touched")
@@ -232,9 +246,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         _cut, "id long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     if not keep_bytes:
         cut = cut.drop("kept")
-    whole = rows.select("id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("whole_sha256"),
+    whole = documents.select("id", "given", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("whole_sha256"),
                         *([F.col("text").cast("binary").alias("whole")] if keep_bytes else []))
     return whole.join(cut, "id", "left").select(
-        F.when(F.col("id") != _LAST, F.col("id")).alias(id_column), "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.col("given").alias(id_column), "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"),
         *([F.coalesce("kept", "whole").alias("kept")] if keep_bytes else []))
