@@ -9,7 +9,7 @@ from panelcast.llm.tables import stored
 
 #: Patterns by kind; where several match at a place, the first one counts.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)+",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
@@ -31,6 +31,14 @@ _SYLLABLES = {"latin": "ba be bo da de do fa ga ka ke la le lo ma me mo na ne ro
 #: Letters that are replaced by others of their group.
 _LETTERS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщэюя",
             "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЭЮЯ", "αβγδεζηθικλμνξοπρστυφχψω", "àâäçèéêëíîïñóôöùúûü", "0123456789")
+#: Letters for all others, by the first pattern that fits.
+_OTHER_LETTERS = {
+    r"\p{N}": "0123456789", r"\p{IsHan}": "".join(map(chr, range(0x4E00, 0x4F00))), r"\p{IsHiragana}": "あいうえおかきくけこさしすせそたちつてとなにぬねの",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソタチツテトナニヌネノ", r"\p{IsHangul}": "".join(map(chr, range(0xAC00, 0xD7A4, 28))),
+    r"\p{IsArabic}": "".join(map(chr, range(0x628, 0x63B))), r"\p{IsHebrew}": "".join(map(chr, range(0x5D0, 0x5EB))),
+    r"\p{IsDevanagari}": "".join(map(chr, range(0x915, 0x929))), r"\p{IsCyrillic}": _LETTERS[2], r"\p{IsGreek}": _LETTERS[4],
+    r"\p{Lu}": _LETTERS[1], r"[\p{L}\p{M}]": _LETTERS[0],
+}
 
 
 def _number(digest: Column, at: Column | int, below: int) -> Column:
@@ -44,9 +52,11 @@ def _pick(choices: list[str] | str, n: Column) -> Column:
 
 
 def _same_form(text: Column, digest: Column) -> Column:
-    """Each letter and digit replaced by one of its group, the rest as it is."""
+    """Each letter and digit replaced by one of its group or script, the rest as it is."""
     def one(c: Column, at: Column) -> Column:
         out = c
+        for pattern, group in reversed(_OTHER_LETTERS.items()):
+            out = F.when(c.rlike(pattern), F.substr(F.lit(group), _number(digest, at, len(group)) + 1, F.lit(1))).otherwise(out)
         for group in _LETTERS:
             letters = F.lit(group)
             out = F.when(F.instr(letters, c) > 0, F.substr(letters, _number(digest, at, len(group)) + 1, F.lit(1))).otherwise(out)
@@ -73,11 +83,12 @@ def _name(text: Column, digest: Column) -> Column:
     return F.concat(F.regexp_extract(text, r"^\S+ ", 0), F.when(text.rlike(r"^\S+ \p{IsCyrillic}"), in_script("cyrillic")).otherwise(in_script("latin")))
 
 
-def _surrogate(key: str) -> Column:
-    """The surrogate of ``value``, an entity of ``kind``, at its ``attempt``."""
+def _surrogate(key: str, attempt: int) -> Column:
+    """The surrogate of ``value``, an entity of ``kind``, at an attempt. Short
+    addresses have few surrogates of their form, so each attempt adds a character."""
     value, digest = F.col("value"), F.col("digest")
     domain = F.sha2(F.concat(F.lit(key), F.substring_index(value, "@", -1)), 512)
-    email = F.concat(_same_form(F.substring_index(value, "@", 1), digest), F.lit("@"),
+    email = F.concat(_same_form(F.substring_index(value, "@", 1), digest), F.substr(digest, F.lit(1), F.lit(attempt)), F.lit("@"),
                      _same_form(F.regexp_replace(F.substring_index(value, "@", -1), r"\.[^.]*$", ""), domain), F.lit(".example"))
     secret = F.when(value.rlike("^[0-9a-f]+$"), F.substr(digest, F.lit(1), F.length(value))).otherwise(
         F.concat(F.regexp_extract(value, "^(AKIA|gh._|sk-)", 0), _same_form(F.regexp_replace(value, "^(AKIA|gh._|sk-)", ""), digest)))
@@ -100,7 +111,7 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
     left, done, attempt = values.select("value", kind.alias("kind")), values.select("value", F.col("value").alias("surrogate")).limit(0), 0
     while True:
         tried = stored(left.withColumn("digest", F.sha2(F.concat_ws("|", F.lit(key), F.lit(attempt), "kind", "value"), 512))
-                       .withColumn("surrogate", _surrogate(key)).select("value", "kind", "surrogate"), "surrogates")
+                       .withColumn("surrogate", _surrogate(key, attempt)).select("value", "kind", "surrogate"), "surrogates")
         taken = values.select(F.col("value").alias("surrogate")).union(done.select("surrogate"))
         best = tried.groupBy("surrogate").agg(F.min("value").alias("value")).join(taken, "surrogate", "left_anti")
         done = stored(done.union(best.select("value", "surrogate")), "surrogates")

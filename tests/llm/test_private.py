@@ -29,6 +29,17 @@ def test_no_two_entities_share_a_surrogate(spark):
     assert not {r.value for r in rows} & {r.surrogate for r in rows}
 
 
+def test_addresses_in_any_script_are_replaced(spark):
+    # Addresses made up for the test.
+    parts = [("李小龙", "例子"), ("さくら", "テスト"), ("김철수", "보기"), ("محمد", "مثال"), ("דוד", "דוגמה"), ("राम", "उदाहरण"), ("สมชาย", "ตัวอย่าง"), ("ŁØ", "ßþ")]
+    values = [f"{name}@{domain}.{top}" for name, domain in parts for top in ("cn", "com")] + [f"_@-.{top}" for top in ("cn", "com", "org")]
+    docs = spark.createDataFrame([(i, f"to {v} now") for i, v in enumerate(values)], "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in private.replace_private(docs, "k").collect()}
+    assert len(set(rows.values())) == len(values) and all(re.fullmatch(r"to \S+@\S+\.example now", t) for t in rows.values())
+    for i, (name, domain) in enumerate(parts):
+        assert not any(name in rows[k] or domain in rows[k] for k in (2 * i, 2 * i + 1))
+
+
 def test_odd_rows(odd_documents):
     assert private.replace_private(odd_documents, "k").count() == odd_documents.count()
     assert private.replace_private(odd_documents.limit(0), "k").count() == 0
