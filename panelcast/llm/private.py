@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.tables import stored
 
+#: A word of a name, with inner capitals, hyphens and apostrophes but no "'s"; a
+#: title; an initial; and what may stand before a family name.
+_WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-](?!(?:s|d|ll|ve|re|m)(?!\p{L}))[\p{L}\p{M}]++)*+"
+_TITLE = "Mrs?|Ms|Miss|Dr|Г-н|Г-жа"
+_INITIAL = r"\p{Lu}\."
+_BEFORE_FAMILY = r"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|ten|ter|bin|ibn|al|el) )*+"
 #: Patterns by kind; where several match at a place, the first one counts.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)+",
@@ -15,7 +23,8 @@ PATTERNS = {
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)",
     "secret": r"(?<!\w)(?:[0-9a-f]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9]{20,64})(?!\w)",
-    "name": r"(?<!\w)(?:Mrs?|Ms|Miss|Dr|Г-н|Г-жа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "name": rf"(?<!\w)(?:{_TITLE})\.? (?:(?:{_INITIAL} ?)*+{_BEFORE_FAMILY}{_WORD}|{_INITIAL}(?: ?{_INITIAL})*+)"
+            rf"(?: (?!(?:{_TITLE})(?!\p{{L}}))(?:{_INITIAL} ?)*+{_BEFORE_FAMILY}(?!\p{{Lu}}(?![\p{{L}}\p{{M}}'’-])){_WORD})*+",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -72,15 +81,25 @@ def _card(text: Column, digest: Column) -> Column:
     return F.concat(body, F.pmod(-F.aggregate(doubled, F.lit(0), lambda a, b: a + b), F.lit(10)).cast("string"))
 
 
-def _name(text: Column, digest: Column) -> Column:
-    """The title, a given name of its gender if there was one, and a family name."""
-    def in_script(script: str) -> Column:
-        both = [*GIVEN_NAMES[script, "f"].split(), *GIVEN_NAMES[script, "m"].split()]
-        given = F.when(text.rlike("^(Mrs|Ms|Miss|Г-жа)"), _pick(both[: len(both) // 2], _number(digest, 0, len(both) // 2))).when(
-            text.rlike("^(Mr|Г-н)"), _pick(both[len(both) // 2 :], _number(digest, 0, len(both) // 2))).otherwise(_pick(both, _number(digest, 0, len(both))))
-        family = F.initcap(F.concat(*[_pick(_SYLLABLES[script], _number(digest, k, 20)) for k in range(1, 6)]))
-        return F.concat(F.when(text.rlike(r"^\S+ \S+ \S+"), F.concat(given, F.lit(" "))).otherwise(""), family)
-    return F.concat(F.regexp_extract(text, r"^\S+ ", 0), F.when(text.rlike(r"^\S+ \p{IsCyrillic}"), in_script("cyrillic")).otherwise(in_script("latin")))
+def _in_script(text: Column, of_script: Callable[[str], Column]) -> Column:
+    return F.when(text.rlike(r"\p{IsCyrillic}"), of_script("cyrillic")).otherwise(of_script("latin"))
+
+
+def _made_up(digest: Column, script: str, syllables: int) -> Column:
+    return F.initcap(F.concat(*[_pick(_SYLLABLES[script], _number(digest, k, 20)) for k in range(1, syllables + 1)]))
+
+
+def _name(text: Column, family: Column, digest: Column, attempt: int) -> Column:
+    """The title, a given name of its gender if there was one, and the surrogate of
+    the family name. Later attempts add a middle name."""
+    def given(script: str) -> Column:
+        women, men = (GIVEN_NAMES[script, gender].split() for gender in "fm")
+        first = F.when(text.rlike("^(Mrs|Ms|Miss|Г-жа)"), _pick(women, _number(digest, 0, len(women)))).when(
+            text.rlike("^(Mr|Г-н)"), _pick(men, _number(digest, 0, len(men)))).otherwise(_pick(women + men, _number(digest, 0, len(women + men))))
+        return F.concat(first, F.lit(" "), *([_made_up(digest, script, 2 + attempt), F.lit(" ")] if attempt else []))
+    title = F.regexp_extract(text, r"^\S+ ", 0)
+    alone = F.concat(title, F.col("family")) == text
+    return F.concat(title, F.when(alone, "").otherwise(_in_script(F.col("family"), given)), family)
 
 
 def _surrogate(key: str, attempt: int) -> Column:
@@ -95,39 +114,51 @@ def _surrogate(key: str, attempt: int) -> Column:
     phone = F.concat(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0), _same_form(F.regexp_replace(value, r"^\+\d{1,3}(?=\D)", ""), digest))
     return (F.when(F.col("kind") == "email", email)
             .when(F.col("kind") == "ip", F.concat_ws(".", *[(_number(digest, k, 254) + 1).cast("string") for k in range(4)]))
-            .when(F.col("kind") == "card", _card(value, digest)).when(F.col("kind") == "name", _name(value, digest))
+            .when(F.col("kind") == "card", _card(value, digest)).when(F.col("kind") == "name", _name(value, F.col("family_surrogate"), digest, attempt))
+            .when(F.col("kind") == "family", _in_script(value, lambda script: _made_up(digest, script, 5 + attempt)))
             .when(F.col("kind") == "secret", secret).when(F.col("kind") == "phone", phone).otherwise(_same_form(value, digest)))
 
 
-def surrogates(values: DataFrame, key: str) -> DataFrame:
-    """``value`` and ``surrogate`` for distinct entities, no two alike.
-
-    A surrogate depends on ``key``, the entity and an attempt. Entities whose
-    surrogate another one has, or which is itself an entity, try again.
-    """
-    kind = F.lit("name")
-    for name, pattern in reversed(list(PATTERNS.items())[:-1]):
-        kind = F.when(F.col("value").rlike(f"^(?:{pattern})$"), name).otherwise(kind)
-    left, done, attempt = values.select("value", kind.alias("kind")), values.select("value", F.col("value").alias("surrogate")).limit(0), 0
+def _settled(values: DataFrame, key: str) -> DataFrame:
+    """``value`` and ``surrogate``, no two alike. Entities whose surrogate another
+    one has, or which is itself an entity, try again."""
+    left, done, attempt = values, values.select("value", F.col("value").alias("surrogate")).limit(0), 0
     while True:
         tried = stored(left.withColumn("digest", F.sha2(F.concat_ws("|", F.lit(key), F.lit(attempt), "kind", "value"), 512))
-                       .withColumn("surrogate", _surrogate(key, attempt)).select("value", "kind", "surrogate"), "surrogates")
+                       .withColumn("surrogate", _surrogate(key, attempt)).drop("digest"), "surrogates")
         taken = values.select(F.col("value").alias("surrogate")).union(done.select("surrogate"))
         best = tried.groupBy("surrogate").agg(F.min("value").alias("value")).join(taken, "surrogate", "left_anti")
         done = stored(done.union(best.select("value", "surrogate")), "surrogates")
-        left = tried.join(done, "value", "left_anti").select("value", "kind")
+        left = tried.join(done, "value", "left_anti").select(*values.columns)
         if left.isEmpty():
             return done
         attempt += 1
 
 
+def surrogates(values: DataFrame, key: str) -> DataFrame:
+    """``value`` and ``surrogate`` for distinct entities, no two alike.
+
+    A surrogate depends on ``key``, the entity and an attempt. Family names get
+    theirs first, so that all names with one family name share it.
+    """
+    kind = F.lit("name")
+    for name, pattern in reversed(list(PATTERNS.items())[:-1]):
+        kind = F.when(F.col("value").rlike(f"^(?:{pattern})$"), name).otherwise(kind)
+    family = F.when(F.col("kind") == "name", F.regexp_extract("value", rf"(?<=[ .]){_BEFORE_FAMILY}(?:{_WORD}|{_INITIAL})$", 0))
+    entities = stored(values.select("value", kind.alias("kind")).withColumn("family", family), "entities")
+    families = entities.where("family IS NOT NULL").select(F.col("family").alias("value"), F.lit("family").alias("kind"),
+                                                           "family", F.lit(None).cast("string").alias("family_surrogate")).distinct()
+    of_families = _settled(families, key).select(F.col("value").alias("family"), F.col("surrogate").alias("family_surrogate"))
+    return _settled(entities.join(of_families, "family", "left").select("value", "kind", "family", "family_surrogate"), key)
+
+
 def replace_private(docs: DataFrame, key: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: id, ``text`` with surrogates for personal data, and ``n_replaced``.
 
     Equal entities get equal surrogates in all texts, different ones different
     surrogates. Letters keep their script and case, numbers their separators,
-    cards a valid sum, names their title and gender; mail goes to reserved
-    domains. A null text stays null. Equal texts are worked on once.
+    cards a valid sum, names their title and gender; names with one family name
+    share its surrogate. Mail goes to reserved domains. A null text stays null. Equal texts are worked on once.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     has = F.coalesce(F.col("text").rlike(_ANY), F.lit(False))

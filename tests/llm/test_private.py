@@ -40,6 +40,22 @@ def test_addresses_in_any_script_are_replaced(spark):
         assert not any(name in rows[k] or domain in rows[k] for k in (2 * i, 2 * i + 1))
 
 
+def test_whole_names_go_and_family_names_agree(spark):
+    # Names made up for the test.
+    names = ["Mr. McDonald", "Mrs. Anna Smith-Jones", "Dr. Martin Luther King", "Mr. O'Brien", "Mr. J. Smith", "Mr. John Smith", "Mr. Smith", "Dr. J.R. Smith",
+             "Ms. Anna de Vries", "Ms. de Vries", "Mr. T.", *[f"Mr. {chr(65 + i)}eter Smith" for i in range(26)]]
+    docs = spark.createDataFrame([(i, f"then {n}'s dog saw it") for i, n in enumerate(names)], "doc_id long, text string")
+    more = docs.sparkSession.createDataFrame([(100, "Mr. and Mrs. said"), (101, "Mr. T. said"), (102, "Mr. Smith Mrs. Jones I saw")], docs.schema)
+    rows = {r.doc_id: r.text for r in private.replace_private(docs.union(more), "k").collect()}
+    assert rows.pop(100) == "Mr. and Mrs. said" and re.fullmatch(r"Mr\. [A-Z][a-z]+ said", rows.pop(101))
+    assert re.fullmatch(r"Mr\. (?!Smith)\w+ Mrs\. (?!Jones)\w+ I saw", rows.pop(102))
+    found = [re.fullmatch(r"then (\w+\.) ((?:[A-Z][a-z]+ )*)([A-Z][a-z]+)'s dog saw it", rows[i]) for i in range(len(names))]
+    assert all(found) and len(set(rows.values())) == len(names)
+    assert [bool(m[2]) for m in found[:11]] == [False, True, True, False, True, True, False, True, True, False, False]
+    assert len({m[3] for n, m in zip(names, found) if n.endswith("Smith")}) == 1 and found[8][3] == found[9][3]
+    assert len({m[3] for m in found}) == 7
+
+
 def test_odd_rows(odd_documents):
     assert private.replace_private(odd_documents, "k").count() == odd_documents.count()
     assert private.replace_private(odd_documents.limit(0), "k").count() == 0
