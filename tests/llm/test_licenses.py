@@ -23,6 +23,16 @@ def test_notices_match_plain_search(odd_documents, spark):
     assert licenses.license_notices(odd_documents).count() == licenses.license_notices(docs.limit(0)).count() == 0
 
 
+def test_standard_headers_are_found_and_related_licences_are_not(spark):
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.")
+    texts = ["Released under the MIT License", "(Licensed under CC BY-NC 4.0)", licenses.STANDARD["MIT"][0] + ", including", gpl,
+             ' * Licensed under the Apache License, Version 2.0 (the "License");\n * you may not use this file except in compliance with the License.',
+             gpl.replace("version 3", "version 2"), gpl.replace("GNU", "GNU Lesser")]
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(0, "MIT"), (1, "CC-BY-NC-4.0"), (2, "MIT"), (3, "GPL-3.0"), (4, "Apache-2.0")}
+
+
 def test_short_notices_are_refused(spark):
     with pytest.raises(Exception, match="fewer than 5 words"):
         licenses.license_notices(spark.createDataFrame([(1, "a")], "doc_id long, text string"), {"x": "two words"}).collect()
