@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact, licenses, mixing, near, ordering, packing, private, quality, repeats, sharding
+from panelcast.llm import divergence, exact, languages, licenses, mixing, near, ordering, packing, private, quality, repeats, sharding
 from panelcast.sources.sinks import scratch_table
 
 
@@ -74,3 +74,17 @@ def without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def without_private_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents with surrogates in place of personal data."""
     return private.replace_private(_table(spark, base_dir, "documents"), key="corpus")
+
+
+def source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far apart the sources of each language are, and their leading terms."""
+    return divergence.source_divergence(_table(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's language by a model of three quarters of the documents."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    model = languages.learn_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), languages.language_of(spark, model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
