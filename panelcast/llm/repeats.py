@@ -20,6 +20,8 @@ PASSAGE, TRIGGER = 100, 32
 #: in four parts of such distances; those of a part have 83 bytes in common.
 _PARTS = [(0, 17), (18, 34), (35, 51), (52, PASSAGE - TRIGGER)]
 _PLACES, _REPEATED, _OPEN = 0, 1, 2
+#: Low bits of a phrase's key that are part of its content's hash; the others are its trigger's.
+_CONTENT_BITS = 24
 
 _PHRASES = "key long, phrase long, id long, at long"
 _RUNS = "id long, start long, n int, kind int"
@@ -87,10 +89,14 @@ def _earlier(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return earlier, shared
 
 
-def _pack(start: np.ndarray, n: np.ndarray, ahead: np.ndarray, content: np.ndarray, common: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Two numbers: 33 bits of the content's hash, ``ahead`` and two parts; start,
-    ``n``, two parts and two bits for the kind."""
-    return ((content >> np.uint64(31) << np.uint64(31)).view(np.int64) | ahead << 24 | common[0] << 12 | common[1],
+def _pack(start: np.ndarray, n: np.ndarray, ahead: np.ndarray, trigger: np.ndarray, content: np.ndarray,
+          common: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Three numbers: the key, 40 bits of the trigger's hash and 24 of the
+    content's; 33 more bits of that one, ``ahead`` and two parts; start, ``n``, two
+    parts and two bits for the kind."""
+    low = np.uint64(_CONTENT_BITS)
+    return ((trigger >> low << low | content >> np.uint64(7) & np.uint64((1 << _CONTENT_BITS) - 1)).view(np.int64),
+            (content >> np.uint64(31) << np.uint64(31)).view(np.int64) | ahead << 24 | common[0] << 12 | common[1],
             start << 33 | n.astype(np.int64) << 26 | common[2] << 14 | common[3] << 2)
 
 
@@ -108,7 +114,7 @@ def _judge(key: np.ndarray, phrase: np.ndarray, ids: np.ndarray, at: np.ndarray)
     rows = tuple(c[~repeated] for c in (key, phrase, ids, at))
     shared, new = [], np.zeros(len(rows[0]), bool)
     for part in _common(rows[1], rows[3]):
-        earlier, others = _earlier(rows[0], part)
+        earlier, others = _earlier(rows[0] >> _CONTENT_BITS, part)
         shared.append(np.where(others, part, 0))
         new |= ~earlier & (part > 0)
     some = np.any(np.array(shared) > 0, axis=0)
@@ -127,8 +133,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row, start, n, ahead, key, content, *common = phrases(data, offsets, powers)
             if not len(row):
                 continue
-            phrase, at = _pack(start, n, ahead, content, common)
-            repeated, open_, new = _judge(key.view(np.int64), phrase, ids[first_row + row], at)
+            key, phrase, at = _pack(start, n, ahead, key, content, common)
+            repeated, open_, new = _judge(key, phrase, ids[first_row + row], at)
             out = [new]
             for kind, (_, phrase, own, at) in ((_REPEATED, repeated), (_OPEN, open_)):
                 spread = mix(phrase.view(np.uint64) + own.view(np.uint64) + at.view(np.uint64)).view(np.int64)
@@ -160,7 +166,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [np.concatenate([a, b.to_numpy()]) for a, b in zip(left, batch.columns)]
         if len(rows[0]):
-            end = np.searchsorted(rows[0], rows[0][-1])
+            end = np.searchsorted(rows[0], rows[0][-1] >> _CONTENT_BITS << _CONTENT_BITS)
             left = [c[end:] for c in rows]
             yield judged([c[:end] for c in rows])
     if len(left[0]):
@@ -234,7 +240,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     documents = _documents(docs, id_column, text_column)
     rows = documents.select("id", "text")
-    runs = stored(rows.mapInArrow(_parse, _PHRASES).repartition("key").sortWithinPartitions("key").mapInArrow(_compare, _RUNS), "runs")
+    runs = stored(rows.mapInArrow(_parse, _PHRASES).repartition(F.shiftright("key", _CONTENT_BITS)).sortWithinPartitions("key").mapInArrow(_compare, _RUNS), "runs")
     by_document = runs.groupBy("id").agg(F.collect_list(F.struct("start", "n", "kind")).alias("runs"))
     touched = stored(rows.join(by_document, "id").dropDuplicates(["id"]), "touched")
 

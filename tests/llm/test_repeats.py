@@ -46,3 +46,12 @@ def test_runs_of_one_character(spark):
     rows = [(1, "a" * 99), (2, "a" * 100), (3, "b" * 250), (4, "x" + "a" * 100 + "y"), (5, "ab" * 200)]
     found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.n_bytes): tuple(r)[1:] for r in found} == brute_force(rows)
+
+
+def test_texts_that_share_only_a_trigger_stay(spark):
+    # Made-up texts of 100 letters that have 32 in a row in common and agree in 33 bits of their hash.
+    rows = [(1, "gmjjhtg enqcwbj icq pdqxpsyq htwrbq  ol bzt xgnuohmm fv qltt fxlnml d qwxjuue r iqi  z  neo  ht lzpr"),
+            (2, "krkc uz sadfm  r   avddjnymjduie  q  ol bzt xgnuohmm fv qltt fxlnm xglqzufhocggv vdin gnsz   lyxk mn")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.n_removed for r in repeats.remove_repeats(docs).collect()] == [0, 0]
+    assert repeats.remove_repeats(docs.repartition(1)).agg({"n_removed": "sum"}).first()[0] == 0
