@@ -22,6 +22,9 @@ ENTRIES = 500_000
 #: The answer for a text without letters.
 UNKNOWN = "und"
 
+#: Scores of words that a task remembers.
+_CELLS = 8_000_000
+
 
 @dataclass
 class LanguageModel:
@@ -36,32 +39,26 @@ class LanguageModel:
     prior: np.ndarray
     found: dict[bytes | str, list[tuple[int, float]]]
 
-    def of(self, item: bytes | str) -> np.ndarray | None:
-        entry = self.found.get(item)
-        if entry is None:
-            return None
-        scores = np.zeros(len(self.languages))
-        for language, more in entry:
-            scores[language] += more
-        return scores
-
-    def of_word(self, word: bytes) -> np.ndarray:
+    def of_word(self, word: bytes) -> list[float]:
         """Scores of a known word, or else the mean of its longest known parts."""
-        scores = self.of(word)
-        if scores is not None:
-            return scores
-        for _, parts in _parts(word.decode(errors="replace")):
-            known = [s for s in map(self.of, parts) if s is not None]
+        known = [self.found[word]] if word in self.found else []
+        for parts in () if known else _parts(word.decode(errors="replace")):
+            known = [self.found[p] for p in parts if p in self.found]
             if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages))
+                break
+        scores = [0.0] * len(self.languages)
+        for entry in known:
+            for language, more in entry:
+                scores[language] += more / len(known)
+        return scores
 
 
-def _parts(word: str) -> Iterator[tuple[int, list[str]]]:
-    """Parts of a word, the longest ones first; a blank marks its ends."""
+def _parts(word: str) -> Iterator[list[str]]:
+    """Distinct parts of a word, the longest ones first; a blank marks its ends."""
     word = f" {word} "
-    for size in range(LONGEST_PART, 0, -1):
-        yield size, sorted({word[i : i + size] for i in range(len(word) - size + 1)} - {" "})
+    for size in range(LONGEST_PART, 1, -1):
+        yield list(dict.fromkeys(word[i : i + size] for i in range(len(word) - size + 1)))
+    yield list(dict.fromkeys(word[1:-1]))
 
 
 class _WordScores(dict):
@@ -79,7 +76,7 @@ class _WordScores(dict):
         return row
 
     def total(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > TERMS_HELD:
+        if len(self) > min(TERMS_HELD, _CELLS // len(self.model.languages)):
             self.clear()
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         return self.scores[rows].sum(axis=0)
@@ -96,7 +93,7 @@ def learn_languages(docs: DataFrame, text_column: str = "text", lang_column: str
         counts, held = defaultdict(Counter), 0
         for batch in batches:
             for lang, word in zip(*(c.to_pylist() for c in batch.columns)):
-                for size, found in _parts(word.decode(errors="replace")):
+                for size, found in zip(range(LONGEST_PART, 0, -1), _parts(word.decode(errors="replace"))):
                     held -= len(counts[lang, size])
                     counts[lang, size].update(found)
                     held += len(counts[lang, size])
