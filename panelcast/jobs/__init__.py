@@ -20,13 +20,22 @@ from panelcast.operators.cleaning import dropped_series as _dropped, stock_missi
 from panelcast.plans import clustering as clus
 from panelcast.plans import design
 from panelcast.plans import evaluation as ev
+from panelcast.plans import forecast
 from panelcast.plans import market as mkt
 from panelcast.plans import runs
 from panelcast.plans import reduction as red
 from panelcast.plans.models import LassoForest, LogisticL1, RbfSvm
-from panelcast.plans.panel import PanelInputs, clean_stock_panel as _clean_long, write_prepared_panel
+from panelcast.plans.panel import PANEL_COLS, PANEL_SCHEMA, PanelInputs, StoredPanel
+from panelcast.plans.panel import clean_stock_panel as _clean_long, write_prepared_panel
 from panelcast.session import materialize
-from panelcast.sources.sinks import BAR_COLS, append_run_records, merge_current_bars, next_run_id, scratch_table
+from panelcast.sources.sinks import (
+    BAR_COLS,
+    append_new_rows,
+    append_run_records,
+    merge_current_bars,
+    next_run_id,
+    scratch_table,
+)
 from panelcast.sources.tables import (
     RUN_LOG_SCHEMA,
     read_daily_bars,
@@ -39,7 +48,11 @@ from panelcast.sources.tables import (
 LONG_COLS = ["date", "ticker", "metric", "value"]
 
 
-def _panel(spark: SparkSession, base_dir: str, reuse: bool = False) -> PanelInputs:
+def _panel(spark: SparkSession, base_dir: str, reuse: bool = False, panel_dir: str | None = None) -> PanelInputs:
+    """Panel frames from the raw feed, or from a panel that ``prepare_panel`` or
+    ``reduce_panel`` wrote to ``panel_dir``."""
+    if panel_dir:
+        return StoredPanel(spark, base_dir, panel_dir, reuse=reuse)
     return PanelInputs(spark, base_dir, reuse=reuse)
 
 
@@ -87,8 +100,23 @@ def prepare_panel(spark: SparkSession, base_dir: str, out_dir: str | None = None
     folder if None) and read the panel."""
     out_dir = out_dir or scratch_table(spark, "prepared")
     write_prepared_panel(_panel(spark, base_dir), out_dir)
-    columns = "date date, asset_type string, ticker string, metric string, value double"
-    return spark.read.schema(columns).parquet(f"{out_dir}/panel").select("date", "asset_type", "ticker", "metric", "value")
+    return spark.read.schema(PANEL_SCHEMA).parquet(f"{out_dir}/panel").select(*PANEL_COLS)
+
+
+def reduce_panel(spark: SparkSession, base_dir: str, out_dir: str | None = None, threshold: float = 0.95,
+                 clusters: int | None = None) -> DataFrame:
+    """Write the clean panel without stocks that move like an earlier one, and the
+    list of those, to ``out_dir`` (a new folder if None), and read its series.
+
+    With ``clusters``, each cluster's representative stays instead. Feature jobs
+    take the folder as ``panel_dir`` and then know only the stocks that stayed.
+    """
+    out_dir = out_dir or scratch_table(spark, "reduced")
+    p = _panel(spark, base_dir, reuse=True)
+    leaving = clus.not_representative(p, clusters) if clusters else red.prune_correlated_tickers(p, threshold).where("NOT kept").select("ticker", "by")
+    write_prepared_panel(p, out_dir, leaving=leaving)
+    series = F.col("asset_type").isin("Stocks", "Index") & (F.col("metric") != "Target")
+    return spark.read.schema(PANEL_SCHEMA).parquet(f"{out_dir}/panel").where(series).select(*PANEL_COLS)
 
 
 # ---------------------------------------------------------------- features
@@ -389,30 +417,38 @@ def _setting(spark: SparkSession, base_dir: str, config_id: int):
     return found[0]
 
 
-def build_features(spark: SparkSession, base_dir: str, config_id: int = 29) -> DataFrame:
+def build_features(spark: SparkSession, base_dir: str, config_id: int = 29, panel_dir: str | None = None) -> DataFrame:
     """Long design rows of one search setting (full feature job)."""
-    p = _panel(spark, base_dir, reuse=True)
+    p = _panel(spark, base_dir, reuse=True, panel_dir=panel_dir)
     return design.build_features(p, _setting(spark, base_dir, config_id))
 
 
-def build_feature_family(spark: SparkSession, base_dir: str, config_id: int = 14) -> DataFrame:
+def build_feature_family(spark: SparkSession, base_dir: str, config_id: int = 14, panel_dir: str | None = None) -> DataFrame:
     """Long design rows of one family: lags for a lag-round setting, lookback
     features with VWAP otherwise."""
-    p = _panel(spark, base_dir, reuse=True)
+    p = _panel(spark, base_dir, reuse=True, panel_dir=panel_dir)
     s = _setting(spark, base_dir, config_id)
     stage = read_search_grid(spark, base_dir).where(F.col("config_id") == config_id).first()["stage"]
     return design.build_features(p, s, "lags" if stage == "lag_period" else "lookback")
 
 
-def feature_matrix(spark: SparkSession, base_dir: str, config_id: int = 29) -> DataFrame:
+def feature_matrix(spark: SparkSession, base_dir: str, config_id: int = 29, panel_dir: str | None = None) -> DataFrame:
     """One row per usable date: the features of a setting in name order, and the label."""
     from pyspark.ml.functions import vector_to_array
 
-    p = _panel(spark, base_dir, reuse=True)
+    p = _panel(spark, base_dir, reuse=True, panel_dir=panel_dir)
     matrix, _ = design.feature_matrix(p, design.build_features(p, _setting(spark, base_dir, config_id)))
     return matrix.select("date", "t", vector_to_array("features").alias("features"), "label")
 
 
+def forecast_next_session(spark: SparkSession, base_dir: str, table: str | None = None, panel_dir: str | None = None) -> DataFrame:
+    """Forecast the next session at its open, and add the forecast to ``table`` (a
+    new one if None) unless that has one for the session."""
+    made = materialize(forecast.forecast_next_session(_panel(spark, base_dir, reuse=True, panel_dir=panel_dir)))
+    append_new_rows(spark, table or scratch_table(spark, "forecasts"), made, ["session"])
+    return made
+
+
 def logistic_cv_path(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.logistic_cv_path(runs.Design(_panel(spark, base_dir, reuse=True), runs.LOGISTIC_SETTING))
 

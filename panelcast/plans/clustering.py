@@ -56,3 +56,9 @@ def cluster_representatives(assignments: DataFrame) -> DataFrame:
     return assignments.groupBy("cluster").agg(
         F.min_by(F.struct("ticker", "distance"), F.struct("distance", "ticker")).alias("r")
     ).select("cluster", "r.ticker", "r.distance")
+
+
+def not_representative(inputs: PanelInputs, k: int = 20) -> DataFrame:
+    """Stocks other than the representatives of ``k`` clusters."""
+    assigned, _ = cluster_tickers(inputs, k)
+    return inputs.stocks.select("ticker").distinct().join(cluster_representatives(assigned), "ticker", "left_anti")

@@ -168,17 +168,22 @@ def feature_index(design: DataFrame) -> DataFrame:
                        "entity", name.alias("name"))
 
 
+def packed_rows(cells: DataFrame) -> DataFrame:
+    """``date``, ``t`` and ``features``, the date's values as a vector by ``pos``."""
+    from pyspark.ml.functions import array_to_vector
+
+    return (cells.groupBy("date", "t")
+            .agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("_cells"))
+            .select("date", "t", array_to_vector(F.col("_cells.value")).alias("features")))
+
+
 def feature_matrix(inputs: PanelInputs, design: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(matrix, index)``: one row per usable date with ``features`` as a
     dense vector in column order and the 0/1 ``label``; and the column index."""
-    from pyspark.ml.functions import array_to_vector
-
     idx = materialize(feature_index(design))
     cells = design.join(bounded_side(idx.select("pos", "metric", "asset_type", "entity")),
                         ["metric", "asset_type", "entity"])
-    packed = (cells.groupBy("date", "t")
-              .agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("_cells"))
-              .select("date", "t", array_to_vector(F.col("_cells.value")).alias("features")))
+    packed = packed_rows(cells)
     label = inputs.target.select("date", "target", "label")
     matrix = packed.join(label, "date").select("date", "t", "features", "target",
                                                F.col("label").cast("double").alias("label"))
@@ -186,9 +191,13 @@ def feature_matrix(inputs: PanelInputs, design: DataFrame) -> tuple[DataFrame, D
     # columns); few partitions keep each iteration of a small fit cheap.
     n_rows = design.select("date").distinct().count()
     n_cols = idx.count()
-    parts = (n_rows * n_cols * 8) // MATRIX_PARTITION_BYTES + 1
+    parts = matrix_partitions(n_rows, n_cols)
     return materialize(matrix.repartition(parts, "t")), idx
 
 
 # Target bytes of design-matrix data per partition.
 MATRIX_PARTITION_BYTES = 32 * 1024 * 1024
+
+
+def matrix_partitions(n_rows: int, n_cols: int) -> int:
+    return (n_rows * n_cols * 8) // MATRIX_PARTITION_BYTES + 1

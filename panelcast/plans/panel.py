@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.expr import weekday_monday0
+from panelcast.functions.expr import direction_label, weekday_monday0
 from panelcast.operators.bars import (
     DEFAULT_INDEX,
     METRIC_OF,
@@ -29,6 +29,8 @@ from panelcast.session import materialize
 from panelcast.sources.tables import read_daily_bars, read_sector_lookup
 
 PANEL_ASSET_TYPES = ["Stocks", "Index"]
+PANEL_COLS = ["date", "asset_type", "ticker", "metric", "value"]
+PANEL_SCHEMA = "date date, asset_type string, ticker string, metric string, value double"
 
 
 def sector_map(lookup: DataFrame) -> DataFrame:
@@ -118,19 +120,56 @@ class PanelInputs:
         return self._keep(stocks.select(*cols).unionByName(idx.select(*cols)))
 
 
+class StoredPanel(PanelInputs):
+    """The panel frames as :func:`write_prepared_panel` left them in a folder.
+
+    Jobs that get these inputs read the stored panel and not the raw feed, so
+    they see only the stocks that it holds.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, panel_dir: str,
+                 index_ticker: str = DEFAULT_INDEX, reuse: bool = False):
+        """``base_dir`` holds the sector lookup, ``panel_dir`` the panel."""
+        super().__init__(spark, base_dir, index_ticker, reuse)
+        self.panel = spark.read.schema(PANEL_SCHEMA).parquet(f"{panel_dir}/panel")
+
+    def _wide(self, asset_type: str) -> DataFrame:
+        """A row per ticker and date with the five values, NULL where the panel has none."""
+        rows = self.panel.where((F.col("asset_type") == asset_type) & F.col("metric").isin(*METRIC_OF.values()))
+        values = [F.max(F.when(F.col("metric") == m, F.col("value"))).alias(c) for c, m in METRIC_OF.items()]
+        wide = rows.groupBy("ticker", "date").agg(*values)
+        return wide.join(self.date_side(self.calendar.select("date", "t")), "date")
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        days = self.panel.where((F.col("asset_type") == "Calendar") & (F.col("metric") == "Day of Week"))
+        return materialize(days.select(
+            "date", (F.row_number().over(Window.orderBy("date")) - 1).cast("long").alias("t"),
+            F.col("value").cast("int").alias("day_of_week")))
+
+    @cached_property
+    def index(self) -> DataFrame:
+        return self._wide("Index").where(F.col("ticker") == self.index_ticker)
+
+    @cached_property
+    def target(self) -> DataFrame:
+        rows = self.panel.where((F.col("asset_type") == "Index") & (F.col("metric") == "Target"))
+        return self._keep(rows.join(self.date_side(self.calendar.select("date", "t")), "date").select(
+            "date", "t", F.col("value").alias("target"), direction_label("value").alias("label")))
+
+    @cached_property
+    def stocks(self) -> DataFrame:
+        return self._keep(self._wide("Stocks").select("ticker", "date", "t", *PRICE_COLS))
+
+
 def clean_stock_panel(inputs: PanelInputs) -> DataFrame:
     """Kept stock series as ``(date, ticker, metric, value)`` rows."""
     return wide_to_long(inputs.stocks, ["date", "ticker"], METRIC_OF)
 
 
-def prepare_panel(inputs: PanelInputs) -> DataFrame:
-    """The whole cleaning job as one long panel.
-
-    Rows: kept stock series; their ``<M> PC`` returns for the four prices, NULL
-    on the first date;
-    index series where non-NULL; ``Day of Week`` under asset type
-    ``Calendar``; and the index's next-day ``Target``.
-    """
+def panel_series(inputs: PanelInputs) -> DataFrame:
+    """Long rows of the kept stock series, their ``<M> PC`` returns for the four
+    prices, NULL on the first date, and the index series where non-NULL."""
     from panelcast.operators.features import PRICE_METRICS, pct_change_long
 
     stocks = wide_to_long(inputs.stocks, ["date", "ticker"], METRIC_OF) \
@@ -142,24 +181,41 @@ def prepare_panel(inputs: PanelInputs) -> DataFrame:
         .withColumns({"value": F.lit(None).cast("double"), "asset_type": F.lit("Stocks")})
     idx = wide_to_long(inputs.index, ["date", "ticker"], METRIC_OF) \
         .withColumn("asset_type", F.lit("Index"))
+    return (stocks.select(*PANEL_COLS).unionByName(returns.select(*PANEL_COLS))
+            .unionByName(first.select(*PANEL_COLS)).unionByName(idx.select(*PANEL_COLS)))
+
+
+def prepare_panel(inputs: PanelInputs) -> DataFrame:
+    """The whole cleaning job as one long panel.
+
+    Rows: those of :func:`panel_series`; ``Day of Week`` under asset type
+    ``Calendar``; and the index's next-day ``Target``.
+    """
     cal = inputs.calendar.select(
         "date", F.lit("Calendar").alias("asset_type"), F.lit("").alias("ticker"),
         F.lit("Day of Week").alias("metric"), weekday_monday0("date").cast("double").alias("value"))
     tgt = inputs.target.where(F.col("target").isNotNull()).select(
         "date", F.lit("Index").alias("asset_type"), F.lit(inputs.index_ticker).alias("ticker"),
         F.lit("Target").alias("metric"), F.col("target").alias("value"))
-    cols = ["date", "asset_type", "ticker", "metric", "value"]
-    return (stocks.select(*cols).unionByName(returns.select(*cols)).unionByName(first.select(*cols))
-            .unionByName(idx.select(*cols)).unionByName(cal).unionByName(tgt))
+    return panel_series(inputs).unionByName(cal).unionByName(tgt)
 
 
-def write_prepared_panel(inputs: PanelInputs, out_dir: str, mode: str = "errorifexists") -> None:
+def write_prepared_panel(inputs: PanelInputs, out_dir: str, mode: str = "errorifexists",
+                         leaving: DataFrame | None = None) -> None:
     """Write the clean panel (partitioned by asset type) and the dropped-series
-    list to ``panel`` and ``dropped_series`` in ``out_dir``."""
-    prepare_panel(inputs).write.mode(mode).partitionBy("asset_type").parquet(f"{out_dir}/panel")
+    list to ``panel`` and ``dropped_series`` in ``out_dir``.
+
+    Stocks in ``leaving`` (column ``ticker``) stay out of the panel with all of
+    their series; the table itself is written to ``dropped_stocks``.
+    """
+    panel = prepare_panel(inputs)
+    if leaving is not None:
+        leaving.write.mode(mode).parquet(f"{out_dir}/dropped_stocks")
+        panel = panel.join(leaving.select("ticker"), "ticker", "left_anti").select(*PANEL_COLS)
+    panel.write.mode(mode).partitionBy("asset_type").parquet(f"{out_dir}/panel")
     dropped_series(inputs.bars, inputs.calendar, inputs.n_dates).write.mode(mode) \
         .parquet(f"{out_dir}/dropped_series")
 
 
-__all__ = ["PanelInputs", "sector_map", "clean_stock_panel", "prepare_panel",
+__all__ = ["PanelInputs", "StoredPanel", "sector_map", "clean_stock_panel", "panel_series", "prepare_panel",
            "write_prepared_panel", "bounded_side"]

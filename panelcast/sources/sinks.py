@@ -61,18 +61,23 @@ def merge_current_bars(spark: SparkSession, table_path: str, deliveries: DataFra
      .partitionBy("month").parquet(table_path))
 
 
+def append_new_rows(spark: SparkSession, path: str, rows: DataFrame, key: list[str]) -> None:
+    """Append the rows whose ``key`` the table at ``path`` does not hold yet; a
+    key that repeats in ``rows`` counts once. The table keeps the columns of ``rows``."""
+    new = rows.dropDuplicates(key)
+    existing = _read_or_none(spark, path, rows.schema)
+    if existing is not None:
+        new = new.join(existing.select(*key), key, "left_anti").select(*rows.columns)
+    _cut(new).write.mode("append").parquet(path)
+
+
 def append_run_records(spark: SparkSession, log_path: str, records: DataFrame) -> None:
     """Append run records whose ``run_id`` is not in the log yet, with the
     log's fixed column order and types."""
     from panelcast.sources.tables import RUN_LOG_SCHEMA
 
-    cols = [f.name for f in RUN_LOG_SCHEMA.fields]
-    new = records.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RUN_LOG_SCHEMA.fields])
-    new = new.dropDuplicates(["run_id"])
-    existing = _read_or_none(spark, log_path, RUN_LOG_SCHEMA)
-    if existing is not None:
-        new = new.join(existing.select("run_id"), "run_id", "left_anti").select(*cols)
-    _cut(new).write.mode("append").parquet(log_path)
+    append_new_rows(spark, log_path, records.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RUN_LOG_SCHEMA.fields]), ["run_id"])
 
 
 def next_run_id(spark: SparkSession, log_path: str) -> int:
