@@ -466,9 +466,11 @@ def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.withColumn("refit_test_accuracy", F.when(F.col("best"), F.lit(acc)))
 
 
-def rolling_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+def rolling_backtest(spark: SparkSession, base_dir: str, model=None) -> DataFrame:
+    """Walk-forward accuracy of ``model``, a recipe or any MLlib estimator, refitted
+    on each window; of an L1 logistic model if None."""
     d = runs.Design(_panel(spark, base_dir, reuse=True), runs.LOGISTIC_SETTING)
-    return runs.rolling_backtest(d, LogisticL1(C=1.0))
+    return runs.rolling_backtest(d, model or LogisticL1(C=1.0))
 
 
 def _logged(spark: SparkSession, run, base_dir: str, log_path: str | None) -> DataFrame:
@@ -507,12 +509,15 @@ def lasso_select(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.lasso_select(d, C=0.01)
 
 
-def feature_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runs.feature_search(_panel(spark, base_dir, reuse=True), read_search_grid(spark, base_dir))
+def feature_search(spark: SparkSession, base_dir: str, log_path: str | None = None, model=None) -> DataFrame:
+    """Score every search setting with ``model`` (a recipe or any MLlib estimator).
+    With a run log, settings are logged as they finish and never run twice."""
+    return runs.feature_search(_panel(spark, base_dir, reuse=True), read_search_grid(spark, base_dir), model, log_path)
 
 
-def staged_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runs.staged_search(_panel(spark, base_dir, reuse=True), read_search_grid(spark, base_dir))
+def staged_search(spark: SparkSession, base_dir: str, log_path: str | None = None, model=None) -> DataFrame:
+    """Search lags, then lookback, then threshold; otherwise like ``feature_search``."""
+    return runs.staged_search(_panel(spark, base_dir, reuse=True), read_search_grid(spark, base_dir), model, log_path)
 
 
 def cluster_tickers(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import validation as val
 from panelcast.plans.many_fits import fit_splits, fits_in_tasks
-from panelcast.plans.models import LassoForest
+from panelcast.plans.models import LassoForest, as_recipe
 from panelcast.session import materialize
 from panelcast.sources.tables import RUN_LOG_SCHEMA
 
@@ -90,7 +90,9 @@ def evaluate(matrix: DataFrame, recipe, run_id: int, n: int, test_size: float =
 
 
 def predictions(matrix: DataFrame, recipe, run_id: int, n: int, plan: list[tuple]) -> DataFrame:
-    """Predictions of ``recipe``, refitted for each step of a :func:`split_plan`."""
+    """Predictions of ``recipe``, refitted for each step of a :func:`split_plan`.
+    An MLlib estimator may take the place of the recipe."""
+    recipe = as_recipe(recipe)
     if hasattr(recipe, "classify") and fits_in_tasks(matrix, n):
         return materialize(fit_splits(matrix, [(recipe, run_id, *step) for step in plan]))
 
@@ -134,7 +136,7 @@ def cv_scores(matrix: DataFrame, make, grid: list[dict], n_train: int, folds: in
     """Mean and population std of the validation score over expanding folds
     for every parameter combination: ``combo, params, mean_score, std_score``."""
     bounds = val.fold_bounds(n_train, folds)
-    recipes = [make(**g) for g in grid]
+    recipes = [as_recipe(make(**g)) for g in grid]
     steps = [(ci, j, b) for ci in range(len(grid)) for j, b in enumerate(bounds)]
 
     if all(hasattr(r, "classify") for r in recipes) and fits_in_tasks(matrix, n_train):
@@ -202,7 +204,11 @@ def run_record(preds: DataFrame, recipe, setting, run_id: int, n_cols: int, w: f
         "w", "parameters", "mwfv_train_avg_accuracy", "mwfv_train_std_accuracy",
         "mwfv_test_avg_accuracy", "mwfv_test_std_accuracy",
         "lag_period", "lookback_period", "sector", "corr_threshold", "corr_level")
-    scored = val.run_scores(rec)
+    return scored_records(val.run_scores(rec))
+
+
+def scored_records(scored: DataFrame) -> DataFrame:
+    """Run-log rows with the scores that :func:`validation.run_scores` adds."""
     return scored.select(*RUN_LOG_SCHEMA.fieldNames(), F.col("_accuracy").alias("accuracy"),
                          F.col("_up_recall").alias("up_recall"), F.col("_down_recall").alias("down_recall"),
                          F.col("_utility").alias("utility"))

@@ -9,6 +9,7 @@ evaluation for each setting of the grid and picks the best utility.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from panelcast.operators import validation as val
 from panelcast.plans import evaluation as ev
 from panelcast.plans.design import FeatureSetting, build_features, feature_matrix, settings_from_grid
-from panelcast.plans.models import LassoForest, LogisticL1, RbfSvm, lasso_mask
+from panelcast.plans.models import LassoForest, LogisticL1, RbfSvm, as_recipe, lasso_mask
 from panelcast.plans.panel import PanelInputs
 from panelcast.session import materialize
+from panelcast.sources.sinks import append_run_records, next_run_id, read_run_records
 
 # Feature settings of the three entry jobs: (lags, lookback, sector, threshold, corr_level).
 LOGISTIC_SETTING = FeatureSetting([2], 18, True, 0.9, 2)
@@ -158,29 +160,61 @@ def evaluate_setting(inputs: PanelInputs, setting: FeatureSetting, recipe, run_i
     return ev.run_record(preds, recipe, setting, run_id, design.n_cols, UTILITY_W)
 
 
-def feature_search(inputs: PanelInputs, grid: DataFrame, recipe=None) -> DataFrame:
-    """Evaluate every setting of the grid; the best utility is flagged."""
-    recipe = recipe or LogisticL1(C=1.0, balanced=True)
-    settings = settings_from_grid(grid)
-    return _flag_best(_evaluate_all(inputs, settings, recipe))
-
+def feature_search(inputs: PanelInputs, grid: DataFrame, recipe=None, log_path: str | None = None) -> DataFrame:
+    """Evaluate every setting of the grid; the best utility is flagged.
 
-SEARCH_THREADS = 4
+    With the run log at ``log_path``, each setting is logged when it is done, and
+    a search that was stopped goes on with the settings that the log lacks
+    (:func:`validation.pending_configs`).
+    """
+    recipe = as_recipe(recipe or LogisticL1(C=1.0, balanced=True))
+    return _flag_best(_search_round(inputs, settings_from_grid(grid), recipe, None, log_path))
 
 
-def _evaluate_all(inputs: PanelInputs, settings: list[FeatureSetting], recipe, family: str | None = None) -> DataFrame:
-    """Evaluate settings concurrently (each submits its own Spark jobs).
-    Settings that differ in their id alone share one evaluation."""
+SEARCH_THREADS = 4
+# Settings finish on several threads; one at a time takes run ids and appends.
+_LOGGING = threading.Lock()
+
+
+def _search_round(inputs: PanelInputs, settings: list[FeatureSetting], recipe, family: str | None,
+                  log_path: str | None) -> DataFrame:
+    """Records of all settings. Those that the log has are read from it."""
+    if not log_path:
+        return _evaluate_all(inputs, settings, recipe, family)
+    log = read_run_records(inputs.spark, log_path)
+    done = set() if log is None else {r[0] for r in log.where(F.col("model_name") == recipe.name).select("config_id").distinct().collect()}
+    pending = [s for s in settings if s.config_id not in done]
+    if pending:
+        _evaluate_all(inputs, pending, recipe, family, log_path)
+    ours = (F.col("model_name") == recipe.name) & F.col("config_id").isin([s.config_id for s in settings])
+    return ev.scored_records(val.latest_per_config(read_run_records(inputs.spark, log_path).where(ours)))
+
+
+def _log(records: list[DataFrame], log_path: str) -> None:
+    with _LOGGING:
+        spark = records[0].sparkSession
+        first = next_run_id(spark, log_path)
+        append_run_records(spark, log_path, ev._union([r.withColumn("run_id", F.lit(first + i)) for i, r in enumerate(records)]))
+
+
+def _evaluate_all(inputs: PanelInputs, settings: list[FeatureSetting], recipe, family: str | None = None,
+                  log_path: str | None = None) -> DataFrame:
+    """Evaluate settings concurrently (each submits its own Spark jobs), and log
+    each one that is done. Settings that differ in their id alone share one evaluation."""
     alike: dict[str, list[FeatureSetting]] = {}
     for s in settings:
         alike.setdefault(repr(replace(s, config_id=None)), []).append(s)
-    groups = list(alike.values())
-    tasks = [lambda s=g[0]: materialize(evaluate_setting(inputs, s, recipe, s.config_id, family)) for g in groups]
-    records = []
-    for group, record in zip(groups, ev.run_parallel(tasks, SEARCH_THREADS)):
+
+    def task(group: list[FeatureSetting]) -> list[DataFrame]:
+        record = materialize(evaluate_setting(inputs, group[0], recipe, group[0].config_id, family))
         ids = [c for c in ("run_id", "config_id") if c in record.columns]
-        records += [record.withColumns({c: F.lit(s.config_id).cast("long") for c in ids}) for s in group]
-    return ev._union(records)
+        records = [record.withColumns({c: F.lit(s.config_id).cast("long") for c in ids}) for s in group]
+        if log_path:
+            _log(records, log_path)
+        return records
+
+    done = ev.run_parallel([lambda g=g: task(g) for g in alike.values()], SEARCH_THREADS)
+    return ev._union([record for records in done for record in records])
 
 
 def _flag_best(records: DataFrame) -> DataFrame:
@@ -189,10 +223,11 @@ def _flag_best(records: DataFrame) -> DataFrame:
     return ranked.withColumn("best", F.col("_rank") == 1).drop("_rank")
 
 
-def staged_search(inputs: PanelInputs, grid: DataFrame, recipe=None) -> DataFrame:
+def staged_search(inputs: PanelInputs, grid: DataFrame, recipe=None, log_path: str | None = None) -> DataFrame:
     """Lags, then lookback, then threshold; each round fixes the last winner.
-    The first round builds lag features alone."""
-    recipe = recipe or LogisticL1(C=1.0, balanced=True)
+    The first round builds lag features alone. With ``log_path``, a log that only
+    this search writes, it goes on where it was stopped."""
+    recipe = as_recipe(recipe or LogisticL1(C=1.0, balanced=True))
     settings = settings_from_grid(grid)
     stages = [r["stage"] for r in grid.orderBy("config_id").select("stage").collect()]
     winner: FeatureSetting | None = None
@@ -207,7 +242,7 @@ def staged_search(inputs: PanelInputs, grid: DataFrame, recipe=None) -> DataFram
                                   for s in round_settings]
         if not round_settings:
             continue
-        scored = _flag_best(_evaluate_all(inputs, round_settings, recipe, "lags" if stage == "lag_period" else None).withColumn("stage", F.lit(stage)))
+        scored = _flag_best(_search_round(inputs, round_settings, recipe, "lags" if stage == "lag_period" else None, log_path).withColumn("stage", F.lit(stage)))
         out.append(scored)
         best = scored.where("best").select("config_id").first()
         if best is not None:

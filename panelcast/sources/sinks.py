@@ -80,11 +80,16 @@ def append_run_records(spark: SparkSession, log_path: str, records: DataFrame) -
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RUN_LOG_SCHEMA.fields]), ["run_id"])
 
 
-def next_run_id(spark: SparkSession, log_path: str) -> int:
-    """One more than the highest run id in the log; 1 for a log without runs."""
+def read_run_records(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """The run log at ``log_path``; None if there is none yet."""
     from panelcast.sources.tables import RUN_LOG_SCHEMA
 
-    log = _read_or_none(spark, log_path, RUN_LOG_SCHEMA)
+    return _read_or_none(spark, log_path, RUN_LOG_SCHEMA)
+
+
+def next_run_id(spark: SparkSession, log_path: str) -> int:
+    """One more than the highest run id in the log; 1 for a log without runs."""
+    log = read_run_records(spark, log_path)
     return 1 if log is None else (log.agg(F.max("run_id")).first()[0] or 0) + 1
 
 

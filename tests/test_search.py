@@ -1,9 +1,17 @@
 """Search bookkeeping: staged rounds fix the previous winner, and the best
 utility is flagged (model evaluation replaced by a made-up score)."""
 
+import datetime as dt
+from types import SimpleNamespace
+
+import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators import validation as val
+from panelcast.plans import evaluation as ev
 from panelcast.plans import runs
+from panelcast.sources.sinks import read_run_records
+from panelcast.sources.tables import RUN_LOG_SCHEMA
 
 
 def test_staged_search_fixes_each_winner(spark, monkeypatch):
@@ -59,3 +67,38 @@ def test_settings_alike_are_evaluated_once(spark, monkeypatch):
                                  "sector boolean, corr_threshold double, corr_level int")
     out = runs.feature_search(None, grid).orderBy("config_id").collect()
     assert [(r.run_id, r.config_id, r.best) for r in out] == [(1, 1, True), (2, 2, False)] and len(seen) == 1
+
+
+def test_a_stopped_search_goes_on_with_the_pending_settings(spark, monkeypatch, tmp_path):
+    stopped, seen = [True], []
+
+    def fake(inputs, setting, recipe, run_id, family=None):
+        if setting.config_id == 3 and stopped[0]:
+            raise RuntimeError("stopped")
+        seen.append(setting.config_id)
+        # Made-up counts: a longer lookback hits more often.
+        row = {f.name: None for f in RUN_LOG_SCHEMA.fields} | {
+            "run_id": run_id, "config_id": setting.config_id, "model_name": recipe.name, "time_ran": dt.datetime(2024, 1, 1), "w": 4.0,
+            "test_true_down": 10 + setting.lookback, "test_true_up": 10 + setting.lookback, "test_negative_down": 5, "test_negative_up": 5,
+            "validation_avg_accuracy": 0.5, "validation_std_accuracy": 0.1, "mwfv_test_avg_accuracy": 0.5, "mwfv_test_std_accuracy": 0.1}
+        return ev.scored_records(val.run_scores(spark.createDataFrame([tuple(row.values())], RUN_LOG_SCHEMA)))
+
+    monkeypatch.setattr(runs, "evaluate_setting", fake)
+    monkeypatch.setattr(runs, "SEARCH_THREADS", 1)
+    grid = spark.createDataFrame([(i, "lookback_period", [2], 5 + i, True, 0.95, 2) for i in range(1, 6)],
+                                 "config_id long, stage string, lag_period array<int>, lookback_period int, "
+                                 "sector boolean, corr_threshold double, corr_level int")
+    inputs, log = SimpleNamespace(spark=spark), str(tmp_path / "log")
+    with pytest.raises(RuntimeError):
+        runs.feature_search(inputs, grid, log_path=log)
+    pending = {r.config_id for r in val.pending_configs(read_run_records(spark, log), grid).collect()}
+    assert 3 in pending and seen and pending == {1, 2, 3, 4, 5} - set(seen)
+
+    stopped[0] = False
+    seen.clear()
+    found = runs.feature_search(inputs, grid, log_path=log).orderBy("config_id").collect()
+    assert set(seen) == pending
+    assert [(r.config_id, r.best) for r in found] == [(i, i == 5) for i in range(1, 6)]
+    assert sorted(r.run_id for r in found) == [1, 2, 3, 4, 5]
+    seen.clear()
+    assert runs.feature_search(inputs, grid, log_path=log).orderBy("config_id").collect() == found and not seen
