@@ -15,6 +15,7 @@ from panelcast.operators import quality as qual
 from panelcast.operators import validation as val
 from panelcast.operators import sector as sec
 from panelcast.operators import summaries as summ
+from panelcast.operators import vintages as vint
 from panelcast.operators.bars import current_bars
 from panelcast.operators.cleaning import dropped_series as _dropped, stock_missing_counts as _missing
 from panelcast.plans import clustering as clus
@@ -24,6 +25,7 @@ from panelcast.plans import forecast
 from panelcast.plans import market as mkt
 from panelcast.plans import runs
 from panelcast.plans import reduction as red
+from panelcast.plans import track_record as track
 from panelcast.plans.models import LassoForest, LogisticL1, RbfSvm
 from panelcast.plans.panel import PANEL_COLS, PANEL_SCHEMA, PanelInputs, StoredPanel
 from panelcast.plans.panel import clean_stock_panel as _clean_long, write_prepared_panel
@@ -252,6 +254,10 @@ def approx_active_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
     return qual.approx_active_tickers(read_daily_bars(spark, base_dir))
 
 
+def point_in_time_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return vint.point_in_time_returns(read_daily_bars(spark, base_dir))
+
+
 # ---------------------------------------------------------------- market views
 
 
@@ -325,6 +331,22 @@ def backtest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return val.backtest_summary(read_predictions(spark, base_dir))
 
 
+def write_run_records(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Add the record of each run that ``table`` (a new one if None) lacks, and read it."""
+    table = table or scratch_table(spark, "run-records")
+    records = track.run_records(read_predictions(spark, base_dir))
+    append_new_rows(spark, table, records, ["run_id"])
+    return spark.read.schema(records.schema).parquet(table)
+
+
+def trade_on_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return track.trade_on_predictions(_panel(spark, base_dir), read_predictions(spark, base_dir))
+
+
+def beats_chance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return track.beats_chance(read_predictions(spark, base_dir))
+
+
 def utility_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return val.utility_score(read_run_log(spark, base_dir))
 
@@ -417,6 +439,12 @@ def _setting(spark: SparkSession, base_dir: str, config_id: int):
     return found[0]
 
 
+def select_raw_features(spark: SparkSession, base_dir: str, contains: str = "Close", panel_dir: str | None = None) -> DataFrame:
+    """The untransformed panel on usable dates, with the target: metrics whose name
+    contains a text, upper and lower case apart."""
+    return design.raw_features(_panel(spark, base_dir, panel_dir=panel_dir), contains)
+
+
 def build_features(spark: SparkSession, base_dir: str, config_id: int = 29, panel_dir: str | None = None) -> DataFrame:
     """Long design rows of one search setting (full feature job)."""
     p = _panel(spark, base_dir, reuse=True, panel_dir=panel_dir)

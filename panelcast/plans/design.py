@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from panelcast.functions.expr import weekday_monday0
 from panelcast.operators import correlation as corr
 from panelcast.operators import features as feat
+from panelcast.operators.bars import PRICE_COLS
 from panelcast.operators.joins import bounded_side
 from panelcast.operators.sector import attach_sector
-from panelcast.plans.panel import PanelInputs
+from panelcast.plans.panel import PANEL_COLS, PanelInputs, panel_series
 from panelcast.session import materialize
 
 ID = ("date", "t", "ticker", "asset_type")
@@ -112,6 +113,22 @@ def series_feature_rows(inputs: PanelInputs, setting: FeatureSetting, family: st
     return rows.unionByName(_day_of_week(inputs))
 
 
+def raw_features(inputs: PanelInputs, contains: str = "") -> DataFrame:
+    """Rows of the clean panel whose metric contains a text, on dates on which the
+    target and every series, selected or not, have a value.
+
+    Kept stock series have no gaps and their returns lack the first date alone, so
+    the index and the target decide about the others. A return that is NULL for a
+    zero divisor costs no date.
+    """
+    prices = [c for c in PRICE_COLS if c != "volume"]
+    has_returns = not inputs.stocks.where(F.coalesce(*prices).isNotNull()).isEmpty()
+    whole = inputs.index.where(F.forall(F.array(*PRICE_COLS), lambda v: v.isNotNull()) & (F.col("t") >= int(has_returns)))
+    dates = whole.select("date").join(inputs.target.where(F.col("target").isNotNull()).select("date", "target"), "date")
+    rows = panel_series(inputs).where(F.col("metric").contains(contains))
+    return rows.join(inputs.date_side(dates), "date").select(*PANEL_COLS, "target")
+
+
 def aligned_rows(inputs: PanelInputs, rows: DataFrame) -> DataFrame:
     """Keep dates on which every series and the target have a value, and
     renumber them ``t = 0, 1, ...`` (the design-matrix rows)."""
