@@ -13,6 +13,7 @@ column is one ``(metric, entity)``; ``t`` numbers the usable dates from 0.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -23,7 +24,6 @@ from panelcast.operators import correlation as corr
 from panelcast.operators import features as feat
 from panelcast.operators.bars import PRICE_COLS
 from panelcast.operators.joins import bounded_side
-from panelcast.operators.sector import attach_sector
 from panelcast.plans.panel import PANEL_COLS, PanelInputs, panel_series
 from panelcast.session import materialize
 
@@ -80,39 +80,99 @@ def _pc_cells(prices: list[str]) -> dict:
             for c in prices}
 
 
+def _plain_cells(setting: FeatureSetting, family: str | None) -> dict:
+    """Cells of a setting that need no lookback window."""
+    if family is None:
+        return (_raw_cells(["volume"]) | _pc_cells(["close", "high", "low"])
+                | feat.lag_return_cells(setting.lags) | feat.forward_open_cells())
+    if family == "lags":
+        lags = feat.lag_return_cells(setting.lags) if setting.lags != [0] else {}
+        return _raw_cells(PRICE_COLS) | _pc_cells(["close", "high", "low", "open"]) | lags
+    if family == "lookback":
+        return _raw_cells(["volume"]) | _pc_cells(["close", "high", "low", "open"])
+    raise ValueError("family must be None, 'lags' or 'lookback'")
+
+
+def _lookback_cells(setting: FeatureSetting, family: str | None) -> dict:
+    """Cells of a setting's lookback window; they need the averages of ``with_ema``."""
+    if not setting.lookback or family == "lags":
+        return {}
+    vwap = feat.vwap_cell(setting.lookback) if family == "lookback" else {}
+    return feat.lookback_cells(setting.lookback, feat.EMA_COLS) | vwap
+
+
 def series_feature_rows(inputs: PanelInputs, setting: FeatureSetting, family: str | None = None) -> DataFrame:
     """Per-ticker feature rows before alignment: ``date, t, ticker, asset_type,
     metric, value``. ``family`` is None for the full job, or ``lags`` /
     ``lookback`` for the one-family job."""
-    lb = setting.lookback
     df = feat.with_returns(inputs.series)
-    if lb and family != "lags":
-        df = feat.with_ema(df, feat.EMA_COLS, lb)
-    cells: dict = {}
-    if family is None:
-        cells.update(_raw_cells(["volume"]))
-        cells.update(_pc_cells(["close", "high", "low"]))
-        cells.update(feat.lag_return_cells(setting.lags))
-        if lb:
-            cells.update(feat.lookback_cells(lb, feat.EMA_COLS))
-        cells.update(feat.forward_open_cells())
-    elif family == "lags":
-        cells.update(_raw_cells(["open", "high", "low", "close", "volume"]))
-        cells.update(_pc_cells(["close", "high", "low", "open"]))
-        if setting.lags != [0]:
-            cells.update(feat.lag_return_cells(setting.lags))
-    elif family == "lookback":
-        cells.update(_raw_cells(["volume"]))
-        cells.update(_pc_cells(["close", "high", "low", "open"]))
-        if lb:
-            cells.update(feat.lookback_cells(lb, feat.EMA_COLS))
-            cells.update(feat.vwap_cell(lb))
-    else:
-        raise ValueError("family must be None, 'lags' or 'lookback'")
-    rows = feat.to_long(df, cells, id_cols=ID)
+    lookback = _lookback_cells(setting, family)
+    if lookback:
+        df = feat.with_ema(df, feat.EMA_COLS, setting.lookback)
+    rows = feat.to_long(df, _plain_cells(setting, family) | lookback, id_cols=ID)
     return rows.unionByName(_day_of_week(inputs))
 
 
+def sector_sums(inputs: PanelInputs, rows: DataFrame) -> DataFrame:
+    """Feature rows summed per date, metric and sector: ``total`` of the ``n_values``
+    that are there, and ``n_rows`` series. Other series and stocks without a sector
+    have a NULL one; they count when dates are aligned.
+
+    The result grows with sectors and dates but not with stocks, so it is what gets
+    stored and read again, not the rows of all stocks.
+    """
+    known = inputs.sectors.where(F.col("sector").isNotNull()).select("ticker", "sector")
+    sector = F.when(F.col("asset_type") == "Stocks", F.col("sector")).alias("sector")
+    return (rows.join(bounded_side(known), "ticker", "left").groupBy("date", "t", "asset_type", "metric", sector)
+            .agg(F.sum("value").alias("total"), F.count("value").alias("n_values"), F.count("*").alias("n_rows")))
+
+
+class SharedSums:
+    """The :func:`sector_sums` of all settings of a search, made when first needed.
+
+    Features that settings have in common are computed once, and each lookback
+    once; a setting then only picks its metrics.
+    """
+
+    def __init__(self, inputs: PanelInputs, settings: list[FeatureSetting], family: str | None = None):
+        self._inputs, self._settings, self._family = inputs, settings, family
+        self._lock, self._sums = threading.Lock(), None
+
+    def of(self, setting: FeatureSetting) -> DataFrame:
+        with self._lock:
+            if self._sums is None:
+                self._sums = materialize(self._all())
+        names = [*_plain_cells(setting, self._family), *_lookback_cells(setting, self._family), "Day of Week"]
+        return self._sums.where(F.col("metric").isin(names))
+
+    def _all(self) -> DataFrame:
+        plain, series = {}, self._inputs.series
+        for s in self._settings:
+            plain |= _plain_cells(s, self._family)
+        sums = sector_sums(self._inputs, feat.to_long(feat.with_returns(series), plain, id_cols=ID).unionByName(_day_of_week(self._inputs)))
+        by_lookback = {s.lookback: _lookback_cells(s, self._family) for s in self._settings}
+        for lookback, cells in by_lookback.items():
+            if cells:
+                rows = feat.to_long(feat.with_ema(series, feat.EMA_COLS, lookback), cells, id_cols=ID)
+                sums = sums.unionByName(sector_sums(self._inputs, rows))
+        return sums
+
+
+def sector_means(inputs: PanelInputs, sums: DataFrame) -> DataFrame:
+    """Stock features averaged per sector, on the dates on which every series and
+    the target have a value, renumbered ``t = 0, 1, ...``.
+
+    Series have no gaps once they have begun, so the most rows that a group has on
+    any date is the number of its series.
+    """
+    groups = sums.groupBy("asset_type", "metric", "sector").agg(F.max("n_rows").alias("n"))
+    n_series = groups.agg(F.sum("n")).first()[0] or 0
+    full = sums.groupBy("date").agg(F.sum("n_values").alias("k")).where(F.col("k") == n_series).select("date")
+    means = sums.where(F.col("sector").isNotNull()).select(
+        "date", F.col("sector").alias("ticker"), F.lit("Sector").alias("asset_type"), "metric", (F.col("total") / F.col("n_values")).alias("value"))
+    return means.join(bounded_side(_numbered_dates(inputs, full)), "date")
+
+
 def raw_features(inputs: PanelInputs, contains: str = "") -> DataFrame:
     """Rows of the clean panel whose metric contains a text, on dates on which the
     target and every series, selected or not, have a value.
@@ -135,39 +195,37 @@ def aligned_rows(inputs: PanelInputs, rows: DataFrame) -> DataFrame:
     n_series = rows.select("ticker", "metric").distinct().count()
     full = (rows.where(F.col("value").isNotNull()).groupBy("date")
             .agg(F.count("*").alias("k")).where(F.col("k") == n_series).select("date"))
-    tgt = inputs.target.where(F.col("target").isNotNull()).select("date", "target", "label")
-    dates = full.join(tgt, "date").select(
-        "date", "target", "label", (F.row_number().over(Window.orderBy("date")) - 1).cast("long").alias("t"))
-    dates = materialize(dates)
-    return rows.drop("t").join(bounded_side(dates.select("date", "t")), "date")
+    return rows.drop("t").join(bounded_side(_numbered_dates(inputs, full)), "date")
 
 
-def _sector_average(inputs: PanelInputs, rows: DataFrame) -> DataFrame:
-    with_sector = attach_sector(rows.where(F.col("asset_type") == "Stocks"), inputs.sectors)
-    return (with_sector.groupBy("date", "t", "metric", "sector").agg(F.avg("value").alias("value"))
-            .select("date", "t", F.col("sector").alias("ticker"), F.lit("Sector").alias("asset_type"),
-                    "metric", "value"))
+def _numbered_dates(inputs: PanelInputs, dates: DataFrame) -> DataFrame:
+    """Those of ``dates`` that have a target, with their place ``t``."""
+    known = dates.join(inputs.target.where(F.col("target").isNotNull()).select("date"), "date")
+    return materialize(known.select("date", (F.row_number().over(Window.orderBy("date")) - 1).cast("long").alias("t")))
 
 
 def _prune(rows: DataFrame, threshold: float) -> DataFrame:
     """Drop series that correlate beyond ``threshold`` with an earlier series
-    of the same metric (entities in key order)."""
-    keys = rows.select("metric", "ticker").distinct()
-    pairs = corr.pairwise_correlation(rows, ["metric"], "ticker", threshold=threshold)
-    verdict = corr.prune_by_correlation(keys, pairs.select("metric", "key_a", "key_b"), ["metric"], "ticker")
-    dropped = verdict.where(~F.col("kept")).select("metric", "ticker")
-    return rows.join(dropped, ["metric", "ticker"], "left_anti")
+    of the same metric: by asset type, so the index comes before stocks, then by
+    ticker."""
+    rows = rows.withColumn("series", F.concat_ws("\t", "asset_type", "ticker"))
+    pairs = corr.pairwise_correlation(rows, ["metric"], "series", threshold=threshold)
+    dropped = pairs.select("metric", F.col("key_b").alias("series")).distinct()
+    return rows.join(dropped, ["metric", "series"], "left_anti").drop("series")
 
 
-def build_features(inputs: PanelInputs, setting: FeatureSetting, family: str | None = None) -> DataFrame:
+def build_features(inputs: PanelInputs, setting: FeatureSetting, family: str | None = None,
+                   shared: SharedSums | None = None) -> DataFrame:
     """Long design rows ``date, t, asset_type, entity, metric, value`` for one
-    setting, materialised (they feed several fits)."""
-    rows = materialize(series_feature_rows(inputs, setting, family))
-    rows = aligned_rows(inputs, rows)
+    setting, materialised (they feed several fits). A search passes the sums that
+    its settings share."""
     adds_features = family is None or (family == "lags" and setting.lags != [0]) or \
         (family == "lookback" and setting.lookback != 0)
     if setting.sector and adds_features:
-        rows = _sector_average(inputs, rows)
+        sums = shared.of(setting) if shared else materialize(sector_sums(inputs, series_feature_rows(inputs, setting, family)))
+        rows = sector_means(inputs, sums)
+    else:
+        rows = aligned_rows(inputs, materialize(series_feature_rows(inputs, setting, family)))
     if setting.prunes_features and adds_features:
         rows = materialize(rows)
         rows = _prune(rows, setting.corr_threshold)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import validation as val
 from panelcast.plans import evaluation as ev
-from panelcast.plans.design import FeatureSetting, build_features, feature_matrix, settings_from_grid
+from panelcast.plans.design import FeatureSetting, SharedSums, build_features, feature_matrix, settings_from_grid
 from panelcast.plans.models import LassoForest, LogisticL1, RbfSvm, as_recipe, lasso_mask
 from panelcast.plans.panel import PanelInputs
 from panelcast.session import materialize
@@ -40,9 +40,9 @@ WINDOW, HORIZON, TEST_SIZE, UTILITY_W = 200, 40, 0.2, 4.0
 class Design:
     """The design matrix of one setting, with its size and column index."""
 
-    def __init__(self, inputs: PanelInputs, setting: FeatureSetting, family: str | None = None):
+    def __init__(self, inputs: PanelInputs, setting: FeatureSetting, family: str | None = None, shared: SharedSums | None = None):
         self.setting = setting
-        self.long = build_features(inputs, setting, family)
+        self.long = build_features(inputs, setting, family, shared)
         self.matrix, self.index = feature_matrix(inputs, self.long)
         self.n = self.matrix.count()
         self.n_cols = self.index.count()
@@ -154,8 +154,8 @@ def lasso_select(design: Design, C: float = 0.01) -> DataFrame:
 
 
 def evaluate_setting(inputs: PanelInputs, setting: FeatureSetting, recipe, run_id: int,
-                     family: str | None = None) -> DataFrame:
-    design = Design(inputs, setting, family)
+                     family: str | None = None, shared: SharedSums | None = None) -> DataFrame:
+    design = Design(inputs, setting, family, shared)
     preds = ev.evaluate(design.matrix, recipe, run_id, design.n, TEST_SIZE, 5, WINDOW, HORIZON)
     return ev.run_record(preds, recipe, setting, run_id, design.n_cols, UTILITY_W)
 
@@ -204,9 +204,10 @@ def _evaluate_all(inputs: PanelInputs, settings: list[FeatureSetting], recipe, f
     alike: dict[str, list[FeatureSetting]] = {}
     for s in settings:
         alike.setdefault(repr(replace(s, config_id=None)), []).append(s)
+    shared = SharedSums(inputs, settings, family)
 
     def task(group: list[FeatureSetting]) -> list[DataFrame]:
-        record = materialize(evaluate_setting(inputs, group[0], recipe, group[0].config_id, family))
+        record = materialize(evaluate_setting(inputs, group[0], recipe, group[0].config_id, family, shared))
         ids = [c for c in ("run_id", "config_id") if c in record.columns]
         records = [record.withColumns({c: F.lit(s.config_id).cast("long") for c in ids}) for s in group]
         if log_path:

@@ -57,6 +57,8 @@ def merge_current_bars(spark: SparkSession, table_path: str, deliveries: DataFra
     merged = latest.select(*BAR_COLS, "month")
     if existing is not None:
         merged = _cut(merged)
+    # A month's rows come together, so it gets a few files and not one from every task.
+    merged = merged.hint("rebalance", "month")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(table_path))
 

@@ -17,7 +17,7 @@ from panelcast.sources.tables import RUN_LOG_SCHEMA
 def test_staged_search_fixes_each_winner(spark, monkeypatch):
     seen, families = [], {}
 
-    def fake(inputs, setting, recipe, run_id, family=None):
+    def fake(inputs, setting, recipe, run_id, family=None, shared=None):
         seen.append(setting)
         families[setting.config_id] = family
         assert recipe.balanced
@@ -41,7 +41,7 @@ def test_staged_search_fixes_each_winner(spark, monkeypatch):
 
 
 def test_feature_search_flags_one_best(spark, monkeypatch):
-    def fake(inputs, setting, recipe, run_id, family=None):
+    def fake(inputs, setting, recipe, run_id, family=None, shared=None):
         return spark.createDataFrame([(int(setting.config_id), float(setting.lookback))],
                                      "config_id long, utility double")
 
@@ -57,7 +57,7 @@ def test_feature_search_flags_one_best(spark, monkeypatch):
 def test_settings_alike_are_evaluated_once(spark, monkeypatch):
     seen = []
 
-    def fake(inputs, setting, recipe, run_id, family=None):
+    def fake(inputs, setting, recipe, run_id, family=None, shared=None):
         seen.append(setting.config_id)
         return spark.createDataFrame([(run_id, setting.config_id, 0.5)], "run_id long, config_id long, utility double")
 
@@ -72,7 +72,7 @@ def test_settings_alike_are_evaluated_once(spark, monkeypatch):
 def test_a_stopped_search_goes_on_with_the_pending_settings(spark, monkeypatch, tmp_path):
     stopped, seen = [True], []
 
-    def fake(inputs, setting, recipe, run_id, family=None):
+    def fake(inputs, setting, recipe, run_id, family=None, shared=None):
         if setting.config_id == 3 and stopped[0]:
             raise RuntimeError("stopped")
         seen.append(setting.config_id)

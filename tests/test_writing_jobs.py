@@ -26,3 +26,9 @@ def test_each_model_run_is_logged_under_its_own_id(spark, tmp_path, monkeypatch)
     jobs.run_logistic(spark, data_dir("sf0.001"), log)
     jobs.run_svm(spark, data_dir("sf0.001"), log)
     assert sorted((r.run_id, r.model_name) for r in spark.read.parquet(log).collect()) == [(1, "LogisticRegression"), (2, "SVC")]
+
+
+def test_a_month_of_bars_has_few_files(spark, tmp_path):
+    jobs.ingest_daily_bars(spark, data_dir("sf0.01"), str(tmp_path / "bars"))
+    files = [len(list(month.glob("*.parquet"))) for month in (tmp_path / "bars").glob("month=*")]
+    assert len(files) > 12 and max(files) <= 2
