@@ -13,8 +13,14 @@ A series is ``(group..., key)`` with values at integer positions (calendar
 
 Correlation is pairwise-complete: only positions where both series have a
 value count. It is NULL with fewer than two shared positions or zero variance
-on them. Every block pair holds at most ``2 * block_size`` series, so no task
+on them. Every block pair holds about ``2 * block_size`` series, so no task
 grows with the number of series, and no single group or date is a hot key.
+
+With a threshold, most block pairs need no comparison. The correlation of two
+series without gaps is the cosine of the angle between them, and angles obey the
+triangle inequality. So series are put in blocks with others that are near the
+same reference series, and a pair of blocks is left out if the angles to some
+reference series are too far apart for any of its pairs. That is exact.
 """
 
 from __future__ import annotations
@@ -25,11 +31,15 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.session import materialize
+
 DEFAULT_BLOCK = 128
+#: Reference series per group.
+REFERENCES = 32
 
 # The per-block function runs in Python workers; shipping this module by value
 # means executors need only NumPy and pandas, not an installed copy of the package.
@@ -66,7 +76,7 @@ def _pair_stats(xa, ma, xb, mb):
     return np.clip(corr, -1.0, 1.0), n
 
 
-def _block_pair_fn(group_cols: list[str], threshold: float | None, diagonal: bool):
+def _block_pair_fn(group_cols: list[str], threshold: float | None, diagonal: bool, earliest: bool):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         cols = [*group_cols, "key_a", "key_b", "corr", "n"]
         if pdf.empty:
@@ -95,20 +105,86 @@ def _block_pair_fn(group_cols: list[str], threshold: float | None, diagonal: boo
         out = pd.DataFrame({"key_a": first, "key_b": second,
                             "corr": np.where(np.isnan(c), None, c).astype(object),
                             "n": n[ii, jj].astype(np.int64)})
+        if earliest:
+            out = out.sort_values("key_a").drop_duplicates("key_b")
         for g in group_cols:
             out.insert(0, g, pdf[g].iloc[0])
         return out[cols]
     return run
 
 
+def _unit(values: np.ndarray) -> np.ndarray | None:
+    """Deviations from the mean with length 1; None for a constant series."""
+    x = values - values.mean()
+    length = np.linalg.norm(x)
+    return x / length if length > 1e-9 * max(np.abs(values).max(), 1e-300) * math.sqrt(len(x)) else None
+
+
+def _with_angles(series: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Add ``_angles`` to the group's reference series; NULL for a series with gaps
+    or without variance.
+
+    References are the ``REFERENCES`` series without gaps whose keys have the lowest
+    hashes; a group's few are joined to its series.
+    """
+    first = Window.partitionBy(*group_cols).orderBy(F.xxhash64("_key"), "_key")
+    length = series.groupBy(*group_cols).agg(F.max(F.size("_ts")).alias("_length"))
+    whole = series.join(length, group_cols).where(F.size("_ts") == F.col("_length"))
+    chosen = whole.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= REFERENCES)
+    references = chosen.groupBy(*group_cols).agg(F.sort_array(F.collect_list(F.struct("_n", "_ts", "_vs"))).alias("_refs"))
+
+    def angles(ts: pd.Series, vs: pd.Series, refs: pd.Series) -> pd.Series:
+        known, out = {}, []
+        for t, v, ref in zip(ts, vs, refs):
+            at = ref[0]["_ts"]
+            key = (ref[0]["_vs"].tobytes(), len(ref))
+            if key not in known:
+                units = [_unit(np.asarray(r["_vs"], float)) for r in ref if np.array_equal(r["_ts"], at)]
+                known[key] = np.array([u for u in units if u is not None])
+            x = _unit(np.asarray(v, float)) if np.array_equal(t, at) else None
+            out.append(None if x is None or not len(known[key]) else np.arccos(np.clip(known[key] @ x, -1, 1)))
+        return pd.Series(out, dtype=object)
+
+    return series.join(references, group_cols).withColumn("_angles", F.pandas_udf(angles, "array<double>")("_ts", "_vs", "_refs")).drop("_refs")
+
+
+def _near_blocks(series: DataFrame, group_cols: list[str], threshold: float, block_size: int) -> DataFrame:
+    """``series`` in blocks (``_blk``), once for each pair of blocks (``_lo``,
+    ``_hi``) that may hold two series correlated beyond the threshold."""
+    widest = math.acos(min(threshold, 1.0)) + 1e-6
+    # A cell holds series at about one angle to the reference that they are nearest to, or opposite; -1 those without angles.
+    nearest = F.array_min(F.transform("_angles", lambda a, i: F.struct(F.least(a, F.lit(math.pi) - a).alias("off"), i.alias("i"), a.alias("angle"))))
+    cell = F.floor(nearest["angle"] / widest) * REFERENCES + nearest["i"]
+    series = _with_angles(series, group_cols).withColumn("_near", F.coalesce(cell, F.lit(-1)).cast("long"))
+    sizes = series.groupBy(*group_cols, "_near").agg(F.ceil(F.count("*") / block_size).alias("_parts"))
+    part = F.pmod(F.xxhash64("_key"), F.col("_parts"))
+    series = materialize(series.join(sizes, [*group_cols, "_near"]).withColumn("_blk", F.shiftleft("_near", 32) + part).drop("_near", "_parts"))
+
+    angle = series.select(*group_cols, "_blk", F.posexplode_outer("_angles").alias("_i", "_a")).groupBy(*group_cols, "_blk", "_i").agg(
+        F.min("_a").alias("low"), F.max("_a").alias("high"))
+    blocks = angle.groupBy(*group_cols, "_blk").agg(F.sort_array(F.collect_list(F.struct("_i", "low", "high"))).alias("_range"))
+
+    def may_meet(mirrored: bool) -> Column:
+        def near(a: Column, b: Column) -> Column:
+            low, high = (F.lit(math.pi) - b["high"], F.lit(math.pi) - b["low"]) if mirrored else (b["low"], b["high"])
+            return F.coalesce((a["low"] - high <= widest) & (low - a["high"] <= widest), F.lit(True))
+        return F.forall(F.zip_with("_range", "_other", near), lambda x: x)
+
+    other = blocks.select(*group_cols, F.col("_blk").alias("_hi"), F.col("_range").alias("_other"))
+    pairs = blocks.withColumnRenamed("_blk", "_lo").join(other, group_cols).where(F.col("_lo") <= F.col("_hi")).where(may_meet(False) | may_meet(True))
+    sides = F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_blk")
+    return series.drop("_angles").join(pairs.select(*group_cols, "_lo", "_hi", sides), [*group_cols, "_blk"])
+
+
 def pairwise_correlation(values: DataFrame, group_cols: list[str], key: str, pos: str = "t",
                          value: str = "value", threshold: float | None = None,
-                         diagonal: bool = False, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                         diagonal: bool = False, earliest: bool = False, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Correlation of every pair of series within each group.
 
     Returns ``group..., key_a, key_b, corr, n`` with ``key_a < key_b``
     (byte order), only pairs with ``abs(corr) > threshold`` when a threshold
-    is given, and the diagonal when ``diagonal`` is set.
+    is given, and the diagonal when ``diagonal`` is set. ``earliest`` is for pruning:
+    for each ``key_b``, a pair of blocks then returns the smallest ``key_a`` alone.
     """
     pts = values.where(F.col(value).isNotNull()).select(*group_cols, F.col(key).alias("_key"),
                                                         F.col(pos).cast("int").alias("_t"),
@@ -117,18 +193,22 @@ def pairwise_correlation(values: DataFrame, group_cols: list[str], key: str, pos
         F.sort_array(F.collect_list(F.struct("_t", "_v"))).alias("_p"))
     series = series.select(*group_cols, "_key", F.col("_p._t").alias("_ts"), F.col("_p._v").alias("_vs"))
     # Number of blocks from the largest group's series count (one scalar).
+    series = materialize(series)
     largest = series.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
     nb = max(1, int(math.ceil(largest / block_size)))
-    series = series.withColumn("_blk", F.pmod(F.xxhash64("_key"), F.lit(nb)).cast("int"))
-    partners = F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("_p")
-    spread = series.select("*", partners).select(
-        "*", F.least("_blk", "_p").alias("_lo"), F.greatest("_blk", "_p").alias("_hi")).drop("_p")
+    if threshold is not None and nb > 1:
+        spread = _near_blocks(series, group_cols, threshold, block_size)
+    else:
+        series = series.withColumn("_blk", F.pmod(F.xxhash64("_key"), F.lit(nb)).cast("int"))
+        partners = F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("_p")
+        spread = series.select("*", partners).select(
+            "*", F.least("_blk", "_p").alias("_lo"), F.greatest("_blk", "_p").alias("_hi")).drop("_p")
     schema = T.StructType(
         [values.schema[g] for g in group_cols]
         + [T.StructField("key_a", values.schema[key].dataType),
            T.StructField("key_b", values.schema[key].dataType),
            T.StructField("corr", T.DoubleType()), T.StructField("n", T.LongType())])
-    fn = _block_pair_fn(group_cols, threshold, diagonal)
+    fn = _block_pair_fn(group_cols, threshold, diagonal, earliest)
     return spread.groupBy(*group_cols, "_lo", "_hi").applyInPandas(fn, schema)
 
 
@@ -142,7 +222,7 @@ def full_matrix(pairs: DataFrame, group_cols: list[str]) -> DataFrame:
 def prune_by_correlation(keys: DataFrame, pairs: DataFrame, group_cols: list[str], key: str) -> DataFrame:
     """A series is dropped if it correlates beyond the threshold with any
     earlier series (key order), whether that one is dropped or not. ``pairs``
-    holds only the pairs beyond the threshold. Returns ``kept`` and ``by``,
+    holds only pairs beyond the threshold, the earliest ones at least. Returns ``kept`` and ``by``,
     the earliest such earlier key."""
     first_by = pairs.groupBy(*group_cols, F.col("key_b").alias(key)).agg(F.min("key_a").alias("by"))
     return (keys.join(first_by, [*group_cols, key], "left")

@@ -209,7 +209,7 @@ def _prune(rows: DataFrame, threshold: float) -> DataFrame:
     of the same metric: by asset type, so the index comes before stocks, then by
     ticker."""
     rows = rows.withColumn("series", F.concat_ws("\t", "asset_type", "ticker"))
-    pairs = corr.pairwise_correlation(rows, ["metric"], "series", threshold=threshold)
+    pairs = corr.pairwise_correlation(rows, ["metric"], "series", threshold=threshold, earliest=True)
     dropped = pairs.select("metric", F.col("key_b").alias("series")).distinct()
     return rows.join(dropped, ["metric", "series"], "left_anti").drop("series")
 

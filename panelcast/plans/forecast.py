@@ -59,7 +59,7 @@ def forecast_next_session(inputs: PanelInputs, setting: FeatureSetting = FORECAS
     if labels < 2:
         return nothing
     learned = means.join(inputs.date_side(training.select("t")), "t")
-    pairs = pairwise_correlation(learned, ["metric"], "sector", threshold=setting.corr_threshold)
+    pairs = pairwise_correlation(learned, ["metric"], "sector", threshold=setting.corr_threshold, earliest=True)
     kept = prune_by_correlation(series, pairs.select("metric", "key_a", "key_b"), ["metric"], "sector").where("kept")
     columns = materialize(kept.select("metric", "sector", F.row_number().over(Window.orderBy("metric", "sector")).alias("pos")))
 

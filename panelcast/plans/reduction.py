@@ -27,8 +27,8 @@ def correlated_stock_pairs(inputs: PanelInputs, threshold: float = 0.95) -> Data
 
 def prune_correlated_tickers(inputs: PanelInputs, threshold: float = 0.95) -> DataFrame:
     keys = inputs.stocks.where(F.col("close").isNotNull()).select("ticker").distinct()
-    pairs = correlated_stock_pairs(inputs, threshold).select(
-        F.col("ticker_a").alias("key_a"), F.col("ticker_b").alias("key_b"))
+    ret = close_returns(inputs).withColumn("_g", F.lit("Close PC"))
+    pairs = corr.pairwise_correlation(ret, ["_g"], "ticker", threshold=threshold, earliest=True)
     return corr.prune_by_correlation(keys, pairs, [], "ticker")
 
 
@@ -69,6 +69,6 @@ def prune_correlated_sector_features(inputs: PanelInputs, threshold: float = 0.9
                                      metrics: list[str] | None = None) -> DataFrame:
     series = sector_feature_series(inputs, metrics or SECTOR_PRUNE_METRICS)
     keys = series.select("metric", "sector").distinct()
-    pairs = corr.pairwise_correlation(series, ["metric"], "sector", threshold=threshold)
+    pairs = corr.pairwise_correlation(series, ["metric"], "sector", threshold=threshold, earliest=True)
     return corr.prune_by_correlation(keys, pairs.select("metric", "key_a", "key_b"), ["metric"], "sector") \
         .select("metric", "sector", "kept")
