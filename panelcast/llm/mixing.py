@@ -44,11 +44,11 @@ def copies_of(rate: Column, key: Column) -> Column:
 
 def _with_copies(rows: DataFrame, targets: DataFrame, seed: int, most: float) -> DataFrame:
     """``rows`` (``_id``, ``_source``, ``_size`` and more) with their source's
-    size and target, and ``copies``."""
-    targets = targets.withColumnRenamed("source", "_of")
-    rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
+    ``_source_size`` and ``_target``, and ``_copies``."""
+    targets = targets.select(F.col("source").alias("_of"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"))
+    rate = F.when(F.col("_source_size") > 0, F.least(F.col("_target") / F.col("_source_size"), F.lit(float(most)))).otherwise(0.0)
     key = F.xxhash64(F.lit(seed), "_id", "_source", "_size")
-    return rows.join(targets, F.col("_source").eqNullSafe(F.col("_of"))).withColumn("copies", copies_of(rate, key))
+    return rows.join(targets, F.col("_source").eqNullSafe(F.col("_of"))).withColumn("_copies", copies_of(rate, key))
 
 
 def _sized(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
@@ -69,7 +69,7 @@ def mix_plan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     targets = source_targets(rows.select(F.col("_source").alias("source"), F.col("_size").alias("size")), weights, share, most)
     return _with_copies(rows, targets, seed, most).select(
         F.col("_id").alias(id_column), F.col("_source").alias("source"), F.col("_size").alias("size"),
-        "source_size", "target", "copies")
+        F.col("_source_size").alias("source_size"), F.col("_target").alias("target"), F.col("_copies").alias("copies"))
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
@@ -84,5 +84,5 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     sizes = rows.select(F.col("_source").alias("source"), F.col("_size").alias("size"))
     targets = stored(source_targets(sizes, weights, share, most), "targets")
     return (_with_copies(rows, targets, seed, most)
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -208,3 +208,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     rules = rules_from_labels(docs, labels, id_column=id_column, text_column=text_column)
     return with_counts(docs, text_column).withColumn("base_failed", base_failed()).withColumn(
         "kept", ~F.col("base_failed") & verdict(rules))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with their own columns
+    as they were, whatever these are called. An empty table stays empty."""
+    rules = rules_from_labels(docs, labels, id_column=id_column, text_column=text_column)
+    return with_counts(docs, text_column).where(~base_failed() & verdict(rules)).select(*[F.col(f"`{c}`") for c in docs.columns])
