@@ -15,8 +15,7 @@ from panelcast.llm.tables import stored
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the quality rules learned from the ``labels`` table."""
-    judged = quality.judge_quality(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
-    return judged.where("kept").select(*docs.columns)
+    return quality.good_documents(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
