@@ -15,14 +15,18 @@ GROUPS_PER_TASK = 200_000
 LARGE = 0.02
 #: ... and one with more than this part is split.
 SPLIT = 0.25
+#: How much bytes, tokens and rows count when a shard is chosen.
+WEIGHTS = np.array([1, 0.001, 0.001])
 
 
 def place(items: np.ndarray, room: np.ndarray) -> np.ndarray:
     """Vector bin packing: the shard of each item, largest first, where the dot
-    product of the item and the room left is highest. ``room`` is used up."""
+    product of the item and the room left is highest. ``room`` is used up.
+
+    Bytes count most, so that shards differ least in them."""
     shards = np.zeros(len(items), np.int32)
-    for at in np.argsort(-items.sum(axis=1), kind="stable"):
-        shards[at] = to = (room @ items[at]).argmax()
+    for at in np.argsort(-items @ WEIGHTS, kind="stable"):
+        shards[at] = to = (room @ (items[at] * WEIGHTS)).argmax()
         room[to] -= items[at]
     return shards
 
@@ -48,7 +52,9 @@ def shard_documents(docs: DataFrame, shards: int = 24, id_column: str = "doc_id"
     large = groups.where(part > LARGE).orderBy("group").collect()
     room = np.ones((shards, 3))
     parts = [(g.group, np.array([g.size, g.tokens, g.rows]) / a_shard) for g in large]
-    parts = [(group, x / n) for group, x in parts for n in [max(1, int(np.ceil(x.max() / SPLIT)))] for _ in range(n)]
+    # No part is without rows, and each one counts with the rows that it will get.
+    counts = [(g.rows, min(g.rows, max(1, int(np.ceil(x.max() / SPLIT))))) for g, (_, x) in zip(large, parts)]
+    parts = [(group, x * (rows // n + (k < rows % n)) / rows) for (group, x), (rows, n) in zip(parts, counts) for k in range(n)]
     placed: dict[int, list[int]] = {}
     for (group, _), shard in zip(parts, place(np.array([x for _, x in parts]).reshape(-1, 3), room)):
         placed.setdefault(group, []).append(int(shard))
@@ -67,8 +73,11 @@ def shard_documents(docs: DataFrame, shards: int = 24, id_column: str = "doc_id"
     small = groups.where(part <= LARGE).repartition(tasks, "group").mapInArrow(deal, "group long, shard int")
     # ``of_large`` is bounded by the number of shards, not by the corpus.
     marked = rows.join(F.broadcast(of_large), "group", "left")
-    several = marked.where("shards IS NOT NULL").withColumn(
-        "shard", F.element_at("shards", (F.pmod(F.xxhash64("id", "size"), F.size("shards")) + 1).cast("int")))
+    # Rows of a split group are numbered, in parts if they are many, and take its shards in turn.
+    hand = F.pmod(F.xxhash64("id", "size"), F.lit(-(-int(total[2]) // GROUPS_PER_TASK) or 1))
+    number = F.row_number().over(Window.partitionBy("group", "hand").orderBy("id")) - 1 + F.col("hand")
+    several = marked.where("shards IS NOT NULL").withColumn("hand", hand).withColumn(
+        "shard", F.element_at("shards", (number % F.size("shards") + 1).cast("int"))).drop("hand")
     both = several.drop("shards").unionByName(marked.where("shards IS NULL").drop("shards").join(small, "group"))
 
     # Slots: places within deals of a shard, after the rows of earlier deals.

@@ -35,3 +35,15 @@ def test_a_text_of_a_third_of_all_rows_is_split(spark):
 def test_odd_rows(odd_documents):
     check(odd_documents, 3, None)
     assert sharding.shard_documents(odd_documents.limit(0)).count() == 0
+
+
+def test_few_documents_of_very_different_length_are_even(spark):
+    # The longest text nearly fills a shard, so it should have one almost to itself.
+    docs = spark.range(160).selectExpr("id AS doc_id", "repeat(concat(id, ' '), cast(if(id = 7, 3000, if(id = 8, 1500, 10 + id * id % 397)) AS int)) AS text")
+    check(docs, 20, 0.05)
+
+
+def test_copies_of_a_long_text_take_turns(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "if(id < 7, repeat('long ', 5000), concat('short ', id)) AS text")
+    rows = sharding.shard_documents(docs, 7).where("doc_id < 7").collect()
+    assert sorted(r.shard for r in rows) == list(range(7))
