@@ -39,26 +39,20 @@ class LanguageModel:
     prior: np.ndarray
     found: dict[bytes | str, list[tuple[int, float]]]
 
-    def of_word(self, word: bytes) -> list[float]:
-        """Scores of a known word, or else the mean of its longest known parts."""
-        known = [self.found[word]] if word in self.found else []
-        for parts in () if known else _parts(word.decode(errors="replace")):
-            known = [self.found[p] for p in parts if p in self.found]
-            if known:
-                break
+    def scores_of(self, item: bytes | str) -> tuple[float, ...]:
+        """The log frequencies of a known word or part in all languages."""
         scores = [0.0] * len(self.languages)
-        for entry in known:
-            for language, more in entry:
-                scores[language] += more / len(known)
-        return scores
+        for language, above in self.found[item]:
+            scores[language] = above
+        return tuple(scores)
 
 
 def _parts(word: str) -> Iterator[list[str]]:
-    """Distinct parts of a word, the longest ones first; a blank marks its ends."""
+    """Parts of a word, the longest ones first; a blank marks its ends."""
     word = f" {word} "
     for size in range(LONGEST_PART, 1, -1):
-        yield list(dict.fromkeys(word[i : i + size] for i in range(len(word) - size + 1)))
-    yield list(dict.fromkeys(word[1:-1]))
+        yield [word[i : i + size] for i in range(len(word) - size + 1)]
+    yield list(word[1:-1])
 
 
 class _WordScores(dict):
@@ -66,15 +60,26 @@ class _WordScores(dict):
 
     def __init__(self, model: LanguageModel) -> None:
         super().__init__()
-        self.model, self.scores = model, np.zeros((1024, len(model.languages)))
+        self.model, self.scores, self.parts = model, np.zeros((1024, len(model.languages))), {}
 
     def __missing__(self, word: bytes) -> int:
         row = self[word] = len(self)
         if row == len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        self.scores[row] = self.model.of_word(word)
+        self.scores[row] = self._score(word)
         return row
 
+    def _score(self, word: bytes) -> tuple[float, ...] | list[float] | float:
+        """Scores of a known word, or else the mean of its longest known parts."""
+        found, seen = self.model.found, self.parts
+        if word in found:
+            return self.model.scores_of(word)
+        for parts in _parts(word.decode(errors="replace")):
+            known = [seen.get(p) or seen.setdefault(p, self.model.scores_of(p)) for p in parts if p in found]
+            if known:
+                return [sum(scores) / len(known) for scores in zip(*known)]
+        return 0.0
+
     def total(self, words: list[bytes]) -> np.ndarray:
         if len(self) > min(TERMS_HELD, _CELLS // len(self.model.languages)):
             self.clear()
@@ -95,7 +100,7 @@ def learn_languages(docs: DataFrame, text_column: str = "text", lang_column: str
             for lang, word in zip(*(c.to_pylist() for c in batch.columns)):
                 for size, found in zip(range(LONGEST_PART, 0, -1), _parts(word.decode(errors="replace"))):
                     held -= len(counts[lang, size])
-                    counts[lang, size].update(found)
+                    counts[lang, size].update(set(found))
                     held += len(counts[lang, size])
                 if held > TERMS_HELD:
                     yield from counted(counts)

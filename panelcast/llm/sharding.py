@@ -58,7 +58,7 @@ def shard_documents(docs: DataFrame, shards: int = 24, id_column: str = "doc_id"
     placed: dict[int, list[int]] = {}
     for (group, _), shard in zip(parts, place(np.array([x for _, x in parts]).reshape(-1, 3), room)):
         placed.setdefault(group, []).append(int(shard))
-    of_large = docs.sparkSession.createDataFrame(list(placed.items()), "group long, shards array<int>")
+    of_large = docs.sparkSession.createDataFrame([(g.group, placed[g.group], g.rows) for g in large], "group long, shards array<int>, rows long")
 
     room = np.maximum(room, 0)
     room /= np.maximum(room.sum(axis=0), 1e-12)
@@ -73,12 +73,12 @@ def shard_documents(docs: DataFrame, shards: int = 24, id_column: str = "doc_id"
     small = groups.where(part <= LARGE).repartition(tasks, "group").mapInArrow(deal, "group long, shard int")
     # ``of_large`` is bounded by the number of shards, not by the corpus.
     marked = rows.join(F.broadcast(of_large), "group", "left")
-    # Rows of a split group are numbered, in parts if they are many, and take its shards in turn.
-    hand = F.pmod(F.xxhash64("id", "size"), F.lit(-(-int(total[2]) // GROUPS_PER_TASK) or 1))
+    # Rows of a split group take its shards in turn; those of a large one are dealt in hands of about 200.
+    hand = F.pmod(F.xxhash64("id", "size"), F.ceil(F.col("rows") / 200))
     number = F.row_number().over(Window.partitionBy("group", "hand").orderBy("id")) - 1 + F.col("hand")
     several = marked.where("shards IS NOT NULL").withColumn("hand", hand).withColumn(
         "shard", F.element_at("shards", (number % F.size("shards") + 1).cast("int"))).drop("hand")
-    both = several.drop("shards").unionByName(marked.where("shards IS NULL").drop("shards").join(small, "group"))
+    both = several.drop("shards", "rows").unionByName(marked.where("shards IS NULL").drop("shards", "rows").join(small, "group"))
 
     # Slots: places within deals of a shard, after the rows of earlier deals.
     deals = -(-int(total[2]) // (shards * GROUPS_PER_TASK)) or 1
