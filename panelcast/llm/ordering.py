@@ -118,12 +118,31 @@ def write_in_training_order(docs: DataFrame, path: str, tokenizer_file: str, len
      .write.partitionBy("shard").option("lineSep", "\0").text(path))
 
 
-def read_in_training_order(spark: SparkSession, path: str, length: int = 2048) -> DataFrame:
+def _shards_from(spark: SparkSession, path: str, first_slot: int, record_bytes: int) -> list[str]:
+    """Folders of the shards that hold ``first_slot`` and later ones. All shards but
+    the last are as long as the first one, so its size tells where a slot lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    numbers = sorted(int(f.getPath().getName().removeprefix("shard=")) for f in files.listStatus(folder) if f.isDirectory())
+    if not numbers:
+        return []
+    slots = files.getContentSummary(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/shard=0")).getLength() // record_bytes
+    return [f"{path}/shard={n}" for n in numbers if n >= first_slot // slots]
+
+
+def read_in_training_order(spark: SparkSession, path: str, length: int = 2048, first_slot: int = 0) -> DataFrame:
     """The records of written shards: ``slot``, ``doc_id``, ``start`` and ``ids``
-    (little-endian unsigned 16-bit)."""
+    (little-endian unsigned 16-bit).
+
+    A run that was stopped goes on at ``first_slot``: shards before it are not opened.
+    """
     def fields(record: bytes) -> tuple:
         slot, row, start = np.frombuffer(record, TRAILER, 1, 2 * length)[0].tolist()
         return slot, None if row == -1 else row, start, bytearray(record[: 2 * length])
 
-    records = spark.sparkContext.binaryRecords(f"{path}/shard=*", 2 * length + TRAILER.itemsize)
-    return spark.createDataFrame(records.map(fields), "slot long, doc_id long, start long, ids binary")
+    columns, record_bytes = "slot long, doc_id long, start long, ids binary", 2 * length + TRAILER.itemsize
+    shards = _shards_from(spark, path, first_slot, record_bytes) if first_slot else [f"{path}/shard=*"]
+    if not shards:
+        return spark.createDataFrame([], columns)
+    records = spark.createDataFrame(spark.sparkContext.binaryRecords(",".join(shards), record_bytes).map(fields), columns)
+    return records.where(F.col("slot") >= first_slot) if first_slot else records

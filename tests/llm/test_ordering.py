@@ -39,3 +39,13 @@ def test_shards_hold_every_id_in_slot_order(odd_documents, tmp_path, spark):
 def test_empty_table(odd_documents, tmp_path):
     ordering.write_in_training_order(odd_documents.limit(0), f"{tmp_path}/none", tokenizer_file())
     assert not list(tmp_path.glob("none/shard=*"))
+
+
+def test_a_read_goes_on_at_any_slot(odd_documents, tmp_path, spark):
+    ordering.write_in_training_order(odd_documents.coalesce(2), f"{tmp_path}/out", tokenizer_file(), length=2048, shards=4)
+    rows = ordering.read_in_training_order(spark, f"{tmp_path}/out").orderBy("slot").collect()
+    a_shard = -(-len(rows) // 4)
+    for first in (1, a_shard - 1, a_shard, 2 * a_shard + 1, len(rows) - 1, len(rows) + 5 * a_shard):
+        assert ordering.read_in_training_order(spark, f"{tmp_path}/out", first_slot=first).orderBy("slot").collect() == rows[first:]
+        opened = ordering._shards_from(spark, f"{tmp_path}/out", first, 2 * 2048 + ordering.TRAILER.itemsize)
+        assert opened == [f"{tmp_path}/out/shard={k}" for k in range(first // a_shard, 4)]
