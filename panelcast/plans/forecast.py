@@ -45,7 +45,7 @@ def forecast_next_session(inputs: PanelInputs, setting: FeatureSetting = FORECAS
     """
     spark = inputs.spark
     nothing = spark.createDataFrame([], FORECAST_SCHEMA)
-    recipe = recipe or LogisticL1(C=1.0, balanced=True, max_iter=2000, tol=1e-9)
+    recipe = recipe or LogisticL1(C=1.0, balanced=True, max_iter=1500, tol=1e-9)
     means = materialize(sector_features(inputs, setting))
     series = means.select("metric", "sector").distinct()
     complete = means.groupBy("date", "t").agg(F.count("*").alias("n")).where(F.col("n") == series.count()).select("date", "t")
