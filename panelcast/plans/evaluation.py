@@ -3,8 +3,8 @@
 Every split is a range of design-matrix positions ``t``: the hold-out split
 (last fifth), expanding cross-validation folds inside the training part, and
 walk-forward backtest windows. Each split refits the whole recipe on its own
-training rows. All fits of a small matrix run in one Spark job, a task each.
-Fits of a large one, or of a recipe that needs MLlib, are Spark jobs of their own,
+training rows. L1 logistic models of all splits are fitted together, and so are
+those that select a forest's features. Other fits are Spark jobs of their own,
 submitted concurrently from a small thread pool.
 
 All predictions land in one table with the schema of the ``predictions``
@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators import validation as val
-from panelcast.plans.many_fits import fit_splits, fits_in_tasks
-from panelcast.plans.models import LassoForest, as_recipe
+from panelcast.plans.joint_fits import label_splits, split_coefficients
+from panelcast.plans.models import LassoForest, LogisticL1, as_recipe, lasso_mask
 from panelcast.session import materialize
 from panelcast.sources.tables import RUN_LOG_SCHEMA
 
@@ -93,18 +93,27 @@ def predictions(matrix: DataFrame, recipe, run_id: int, n: int, plan: list[tuple
     """Predictions of ``recipe``, refitted for each step of a :func:`split_plan`.
     An MLlib estimator may take the place of the recipe."""
     recipe = as_recipe(recipe)
-    if hasattr(recipe, "classify") and fits_in_tasks(matrix, n):
-        return materialize(fit_splits(matrix, [(recipe, run_id, *step) for step in plan]))
+    return _fit_all(matrix, [(recipe, run_id, *step) for step in plan])
 
-    def job(step):
-        stage, fold, lo, hi, roles = step
-        fitted = recipe.fit(rows_between(matrix, lo, hi))
+
+def _fit_all(matrix: DataFrame, fits: list[tuple]) -> DataFrame:
+    """Materialised predictions of fits, each a recipe, a run id and a step of a plan."""
+    if all(isinstance(fit[0], LogisticL1) for fit in fits):
+        return label_splits(matrix, fits)
+    # Forests of different depths share the feature selection of their training rows.
+    chosen = {(fit[0].C_select, *fit[4:6]): (fit[0].selector(), *fit[1:]) for fit in fits if isinstance(fit[0], LassoForest)}
+    kept = dict(zip(chosen, map(lasso_mask, split_coefficients(matrix, list(chosen.values()))))) if chosen else {}
+
+    def job(fit):
+        recipe, run_id, stage, fold, lo, hi, roles = fit
+        train = rows_between(matrix, lo, hi)
+        fitted = recipe.fit(train, kept[recipe.C_select, lo, hi]) if isinstance(recipe, LassoForest) else recipe.fit(train)
         parts = [_predict(fitted, rows_between(matrix, a, b), run_id, stage, fold, role)
                  for role, a, b in roles]
         # Materialise here so the model is applied inside this thread's jobs.
         return materialize(_union(parts))
 
-    return materialize(_union(run_parallel([lambda s=s: job(s) for s in plan])))
+    return materialize(_union(run_parallel([lambda f=f: job(f) for f in fits])))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -114,35 +123,14 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _fit_each(matrix: DataFrame, recipes: list, steps: list[tuple]) -> DataFrame:
-    """Validation predictions of ``(recipe's number, fold, bounds)``, each fitted by its own jobs."""
-    # Forests of different depths share the feature selection of a fold.
-    first = {(r.C_select, tr): r for r in recipes if isinstance(r, LassoForest) for _, _, (tr, _, _) in steps}
-    selections = dict(zip(first, run_parallel([lambda r=r, tr=tr: r.select(rows_between(matrix, 0, tr))
-                                               for (_, tr), r in first.items()])))
-
-    def job(step):
-        ci, j, (tr, vf, vl) = step
-        recipe, train = recipes[ci], rows_between(matrix, 0, tr)
-        fitted = recipe.fit(train, selections[recipe.C_select, tr]) if isinstance(recipe, LassoForest) else recipe.fit(train)
-        p = _predict(fitted, rows_between(matrix, vf, vl + 1), ci, "cv", j, "validation")
-        return materialize(p)
-
-    return _union(run_parallel([lambda s=s: job(s) for s in steps]))
-
-
 def cv_scores(matrix: DataFrame, make, grid: list[dict], n_train: int, folds: int = 5,
               scoring: str = "accuracy") -> DataFrame:
     """Mean and population std of the validation score over expanding folds
     for every parameter combination: ``combo, params, mean_score, std_score``."""
     bounds = val.fold_bounds(n_train, folds)
     recipes = [as_recipe(make(**g)) for g in grid]
-    steps = [(ci, j, b) for ci in range(len(grid)) for j, b in enumerate(bounds)]
-
-    if all(hasattr(r, "classify") for r in recipes) and fits_in_tasks(matrix, n_train):
-        preds = materialize(fit_splits(matrix, [(recipes[ci], ci, "cv", j, 0, tr, [("validation", vf, vl + 1)]) for ci, j, (tr, vf, vl) in steps]))
-    else:
-        preds = _fit_each(matrix, recipes, steps)
+    preds = _fit_all(matrix, [(recipe, ci, "cv", j, 0, tr, [("validation", vf, vl + 1)])
+                              for ci, recipe in enumerate(recipes) for j, (tr, vf, vl) in enumerate(bounds)])
     if scoring == "balanced_accuracy":
         per_fold = val.balanced_accuracy(preds).withColumnRenamed("value", "score")
     else:

@@ -23,9 +23,8 @@ def planted(spark, n=90):
 
 def test_forests_of_all_depths_share_a_selection(spark, monkeypatch):
     calls = []
-    monkeypatch.setattr(ev, "fits_in_tasks", lambda matrix, rows: False)
-    select = LassoForest.select
-    monkeypatch.setattr(LassoForest, "select", lambda self, train: calls.append(self.C_select) or select(self, train))
+    joint = ev.split_coefficients
+    monkeypatch.setattr(ev, "split_coefficients", lambda matrix, steps: calls.extend(s[0].C for s in steps) or joint(matrix, steps))
     grid = ev.expand_grid(C_select=[0.1, 1], max_depth=[1, 3])
     scores = ev.cv_scores(planted(spark), lambda C_select, max_depth: LassoForest(C_select, max_depth, 5), grid, 90, 2).collect()
     assert sorted(calls) == [0.1, 0.1, 1, 1]
