@@ -16,11 +16,12 @@ value count. It is NULL with fewer than two shared positions or zero variance
 on them. Every block pair holds about ``2 * block_size`` series, so no task
 grows with the number of series, and no single group or date is a hot key.
 
-With a threshold, most block pairs need no comparison. The correlation of two
-series without gaps is the cosine of the angle between them, and angles obey the
-triangle inequality. So series are put in blocks with others that are near the
-same reference series, and a pair of blocks is left out if the angles to some
-reference series are too far apart for any of its pairs. That is exact.
+With a threshold, few block pairs are compared so. Each series is first rounded to
+a byte for each value, which takes a sixteenth of the space, and the rounded ones are
+compared in large blocks. The size of a series' rounding error bounds how far off
+any of its correlations can be, so no pair is lost. Whole series are then sent only to
+blocks with a possible partner, and what they have in common is computed from all
+digits.
 """
 
 from __future__ import annotations
@@ -31,15 +32,15 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.session import materialize
 
 DEFAULT_BLOCK = 128
-#: Reference series per group.
-REFERENCES = 32
+#: Series in a block of rounded ones, and how many of them are compared with the other block at a time.
+ROUNDED_BLOCK, STRIPE = 4096, 256
 
 # The per-block function runs in Python workers; shipping this module by value
 # means executors need only NumPy and pandas, not an installed copy of the package.
@@ -120,60 +121,107 @@ def _unit(values: np.ndarray) -> np.ndarray | None:
     return x / length if length > 1e-9 * max(np.abs(values).max(), 1e-300) * math.sqrt(len(x)) else None
 
 
-def _with_angles(series: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Add ``_angles`` to the group's reference series; NULL for a series with gaps
-    or without variance.
+def _rounded(series: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Deviations from the mean with length 1, as ``_steps`` of size ``_step`` in one byte
+    each, and the length ``_off`` of the rounding error.
 
-    References are the ``REFERENCES`` series without gaps whose keys have the lowest
-    hashes; a group's few are joined to its series.
+    ``_steps`` is NULL for a series with gaps or next to no variance. A constant one
+    has no row, as it correlates with none.
     """
-    first = Window.partitionBy(*group_cols).orderBy(F.xxhash64("_key"), "_key")
-    length = series.groupBy(*group_cols).agg(F.max(F.size("_ts")).alias("_length"))
-    whole = series.join(length, group_cols).where(F.size("_ts") == F.col("_length"))
-    chosen = whole.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= REFERENCES)
-    references = chosen.groupBy(*group_cols).agg(F.sort_array(F.collect_list(F.struct("_n", "_ts", "_vs"))).alias("_refs"))
-
-    def angles(ts: pd.Series, vs: pd.Series, refs: pd.Series) -> pd.Series:
-        known, out = {}, []
-        for t, v, ref in zip(ts, vs, refs):
-            at = ref[0]["_ts"]
-            key = (ref[0]["_vs"].tobytes(), len(ref))
-            if key not in known:
-                units = [_unit(np.asarray(r["_vs"], float)) for r in ref if np.array_equal(r["_ts"], at)]
-                known[key] = np.array([u for u in units if u is not None])
-            x = _unit(np.asarray(v, float)) if np.array_equal(t, at) else None
-            out.append(None if x is None or not len(known[key]) else np.arccos(np.clip(known[key] @ x, -1, 1)))
-        return pd.Series(out, dtype=object)
-
-    return series.join(references, group_cols).withColumn("_angles", F.pandas_udf(angles, "array<double>")("_ts", "_vs", "_refs")).drop("_refs")
-
-
-def _near_blocks(series: DataFrame, group_cols: list[str], threshold: float, block_size: int) -> DataFrame:
-    """``series`` in blocks (``_blk``), once for each pair of blocks (``_lo``,
-    ``_hi``) that may hold two series correlated beyond the threshold."""
-    widest = math.acos(min(threshold, 1.0)) + 1e-6
-    # A cell holds series at about one angle to the reference that they are nearest to, or opposite; -1 those without angles.
-    nearest = F.array_min(F.transform("_angles", lambda a, i: F.struct(F.least(a, F.lit(math.pi) - a).alias("off"), i.alias("i"), a.alias("angle"))))
-    cell = F.floor(nearest["angle"] / widest) * REFERENCES + nearest["i"]
-    series = _with_angles(series, group_cols).withColumn("_near", F.coalesce(cell, F.lit(-1)).cast("long"))
-    sizes = series.groupBy(*group_cols, "_near").agg(F.ceil(F.count("*") / block_size).alias("_parts"))
-    part = F.pmod(F.xxhash64("_key"), F.col("_parts"))
-    series = materialize(series.join(sizes, [*group_cols, "_near"]).withColumn("_blk", F.shiftleft("_near", 32) + part).drop("_near", "_parts"))
+    def steps(vs: pd.Series, whole: pd.Series) -> pd.DataFrame:
+        out = []
+        for v, w in zip(vs, whole):
+            x = _unit(np.asarray(v, float)) if w else None
+            if x is None:
+                out.append((None, None, None))
+                continue
+            step = np.abs(x).max() / 127
+            near = np.rint(x / step)
+            out.append((near.astype(np.int8).tobytes(), step, np.linalg.norm(x - near * step)))
+        return pd.DataFrame(out, columns=["_steps", "_step", "_off"])
+
+    first, last = F.element_at("_ts", 1), F.element_at("_ts", -1)
+    span = series.groupBy(*group_cols).agg((F.max(last) - F.min(first) + 1).alias("_span"))
+    rounding = F.pandas_udf(steps, "_steps binary, _step double, _off double")("_vs", F.size("_ts") == F.col("_span"))
+    varied = series.where(F.array_min("_vs") < F.array_max("_vs"))
+    return varied.join(span, group_cols).select(*group_cols, "_key", rounding.alias("_r")).select(*group_cols, "_key", "_r.*")
+
+
+def _earlier_partners_fn(group_cols: list[str], threshold: float, earliest: bool):
+    """For each series of two blocks, the earlier ones (key order) with which it may
+    correlate beyond the threshold. With ``earliest``, none after the first that surely does."""
+    def values(frame: pd.DataFrame) -> np.ndarray:
+        steps = np.frombuffer(b"".join(frame["_steps"]), np.int8).reshape(len(frame), -1)
+        return steps.astype(np.float32) * frame["_step"].to_numpy(np.float32)[:, None]
+
+    def partners(a: tuple, b: tuple) -> list[np.ndarray]:
+        (ka, xa, ea), (kb, xb, eb) = a, b
+        place, n_before, found = np.arange(len(kb)), np.searchsorted(kb, ka), []
+        single = xa.shape[1] * np.finfo(np.float32).eps
+        for i in range(0, len(ka), STRIPE):
+            part = slice(i, i + STRIPE)
+            about = np.abs(xa[part] @ xb.T)
+            off = ea[part, None] + eb + ea[part, None] * eb + single
+            before = place < n_before[part, None]
+            may = before & (about + off > threshold)
+            if earliest:
+                sure = before & (about - off > threshold)
+                may &= place <= np.where(sure.any(axis=1), sure.argmax(axis=1), len(kb))[:, None]
+            found += [kb[m] for m in may]
+        return found
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_key")
+        ends = [pdf["_lo"].iloc[0], pdf["_hi"].iloc[0]]
+        sides = [(f["_key"].to_numpy(dtype=object), values(f), f["_off"].to_numpy()) for f in (pdf[pdf["_blk"] == e] for e in sorted(set(ends)))]
+        out = [pd.DataFrame({"_key": a[0], "_earlier": partners(a, b)}) for a, b in ([sides * 2] if len(sides) == 1 else [sides, sides[::-1]])]
+        out = pd.concat(out)
+        out = out[out["_earlier"].map(len) > 0]
+        for g in group_cols:
+            out.insert(0, g, pdf[g].iloc[0])
+        return out[[*group_cols, "_key", "_earlier"]]
+    return run
+
 
-    angle = series.select(*group_cols, "_blk", F.posexplode_outer("_angles").alias("_i", "_a")).groupBy(*group_cols, "_blk", "_i").agg(
-        F.min("_a").alias("low"), F.max("_a").alias("high"))
-    blocks = angle.groupBy(*group_cols, "_blk").agg(F.sort_array(F.collect_list(F.struct("_i", "low", "high"))).alias("_range"))
+def _all_block_pairs(series: DataFrame, n_blocks: int) -> DataFrame:
+    """``series`` in blocks by hash (``_blk``), once for each pair of blocks (``_lo``, ``_hi``) with its own."""
+    series = series.withColumn("_blk", F.pmod(F.xxhash64("_key"), F.lit(n_blocks)).cast("int"))
+    return series.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_p")).select(
+        "*", F.least("_blk", "_p").alias("_lo"), F.greatest("_blk", "_p").alias("_hi")).drop("_p")
 
-    def may_meet(mirrored: bool) -> Column:
-        def near(a: Column, b: Column) -> Column:
-            low, high = (F.lit(math.pi) - b["high"], F.lit(math.pi) - b["low"]) if mirrored else (b["low"], b["high"])
-            return F.coalesce((a["low"] - high <= widest) & (low - a["high"] <= widest), F.lit(True))
-        return F.forall(F.zip_with("_range", "_other", near), lambda x: x)
 
-    other = blocks.select(*group_cols, F.col("_blk").alias("_hi"), F.col("_range").alias("_other"))
-    pairs = blocks.withColumnRenamed("_blk", "_lo").join(other, group_cols).where(F.col("_lo") <= F.col("_hi")).where(may_meet(False) | may_meet(True))
-    sides = F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_blk")
-    return series.drop("_angles").join(pairs.select(*group_cols, "_lo", "_hi", sides), [*group_cols, "_blk"])
+def _near_blocks(series: DataFrame, group_cols: list[str], threshold: float, block_size: int, largest: int, earliest: bool) -> DataFrame:
+    """``series`` in blocks (``_blk``), once for each pair of blocks (``_lo``,
+    ``_hi``) that may hold two series correlated beyond the threshold. The largest
+    group has ``largest`` series."""
+    rounded = materialize(_rounded(series, group_cols))
+    key = series.schema["_key"].dataType
+    schema = T.StructType([*[series.schema[g] for g in group_cols], T.StructField("_key", key), T.StructField("_earlier", T.ArrayType(key))])
+    spread = _all_block_pairs(rounded.where(F.col("_steps").isNotNull()), math.ceil(largest / ROUNDED_BLOCK))
+    links = materialize(spread.groupBy(*group_cols, "_lo", "_hi").applyInPandas(_earlier_partners_fn(group_cols, threshold, earliest), schema))
+    links = links.select(*group_cols, "_key", F.explode("_earlier").alias("_other"))
+
+    # Series with the same earliest partner share a block, or several if they are many.
+    n = math.ceil(largest / block_size)
+    leads = links.select(*group_cols, F.explode(F.array("_key", "_other")).alias("_key"), F.col("_other").alias("_lead")).groupBy(*group_cols, "_key").agg(F.min("_lead").alias("_lead"))
+    parts = leads.groupBy(*group_cols, "_lead").agg(F.ceil(F.count("*") / block_size).alias("_parts"))
+    part = F.pmod(F.xxhash64("_key"), F.col("_parts"))
+    block = F.when(F.col("_parts") > 1, F.xxhash64("_lead", part)).otherwise(F.pmod(F.xxhash64("_lead"), F.lit(n)))
+    blocks = materialize(leads.join(parts, [*group_cols, "_lead"]).select(*group_cols, "_key", block.alias("_blk")))
+    ends = links.join(blocks, [*group_cols, "_key"]).withColumnRenamed("_blk", "_a").drop("_key").join(
+        blocks.withColumnsRenamed({"_key": "_other", "_blk": "_b"}), [*group_cols, "_other"])
+
+    # Series with gaps meet all others: rounding bounds nothing on the dates that two of them share.
+    gaps = rounded.where(F.col("_steps").isNull()).groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+    if gaps:
+        own = F.when(F.col("_steps").isNull(), -1 - F.pmod(F.xxhash64("_key"), F.lit(math.ceil(gaps / block_size)))).otherwise(n + F.pmod(F.xxhash64("_key"), F.lit(n)))
+        blocks = materialize(rounded.join(blocks, [*group_cols, "_key"], "left").select(*group_cols, "_key", F.coalesce("_blk", own).alias("_blk"), F.col("_steps").isNull().alias("_gaps")))
+        every = blocks.groupBy(*group_cols, "_blk").agg(F.max("_gaps").alias("_gaps"))
+        some = every.where("_gaps").select(*group_cols, F.col("_blk").alias("_a"))
+        ends = ends.select(*group_cols, "_a", "_b").unionByName(some.join(every.select(*group_cols, F.col("_blk").alias("_b")), group_cols))
+    pairs = ends.select(*group_cols, F.least("_a", "_b").alias("_lo"), F.greatest("_a", "_b").alias("_hi")).distinct()
+    needed = pairs.select("*", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_blk"))
+    return series.join(blocks.select(*group_cols, "_key", "_blk"), [*group_cols, "_key"]).join(needed, [*group_cols, "_blk"])
 
 
 def pairwise_correlation(values: DataFrame, group_cols: list[str], key: str, pos: str = "t",
@@ -197,12 +245,9 @@ def pairwise_correlation(values: DataFrame, group_cols: list[str], key: str, pos
     largest = series.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
     nb = max(1, int(math.ceil(largest / block_size)))
     if threshold is not None and nb > 1:
-        spread = _near_blocks(series, group_cols, threshold, block_size)
+        spread = _near_blocks(series, group_cols, threshold, block_size, largest, earliest)
     else:
-        series = series.withColumn("_blk", F.pmod(F.xxhash64("_key"), F.lit(nb)).cast("int"))
-        partners = F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("_p")
-        spread = series.select("*", partners).select(
-            "*", F.least("_blk", "_p").alias("_lo"), F.greatest("_blk", "_p").alias("_hi")).drop("_p")
+        spread = _all_block_pairs(series, nb)
     schema = T.StructType(
         [values.schema[g] for g in group_cols]
         + [T.StructField("key_a", values.schema[key].dataType),

@@ -40,3 +40,21 @@ def test_distant_blocks_are_left_out_and_no_pair_is_lost(spark, monkeypatch):
     assert compared[0] < 0.4 * 241 * 240 / 2
     first = correlation.pairwise_correlation(rows, ["g"], "key", threshold=0.9, earliest=True, block_size=16)
     assert {r.key_b: r.a for r in first.groupBy("key_b").agg({"key_a": "min"}).toDF("key_b", "a").collect()} == {b: min(a for a, c in pairs if c == b) for _, b in pairs}
+
+
+def test_whole_series_are_sent_only_to_blocks_with_a_partner(spark, monkeypatch):
+    sent = []
+    near = correlation._near_blocks
+
+    def counted(*args):
+        found = near(*args)
+        sent.append(found.count())
+        return found
+
+    monkeypatch.setattr(correlation, "_near_blocks", counted)
+    series = np.random.default_rng(3).normal(size=(100, 200))
+    series[:, 150] = series[:, 20] + 0.1 * series[:, 150]
+    rows = pd.DataFrame(series, columns=[f"S{i:03d}" for i in range(200)]).reset_index(names="t").melt("t", var_name="key", value_name="value")
+    found = correlation.pairwise_correlation(spark.createDataFrame(rows.assign(g=1)), ["g"], "key", threshold=0.9, block_size=16).collect()
+    assert [(r.key_a, r.key_b, r.n) for r in found] == [("S020", "S150", 100)]
+    assert sent[0] <= 200
