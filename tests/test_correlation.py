@@ -58,3 +58,13 @@ def test_whole_series_are_sent_only_to_blocks_with_a_partner(spark, monkeypatch)
     found = correlation.pairwise_correlation(spark.createDataFrame(rows.assign(g=1)), ["g"], "key", threshold=0.9, block_size=16).collect()
     assert [(r.key_a, r.key_b, r.n) for r in found] == [("S020", "S150", 100)]
     assert sent[0] <= 200
+
+
+def test_pruning_sends_many_alike_series_to_few_blocks(spark):
+    """120 series that all move alike: each later one needs its earliest partner, not all of them."""
+    common = np.random.default_rng(4).normal(size=50)
+    series = common[:, None] + 0.01 * np.random.default_rng(5).normal(size=(50, 120))
+    rows = pd.DataFrame(series, columns=[f"S{i:03d}" for i in range(120)]).reset_index(names="t").melt("t", var_name="key", value_name="value")
+    pairs = correlation.pairwise_correlation(spark.createDataFrame(rows.assign(g=1)), ["g"], "key", threshold=0.9, earliest=True, block_size=16)
+    first = {r.key_b: r.a for r in pairs.groupBy("key_b").agg({"key_a": "min"}).toDF("key_b", "a").collect()}
+    assert first == {f"S{i:03d}": "S000" for i in range(1, 120)}
