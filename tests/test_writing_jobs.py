@@ -1,9 +1,13 @@
 """Jobs that write tables: a second run changes nothing, and runs get their own ids."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast import jobs
 from panelcast.plans import runs
+from panelcast.plans.panel import PanelInputs, write_prepared_panel
 from panelcast.sources.tables import RUN_LOG_SCHEMA
 from tests.conftest import data_dir
 
@@ -32,3 +36,14 @@ def test_a_month_of_bars_has_few_files(spark, tmp_path):
     jobs.ingest_daily_bars(spark, data_dir("sf0.01"), str(tmp_path / "bars"))
     files = [len(list(month.glob("*.parquet"))) for month in (tmp_path / "bars").glob("month=*")]
     assert len(files) > 12 and max(files) <= 2
+
+
+def test_leaving_stocks_are_worked_out_once(spark, tmp_path):
+    """A choice that differs each time it is made: the list and the panel have to agree."""
+    inputs = PanelInputs(spark, data_dir("sf0.01"), reuse=True)
+    chosen = F.udf(lambda _: random.SystemRandom().random() < 0.5, "boolean").asNondeterministic()
+    stocks = inputs.stocks.select("ticker").distinct()
+    write_prepared_panel(inputs, str(tmp_path), leaving=stocks.withColumn("leaves", chosen("ticker")).where("leaves").drop("leaves"))
+    left = {r.ticker for r in spark.read.parquet(str(tmp_path / "dropped_stocks")).collect()}
+    stayed = {r.ticker for r in spark.read.parquet(str(tmp_path / "panel")).where("asset_type = 'Stocks'").select("ticker").distinct().collect()}
+    assert left and stayed == {r.ticker for r in stocks.collect()} - left
