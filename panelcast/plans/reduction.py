@@ -26,10 +26,10 @@ def correlated_stock_pairs(inputs: PanelInputs, threshold: float = 0.95) -> Data
 
 
 def prune_correlated_tickers(inputs: PanelInputs, threshold: float = 0.95) -> DataFrame:
-    keys = inputs.stocks.where(F.col("close").isNotNull()).select("ticker").distinct()
-    ret = close_returns(inputs).withColumn("_g", F.lit("Close PC"))
-    pairs = corr.pairwise_correlation(ret, ["_g"], "ticker", threshold=threshold, earliest=True)
-    return corr.prune_by_correlation(keys, pairs, [], "ticker")
+    # Stocks are cleaned once: the stored series name all stocks, those without a return too.
+    series = corr.stored_series(close_returns(inputs, first=True).withColumn("_g", F.lit("Close PC")), ["_g"], "ticker")
+    pairs = corr.correlated_series(series, ["_g"], threshold=threshold, earliest=True)
+    return corr.prune_by_correlation(series.select(F.col("_key").alias("ticker")), pairs, [], "ticker")
 
 
 def sector_return_series(inputs: PanelInputs) -> DataFrame:
