@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.correlation import pairwise_correlation, prune_by_correlation
 from panelcast.operators.joins import bounded_side
-from panelcast.operators.sector import attach_sector
-from panelcast.plans.design import FeatureSetting, matrix_partitions, packed_rows, series_feature_rows
+from panelcast.plans.design import FeatureSetting, matrix_partitions, packed_rows, sector_sums, series_cells
 from panelcast.plans.models import LogisticL1
 from panelcast.plans.panel import PanelInputs
 from panelcast.session import materialize
@@ -31,9 +30,8 @@ def sector_features(inputs: PanelInputs, setting: FeatureSetting) -> DataFrame:
     Stocks are averaged before anything is stored, so the result grows with
     sectors and dates and not with stocks.
     """
-    rows = series_feature_rows(inputs, setting).where((F.col("asset_type") == "Stocks") & F.col("value").isNotNull())
-    return (attach_sector(rows, inputs.sectors).groupBy("date", "t", "metric", "sector")
-            .agg(F.avg("value").alias("value")))
+    sums = sector_sums(inputs, *series_cells(inputs, setting)).where(F.col("sector").isNotNull() & (F.col("n_values") > 0))
+    return sums.select("date", "t", "metric", "sector", (F.col("total") / F.col("n_values")).alias("value"))
 
 
 def forecast_next_session(inputs: PanelInputs, setting: FeatureSetting = FORECAST_SETTING, recipe=None) -> DataFrame:
