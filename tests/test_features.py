@@ -33,3 +33,17 @@ def test_cells_equal_those_of_pandas(spark):
     place = ((prices["close"] - bottom) / (top - bottom)).where(top != bottom, 0.5).where(top.notna())
     assert np.allclose(found["Close VOL 5"], std / mean, atol=1e-7, equal_nan=True)
     assert np.allclose(found["Channel Position Close 5"], place, equal_nan=True) and found.loc[26, "Close Z-Score 5"] == 0
+
+
+def test_a_lookback_sorts_each_ticker_once(spark):
+    _, df = _series(spark)
+    rows = feat.to_long(feat.with_lookback(df, 5), feat.lookback_cells(5, feat.EMA_COLS))
+    assert len(re.findall(r"\bSort \[", rows._jdf.queryExecution().executedPlan().toString())) == 1
+
+
+def test_a_window_with_a_gap_is_not_full(spark):
+    close = [1.0, 2.0, None, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0]
+    df = spark.createDataFrame([("A", t, 1.0, 9.0, 1.0, x) for t, x in enumerate(close)], "ticker string, t long, open double, high double, low double, close double")
+    got = feat.with_lookback(df, 5).orderBy("t").select("_whole_close", "_whole_open").collect()
+    assert [bool(r[0]) for r in got] == [t >= 7 for t in range(9)]
+    assert [bool(r[1]) for r in got] == [t >= 4 for t in range(9)]
