reduce_panel: write the stocks' part without sorting it

Symptom: Writing the panel spilled to disk, because each task sorted all of its long rows first.
Evidence: On 0.8 GB of bars the job spilled 2078 MB, 2055 MB of it in the stage that sorts by asset_type and writes. On 0.09 GB that stage held up to 193 MB in a task, without a spill.
Fix: Spark sorts rows by their partition column before writing. Stocks, nearly all of the rows, now go straight to their own partition folder; only index and calendar rows are written by column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1614 -> 1585 s, shuffle 8.51 -> 8.51 GB, spill 2.02 -> 0.00 GB, read 5.59 -> 5.58 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 1174 -> 570 MB; at 6 GB of input CPU 8050 -> 7829 s, shuffle 54.52 -> 54.52 GB, spill 0.88 -> 0.20 GB, read 33.23 -> 33.23 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 1107 -> 570 MB; with hot keys, at 1 GB of input CPU 1776 -> 2068 s, shuffle 8.51 -> 8.51 GB, spill 1.85 -> 0.00 GB, read 5.60 -> 5.58 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 1174 -> 570 MB.

@@ -227,7 +227,11 @@ def write_prepared_panel(inputs: PanelInputs, out_dir: str, mode: str = "errorif
         leaving.write.mode(mode).parquet(f"{out_dir}/dropped_stocks")
         # One row per stock at most: sent to the panel's tasks, so that the panel itself is not shuffled.
         panel = panel.join(bounded_side(leaving.select("ticker")), "ticker", "left_anti").select(*PANEL_COLS)
-    panel.write.mode(mode).partitionBy("asset_type").parquet(f"{out_dir}/panel")
+    # Spark sorts rows by their partition column before it writes them. Stocks have nearly all rows of the
+    # panel, so their part is written apart, straight from the tasks that make it.
+    of_stocks = F.col("asset_type") == "Stocks"
+    panel.where(~of_stocks).write.mode(mode).partitionBy("asset_type").parquet(f"{out_dir}/panel")
+    panel.where(of_stocks).drop("asset_type").write.mode(mode).parquet(f"{out_dir}/panel/asset_type=Stocks")
     dropped_series(inputs.bars, inputs.calendar, inputs.n_dates).write.mode(mode) \
         .parquet(f"{out_dir}/dropped_series")
 

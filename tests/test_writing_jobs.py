@@ -3,11 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from panelcast import jobs
 from panelcast.plans import runs
-from panelcast.plans.panel import PanelInputs, write_prepared_panel
+from panelcast.plans.panel import PanelInputs, prepare_panel, write_prepared_panel
 from panelcast.sources.tables import RUN_LOG_SCHEMA
 from tests.conftest import data_dir
 
@@ -47,3 +49,26 @@ def test_leaving_stocks_are_worked_out_once(spark, tmp_path):
     left = {r.ticker for r in spark.read.parquet(str(tmp_path / "dropped_stocks")).collect()}
     stayed = {r.ticker for r in spark.read.parquet(str(tmp_path / "panel")).where("asset_type = 'Stocks'").select("ticker").distinct().collect()}
     assert left and stayed == {r.ticker for r in stocks.collect()} - left
+
+
+def test_rows_of_stocks_are_written_without_a_sort_by_asset_type(spark, tmp_path, monkeypatch):
+    """Spark sorts what a writer with partition columns gets."""
+    by_column, sorted_first = DataFrameWriter.partitionBy, []
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *columns: sorted_first.append(self._df) or by_column(self, *columns))
+    inputs = PanelInputs(spark, data_dir("sf0.001"), reuse=True)
+    write_prepared_panel(inputs, str(tmp_path))
+    assert not any(df.where("asset_type = 'Stocks'").count() for df in sorted_first)
+    panel = prepare_panel(inputs)
+    stored = spark.read.parquet(str(tmp_path / "panel")).select(panel.columns)
+    assert {r.asset_type for r in stored.select("asset_type").distinct().collect()} == {"Stocks", "Index", "Calendar"}
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, panel.collect()))
+
+
+def test_a_stored_panel_is_not_overwritten_and_may_lack_stocks(spark, tmp_path):
+    bars = spark.read.parquet(f"{data_dir('sf0.001')}/daily_bars.parquet").where("asset_type = 'Index'")
+    bars.write.parquet(str(tmp_path / "tables/daily_bars.parquet"))
+    inputs = PanelInputs(spark, str(tmp_path / "tables"))
+    write_prepared_panel(inputs, str(tmp_path / "out"))
+    assert spark.read.schema(prepare_panel(inputs).schema).parquet(str(tmp_path / "out/panel")).count() == 0
+    with pytest.raises(AnalysisException):
+        write_prepared_panel(inputs, str(tmp_path / "out"))
