point_in_time_returns: shuffle only what the search for a previous date needs

Symptom: The query shuffled about eight times as much as it read, and read the bars twice.
Evidence: On 0.09 GB of bars it wrote 757 MB of shuffle data and read 831 MB, over 7433556 rows read. Every date was joined to its candidates and then to the result, each time with a shuffle of all closes.
Fix: Closes are dealt out by ticker once. The date before is taken in a window wherever its close was known on its own evening and never withdrawn; only the other dates and their candidates are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1090 -> 928 s, shuffle 8.43 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.41 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 7167 -> 3661 s, shuffle 52.44 -> 16.88 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 2.46 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 1198 -> 586 s, shuffle 8.43 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.41 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -14,10 +14,14 @@ from panelcast.functions.expr import nan_to_null, safe_pct_change
 
 def closes_by_day(raw: DataFrame) -> DataFrame:
     """Per stock and date: ``versions``, the latest close at the end of each day
-    (UTC) on which some were delivered, in order, and the ``final`` close."""
+    (UTC) on which some were delivered, in order, and the ``final`` close.
+
+    A ticker's rows lie in one partition, so steps by ticker need no further shuffle.
+    """
     seen = F.date_from_unix_date(F.floor(F.unix_micros("published_at") / F.lit(86_400_000_000)).cast("int"))
-    rows = raw.where(F.col("asset_type") == "Stocks").select("ticker", "date", "published_at", seen.alias("seen"), nan_to_null("close").alias("close"))
-    days = rows.groupBy("ticker", "date", "seen").agg(F.max_by("close", "published_at").alias("close"))
+    stocks = raw.where((F.col("asset_type") == "Stocks") & F.col("date").isNotNull())
+    rows = stocks.select("ticker", "date", "published_at", seen.alias("seen"), nan_to_null("close").alias("close"))
+    days = rows.groupBy("ticker", "date", "seen").agg(F.max_by("close", "published_at").alias("close")).repartition("ticker")
     return days.groupBy("ticker", "date").agg(F.sort_array(F.collect_list(F.struct("seen", "close"))).alias("versions"), F.max_by("close", "seen").alias("final"))
 
 
@@ -31,18 +35,33 @@ def point_in_time_returns(raw: DataFrame) -> DataFrame:
     between the same two dates in the final data (``final_return``).
 
     The previous date is the latest earlier one whose close was known that evening.
-    Nearly always that is the date before. A date whose close was known on its own
-    evening and never withdrawn ends the search for all later ones, so each date
-    meets only the dates since the last such one.
+    Nearly always that is the date before: it is, if its close was known on its own
+    evening and never withdrawn. Such a settled date also ends the search for all
+    later ones, so each of the few other dates meets only those since the last
+    settled one. Only what this search needs is shuffled for it.
     """
     days = closes_by_day(raw)
     settled = _as_of("versions", "date").isNotNull() & F.forall("versions", lambda v: (v["seen"] <= F.col("date")) | v["close"].isNotNull())
-    before = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("settled", settled.cast("int")).withColumn("stretch", F.coalesce(F.sum("settled").over(before), F.lit(0)))
-    earlier = days.select("ticker", (F.col("stretch") + F.col("settled")).alias("stretch"), F.col("date").alias("previous_date"),
-                          F.col("versions").alias("_versions"), F.col("final").alias("_final"))
-    today = days.withColumn("known", _as_of("versions", "date")).where(F.col("known").isNotNull()).select("ticker", "date", "stretch", "known", "final")
-    found = (today.join(earlier, ["ticker", "stretch"]).where(F.col("previous_date") < F.col("date")).withColumn("_known", _as_of("_versions", "date"))
-             .where(F.col("_known").isNotNull()).groupBy("ticker", "date").agg(F.max_by(F.struct("previous_date", "_known", "_final"), "previous_date").alias("p")))
-    return today.join(found, ["ticker", "date"], "left").select(
-        "ticker", "date", "p.previous_date", safe_pct_change("known", "p._known").alias("known_return"), safe_pct_change("final", "p._final").alias("final_return"))
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    days = days.withColumn("settled", settled.cast("int")).select(
+        "*", F.coalesce(F.sum("settled").over(by_date.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("stretch"),
+        *[F.lag(c).over(by_date).alias(f"before_{c}") for c in ("date", "versions", "final", "settled")],
+        F.lead(F.coalesce("settled", F.lit(0))).over(by_date).alias("next_settled"))
+
+    today = days.withColumn("known", _as_of("versions", "date")).where(F.col("known").isNotNull())
+    at_once = F.coalesce(F.col("before_settled") == 1, F.col("before_date").isNull())
+    beside = today.where(at_once).select("ticker", "date", "known", "final", F.col("before_date").alias("previous_date"),
+                                         _as_of("before_versions", "date").alias("_known"), F.col("before_final").alias("_final"))
+
+    earlier = days.where((F.col("settled") == 0) | (F.col("next_settled") == 0)).select(
+        F.col("ticker").alias("_ticker"), (F.col("stretch") + F.col("settled")).alias("_stretch"), F.col("date").alias("previous_date"), F.col("versions").alias("_versions"), F.col("final").alias("_final"))
+    # Null-safe, so that Spark drops no rows without a ticker on this side alone: both sides then share one shuffle of the closes.
+    may_precede = F.col("ticker").eqNullSafe(F.col("_ticker")) & (F.col("stretch") == F.col("_stretch")) & (F.col("previous_date") < F.col("date")) & _as_of("_versions", "date").isNotNull()
+    searched = today.where(~at_once).select("ticker", "date", "stretch", "known", "final").join(earlier, may_precede, "left").groupBy("ticker", "date").agg(
+        F.first("known").alias("known"), F.first("final").alias("final"), F.max_by(F.struct("previous_date", _as_of("_versions", "date").alias("_known"), "_final"), "previous_date").alias("p")) \
+        .select("ticker", "date", "known", "final", "p.previous_date", "p._known", "p._final")
+
+    # Rows without a ticker are of no one stock, so none precedes another.
+    previous = {c: F.when(F.col("ticker").isNotNull(), F.col(c)) for c in ("previous_date", "_known", "_final")}
+    return beside.unionByName(searched).withColumns(previous).select(
+        "ticker", "date", "previous_date", safe_pct_change("known", "_known").alias("known_return"), safe_pct_change("final", "_final").alias("final_return"))
