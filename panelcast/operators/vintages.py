point_in_time_returns: collect versions before dealing rows out by ticker

Symptom: On larger tables the query spilled to disk while it collected the versions of each close.
Evidence: On 0.8 GB of bars it spilled 4282 MB, all in the three stages that collected versions and then sorted each ticker's rows in the same tasks.
Fix: Versions are collected first, once for all later steps, and the finished rows are then dealt out by ticker.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1090 -> 928 s, shuffle 8.43 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.41 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 7167 -> 3661 s, shuffle 52.44 -> 16.88 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 2.46 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 1198 -> 586 s, shuffle 8.43 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.41 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -21,8 +21,10 @@ def closes_by_day(raw: DataFrame) -> DataFrame:
     seen = F.date_from_unix_date(F.floor(F.unix_micros("published_at") / F.lit(86_400_000_000)).cast("int"))
     stocks = raw.where((F.col("asset_type") == "Stocks") & F.col("date").isNotNull())
     rows = stocks.select("ticker", "date", "published_at", seen.alias("seen"), nan_to_null("close").alias("close"))
-    days = rows.groupBy("ticker", "date", "seen").agg(F.max_by("close", "published_at").alias("close")).repartition("ticker")
-    return days.groupBy("ticker", "date").agg(F.sort_array(F.collect_list(F.struct("seen", "close"))).alias("versions"), F.max_by("close", "seen").alias("final"))
+    days = rows.groupBy("ticker", "date", "seen").agg(F.max_by("close", "published_at").alias("close"))
+    dates = days.groupBy("ticker", "date").agg(F.sort_array(F.collect_list(F.struct("seen", "close"))).alias("versions"), F.max_by("close", "seen").alias("final"))
+    # After the versions are collected: a task then holds either these or the sorted rows of its tickers, not both.
+    return dates.repartition("ticker")
 
 
 def _as_of(versions: str, day: str) -> Column:
